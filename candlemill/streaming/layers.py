@@ -1,0 +1,65 @@
+"""Streams that maintain loaded bars, bronze, silver and the gold summary."""
+
+from pyspark.sql import DataFrame
+
+from candlemill.functions.dates import HISTORY_START, DateLike
+from candlemill.jobs.incremental import Affected, update_layers, update_silver, update_summary, upsert_bronze
+from candlemill.operators.changes import newer_rows, unseen_rows
+from candlemill.operators.quote_lines import accepted_bars, check_lines, rejected_lines
+from candlemill.schemas import LINE_KEY
+from candlemill.sources.scratch import materialize
+from candlemill.sources.warehouse import Warehouse
+from candlemill.streaming.runner import TableStream
+
+
+def quote_file_stream(
+    lines: DataFrame, warehouse: Warehouse, start: DateLike = HISTORY_START, end: DateLike | None = None
+) -> TableStream:
+    """Validate lines as they land: upsert the valid bars, and quarantine each invalid line once."""
+    bars, quarantine = warehouse.file_bars, warehouse.quarantined_lines
+
+    def merge(batch: DataFrame) -> None:
+        checked = materialize(check_lines(batch, start, end))
+        quarantine.merge(unseen_rows(quarantine.read(), rejected_lines(checked), quarantine.key))
+        bars.merge(newer_rows(bars.read(), accepted_bars(checked), bars.key, LINE_KEY))
+
+    return TableStream(lines, merge, [bars, quarantine], warehouse.stream_progress("quote_files"))
+
+
+def bronze_stream(updates: DataFrame, warehouse: Warehouse) -> TableStream:
+    """Upsert live bars into bronze. A stale version never replaces a newer one."""
+
+    def merge(batch: DataFrame) -> None:
+        upsert_bronze(warehouse, batch)
+
+    return TableStream(updates, merge, [warehouse.bronze], warehouse.stream_progress("bronze"))
+
+
+def silver_stream(updates: DataFrame, warehouse: Warehouse) -> TableStream:
+    """Upsert live bars into bronze, and keep silver equal to a rebuild from it."""
+
+    def merge(batch: DataFrame) -> None:
+        upsert_bronze(warehouse, batch)
+        update_silver(warehouse, Affected(batch))
+
+    return TableStream(updates, merge, [warehouse.bronze, warehouse.silver], warehouse.stream_progress("silver"))
+
+
+def summary_stream(updates: DataFrame, warehouse: Warehouse) -> TableStream:
+    """Upsert live bars into bronze, and refresh the summary rows of their tickers."""
+
+    def merge(batch: DataFrame) -> None:
+        upsert_bronze(warehouse, batch)
+        update_summary(warehouse, Affected(batch))
+
+    return TableStream(updates, merge, [warehouse.bronze, warehouse.summary], warehouse.stream_progress("summary"))
+
+
+def all_layers_stream(updates: DataFrame, warehouse: Warehouse) -> TableStream:
+    """Carry live bars through bronze, silver and both gold tables."""
+
+    def merge(batch: DataFrame) -> None:
+        update_layers(warehouse, batch)
+
+    tables = [warehouse.bronze, warehouse.silver, warehouse.summary, warehouse.features]
+    return TableStream(updates, merge, tables, warehouse.stream_progress("all_layers"))

@@ -1,0 +1,66 @@
+"""Streams that label, score and raise alerts on live bars, and correct themselves after restatements."""
+
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+
+from candlemill.jobs.incremental import Affected, upsert_bronze
+from candlemill.models.boosting import predict_direction
+from candlemill.models.dataset import training_rows_from_bars
+from candlemill.operators.changes import unseen_rows
+from candlemill.operators.features import next_day_labels
+from candlemill.operators.signals import rsi_alerts
+from candlemill.operators.silver import silver_prices
+from candlemill.schemas import BAR_KEY
+from candlemill.sources.table import Table
+from candlemill.sources.warehouse import Warehouse
+from candlemill.streaming.runner import TableStream
+
+
+def label_stream(updates: DataFrame, warehouse: Warehouse) -> TableStream:
+    """Settle each bar's next-day label once the following bar arrives."""
+    labels = warehouse.live_labels
+
+    def merge(batch: DataFrame) -> None:
+        upsert_bronze(warehouse, batch)
+        affected = Affected(batch)
+        affected.rewrite(labels, next_day_labels(affected.rows_of(warehouse.bronze.read())))
+
+    return TableStream(updates, merge, [warehouse.bronze, labels], warehouse.stream_progress(labels.name))
+
+
+def _live_bar_stream(
+    updates: DataFrame, warehouse: Warehouse, table: Table, derive: Callable[[DataFrame, DataFrame], DataFrame]
+) -> TableStream:
+    """Maintain a table about the bars that the feed has delivered, in any version.
+
+    ``derive`` gets the whole merged history of a batch's tickers, and the keys of the delivered bars.
+    """
+    delivered = warehouse.live_keys
+
+    def merge(batch: DataFrame) -> None:
+        upsert_bronze(warehouse, batch)
+        delivered.merge(unseen_rows(delivered.read(), batch.select(*BAR_KEY).distinct(), BAR_KEY))
+        affected = Affected(batch)
+        affected.rewrite_later(table, derive(affected.rows_of(warehouse.bronze.read()), delivered.read()))
+
+    return TableStream(updates, merge, [warehouse.bronze, delivered, table], warehouse.stream_progress(table.name))
+
+
+def rsi_alert_stream(updates: DataFrame, warehouse: Warehouse) -> TableStream:
+    """Alert when a live bar enters an RSI zone, and withdraw the alerts that corrections undo."""
+
+    def alerts(bars: DataFrame, delivered: DataFrame) -> DataFrame:
+        return rsi_alerts(silver_prices(bars, [*BAR_KEY, "close", "rsi_14"])).join(delivered, BAR_KEY, "left_semi")
+
+    return _live_bar_stream(updates, warehouse, warehouse.rsi_alerts, alerts)
+
+
+def score_stream(updates: DataFrame, warehouse: Warehouse, model: PipelineModel | None) -> TableStream:
+    """Score live bars with a fitted model, and rescore those whose features a correction changes."""
+
+    def scores(bars: DataFrame, delivered: DataFrame) -> DataFrame:
+        return predict_direction(model, training_rows_from_bars(bars).join(delivered, BAR_KEY, "left_semi"))
+
+    return _live_bar_stream(updates, warehouse, warehouse.live_scores, scores)
