@@ -1,6 +1,7 @@
 """Small helpers for building column lists."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ def stacked(*rows: Mapping[str, ColumnOrName]) -> Column:
     return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
 
 
+def number_array(values: Sequence[float], element_type: str) -> Column:
+    """A constant array that may be long. ``lit`` would make a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def series_order() -> WindowSpec:
     """One ticker's bars by date. With one bar per date, the calendar bounds each partition."""
     return Window.partitionBy("ticker").orderBy("date")
-
-
-def trailing(rows: int) -> WindowSpec:
-    """A ticker's last ``rows`` bars, the current one included."""
-    return series_order().rowsBetween(1 - rows, Window.currentRow)

@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 def replace_and_report(table: Table, rows: DataFrame, source: str = "") -> DataFrame:
     """Replace a table, and log how many rows it now holds."""
     stored = table.replace(rows, source)
-    log.info("%s holds %d rows", table.name, stored.count())
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s holds %d rows", table.name, stored.count())
     return stored
 
 
@@ -34,7 +35,7 @@ def ingest_downloads(
 
 def ingest_loads(loads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace bronze with the latest version of each loaded bar."""
-    return warehouse.bronze.replace(latest_bars(loads))
+    return replace_and_report(warehouse.bronze, latest_bars(loads))
 
 
 def build_silver(warehouse: Warehouse, bars: DataFrame | None = None, source: str = "") -> DataFrame:

@@ -1,7 +1,5 @@
 """Risk profiles: k-means clusters of tickers by where they rank in return and in volatility."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,11 +8,10 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import named
 from candlemill.models.boosting import task_count
 from candlemill.operators.ordering import with_count_below
-from candlemill.sources.scratch import materialize, small_frame
+from candlemill.sources.scratch import materialize
 
 # Each score and the summary measure that it ranks.
 SCORES = {"return_score": "avg_daily_return", "risk_score": "volatility"}
-PROFILES = "prediction int, cluster int, center_return double, center_risk double"
 
 
 def rank_scores(summary: DataFrame) -> DataFrame:
@@ -26,30 +23,37 @@ def rank_scores(summary: DataFrame) -> DataFrame:
     return with_count_below(values, "value", "below", by=["measure"]).groupBy("ticker").agg(*named(scores))
 
 
+def _stable_centers(scores: DataFrame, clusters: int, seed: int) -> list[tuple[float, float]]:
+    """Centers that are the means of the points nearest to them, none of them without points."""
+    distinct = scores.groupBy(*SCORES).agg(F.count("*").alias("tickers"))
+    size = distinct.count()
+    if size <= clusters:
+        return [tuple(point) for point in distinct.select(*SCORES).collect()]
+
+    # The start is sampled by position, so the layout must follow from the points alone.
+    laid_out = distinct.repartition(task_count(size), F.xxhash64(*SCORES)).sortWithinPartitions(*SCORES)
+    points = materialize(VectorAssembler(inputCols=list(SCORES), outputCol="features").transform(laid_out))
+    learner = KMeans(k=clusters, initMode="random", weightCol="tickers", tol=1e-10, maxIter=10_000, seed=seed)
+    model = learner.fit(points)
+    # A cluster can lose all its points along the way. That is rare, and another start cures it.
+    while not all(model.summary.clusterSizes):
+        model = learner.setSeed(learner.getSeed() + 1).fit(points)
+    return [tuple(center.tolist()) for center in model.clusterCenters()]
+
+
 def risk_return_clusters(summary: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Divide the tickers into non-empty clusters in which each is nearest to its own cluster's center.
 
     Clusters are numbered from the lowest risk up. There are fewer only if there are fewer distinct points.
     """
-    spark, assembler = summary.sparkSession, VectorAssembler(inputCols=list(SCORES), outputCol="features")
     scores = materialize(rank_scores(summary))
-    distinct = scores.groupBy(*SCORES).agg(F.count("*").alias("tickers"))
-    size = distinct.count()
-    if not size:
-        return scores.unionByName(small_frame(spark, [], PROFILES).drop("prediction"), allowMissingColumns=True)
-    points = distinct.repartition(task_count(size), F.xxhash64(*SCORES)).sortWithinPartitions(*SCORES)
-    points = materialize(assembler.transform(points))
-
-    # A cluster can lose all its points along the way. That is rare, and another start cures it.
-    for attempt in count(seed):
-        learner = KMeans(k=clusters, initMode="random", weightCol="tickers", tol=1e-10, maxIter=10_000, seed=attempt)
-        model = learner.fit(points)
-        used = [label for label, members in enumerate(model.summary.clusterSizes) if members]
-        if len(used) == min(clusters, size):
-            break
-
-    centers = [center.tolist() for center in model.clusterCenters()]
-    used.sort(key=lambda label: centers[label][::-1])
-    profiles = small_frame(spark, [(label, at + 1, *centers[label]) for at, label in enumerate(used)], PROFILES)
-    assigned = model.transform(assembler.transform(scores)).join(F.broadcast(profiles), "prediction")
-    return assigned.drop("prediction", "features")
+    centers = sorted(_stable_centers(scores, clusters, seed), key=lambda center: center[::-1]) or [(0.0, 0.0)]
+    options = [
+        F.struct(
+            F.hypot(F.col("return_score") - center_return, F.col("risk_score") - center_risk).alias("distance"),
+            *named(cluster=F.lit(cluster), center_return=F.lit(center_return), center_risk=F.lit(center_risk)),
+        )
+        for cluster, (center_return, center_risk) in enumerate(centers, start=1)
+    ]
+    placed = scores.withColumn("nearest", F.array_min(F.array(*options)))
+    return placed.select(*scores.columns, "nearest.*").drop("distance")

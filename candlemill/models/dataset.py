@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import named
 from candlemill.operators.features import LABEL, with_features
 from candlemill.operators.indicators import INDICATORS
-from candlemill.operators.ordering import number_rows
+from candlemill.operators.ordering import bar_at
 from candlemill.operators.silver import select_columns, trend_rows
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
@@ -82,16 +82,19 @@ def held_out(count: int, share: float = TEST_SHARE) -> int:
     return math.ceil(Fraction(str(share)) * count)
 
 
-def holdout_split(
-    rows: DataFrame, test_share: float = TEST_SHARE, order: Sequence[str] = tuple(BAR_KEY)
-) -> DataFrame:
-    """Add each row's ``position`` in ``order``, and a ``split`` that holds out the last rows for testing.
+def holdout_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """Add a ``split`` that holds out exactly the last rows in ticker and date order for testing.
 
-    In the default order, this holds out the last tickers and not the last dates.
+    So it holds out the last tickers, not the last dates. The rows aren't sorted or shuffled: each is compared
+    with the first test row.
     """
-    numbered, count = number_rows(rows, order)
-    is_test = F.col("position") > count - held_out(count, test_share)
-    return numbered.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
+    rows = materialize(rows)
+    count = rows.count()
+    is_test = F.lit(False)
+    if test_rows := held_out(count, test_share):
+        ticker, date = bar_at(rows, count - test_rows + 1)
+        is_test = (F.col("ticker") > ticker) | ((F.col("ticker") == ticker) & (F.col("date") >= date))
+    return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
 def split_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

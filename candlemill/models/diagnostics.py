@@ -5,10 +5,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.numeric import varies
 from candlemill.models.dataset import FEATURES
 from candlemill.operators.features import LABEL
 from candlemill.operators.quantiles import ranked_cells
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import materialize, small_frame
 
 CONTINUOUS_FEATURES = [name for name in FEATURES if not name.startswith("above_")]
 
@@ -28,14 +29,34 @@ def indicator_deciles(rows: DataFrame) -> DataFrame:
 
 
 def indicator_correlations(rows: DataFrame) -> DataFrame:
-    """The correlation of every two of the features and the label, from one pass; null for a constant."""
+    """The correlation of every two of the features and the label, from one pass; null for a constant.
+
+    One aggregate over all pairs would be too wide to compile. So the variables are put in a ring, and each
+    is aggregated in a group of its own, with the half of the ring that follows it.
+    """
     variables = sorted([*FEATURES, LABEL])
-    pairs = list(combinations(variables, 2))
-    moments = rows.selectExpr(
-        "count(*) AS row_count",
-        *[f"if(min({name}) < max({name}), stddev_pop({name}), NULL) AS spread_{name}" for name in variables],
-        *[f"covar_pop({a}, {b}) AS {a}_with_{b}" for a, b in pairs],
+    steps = range(1, len(variables) // 2 + 1)
+    ring = [variables[at:] + variables[:at] for at in range(len(variables))]
+    arcs = ", ".join(
+        f"struct({at} AS at, {', '.join(f'double({names[step]}) AS x{step}' for step in (0, *steps))})"
+        for at, names in enumerate(ring)
+    )
+    moments = rows.selectExpr(f"inline(array({arcs}))").groupBy("at").agg(
+        F.count("*"),
+        F.when(varies("x0"), F.stddev_pop("x0")),
+        *[F.covar_pop("x0", f"x{step}") for step in steps],
     )
-    lines = ", ".join(f"'{a}', '{b}', try_divide({a}_with_{b}, spread_{a} * spread_{b})" for a, b in pairs)
-    listed = moments.selectExpr("row_count", f"stack({len(pairs)}, {lines}) AS (variable_a, variable_b, r)")
-    return listed.selectExpr("variable_a", "variable_b", "row_count", "if(abs(r) > 1, signum(r), r) AS correlation")
+
+    count, spreads, covariances = 0, {}, {}
+    for at, count, spread, *with_next in moments.collect():
+        spreads[variables[at]] = spread
+        covariances |= {frozenset((variables[at], ring[at][step])): with_next[step - 1] for step in steps}
+
+    def correlation(a: str, b: str) -> float | None:
+        if not (spreads.get(a) and spreads.get(b)):
+            return None
+        return max(-1.0, min(1.0, covariances[frozenset((a, b))] / (spreads[a] * spreads[b])))
+
+    pairs = [(a, b, count, correlation(a, b)) for a, b in combinations(variables, 2)]
+    schema = "variable_a string, variable_b string, row_count bigint, correlation double"
+    return small_frame(rows.sparkSession, pairs, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import series_order
 from candlemill.functions.numeric import flag, round_away
 from candlemill.operators.bars import priced_rows
-from candlemill.schemas import LIVE_LABELS, ML_FEATURES
+from candlemill.schemas import ML_FEATURES, NEXT_DAY_LABELS
 
 LABEL = "target_up_tomorrow"
 SMA_LENGTHS = (20, 50)
@@ -57,4 +57,4 @@ def strict_ml_features(silver: DataFrame) -> DataFrame:
 
 def next_day_labels(bars: DataFrame) -> DataFrame:
     """Each priced bar with the one that follows it, and a label that is null while there is none."""
-    return target_up_tomorrow(priced_rows(bars), unknown_as_null=True).select(*LIVE_LABELS.names)
+    return target_up_tomorrow(priced_rows(bars), unknown_as_null=True).select(*NEXT_DAY_LABELS.names)

@@ -13,7 +13,7 @@ from candlemill.functions.columns import named
 from candlemill.functions.numeric import finite, percent_change
 from candlemill.operators.bars import conform_prices, latest_bars
 from candlemill.operators.ordering import with_position
-from candlemill.operators.silver import daily_return_pct, with_measures
+from candlemill.operators.silver import daily_return_pct
 from candlemill.operators.skew import MAX_GROUP_ROWS, split_crowded
 from candlemill.schemas import BAR_HISTORY, BAR_KEY, BAR_VALUES, DATE, DOUBLE, schema_of
 
@@ -103,7 +103,7 @@ def _append_previous_close(bars: pa.Table, closes: pa.Table) -> pa.Table:
 
 def point_in_time_returns(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each bar's return as it could be computed when its close first arrived, beside its final return."""
-    bars = with_measures(_first_known(loads), daily_return_pct()).select(
+    bars = daily_return_pct(_first_known(loads)).select(
         *BAR_KEY, "known_at", "close_then", F.col("daily_return_pct").alias("return_final")
     )
     ordinary, crowded = split_crowded(loads, ["ticker"], max_group_rows)

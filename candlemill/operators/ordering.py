@@ -4,12 +4,13 @@ A window puts a whole group into one task. These operators cut the ordered rows
 instead, work within each slice, and add the totals of the slices before it.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import ColumnOrName, as_column
+from candlemill.functions.columns import ColumnOrName, as_column, number_array
 from candlemill.sources.scratch import materialize
 
 
@@ -24,22 +25,17 @@ def _ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
-    """The rows in ``order``, which must have no ties, with a ``position`` from 1; and their count."""
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows in ``order``, which must have no ties, with a ``position`` from 1."""
     sliced = _ordered_slices(rows, order)
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
-    total = 0
+    next_position = 1
     for slice_no, first_serial, size in slices:
-        shifts[slice_no] = total + 1 - first_serial
-        total += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
-    return sliced.select(*rows.columns, (F.col("_serial") + shift).alias("position")), total
-
-
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """The rows in ``order``, which must have no ties, with a ``position`` from 1."""
-    return number_rows(rows, order)[0]
+        shifts[slice_no] = next_position - first_serial
+        next_position += size
+    position = F.col("_serial") + number_array(shifts, "bigint")[F.col("_slice")]
+    return sliced.select(*rows.columns, position.alias("position"))
 
 
 def with_total_before(
@@ -66,3 +62,12 @@ def with_count_below(rows: DataFrame, value: ColumnOrName, name: str, by: Sequen
     ties = valued.groupBy(*by, "_value").agg(F.count("*").alias("_ties"))
     ranked = with_total_before(ties, "_ties", ["_value"], name, by)
     return valued.join(ranked, [*by, "_value"]).select(*rows.columns, name)
+
+
+def bar_at(bars: DataFrame, position: int) -> tuple[str, dt.date]:
+    """The ticker and date at a position, from 1, in that order. Only the tickers' sizes are sorted."""
+    sizes = bars.groupBy("ticker").agg(F.count("*").alias("size"))
+    starts = with_total_before(sizes, "size", ["ticker"], "before")
+    ticker, before = starts.where(F.col("before") < position).agg(F.max("ticker"), F.max("before")).first()
+    dates = bars.where(F.col("ticker") == ticker).select("date").orderBy("date")
+    return ticker, dates.offset(position - before - 1).first()["date"]

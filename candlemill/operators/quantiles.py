@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import named
 from candlemill.operators.ordering import with_total_before
+from candlemill.operators.skew import MAX_GROUP_ROWS, split_crowded
 
 # A sketched quantile is off by at most 1/SKETCH_ACCURACY of the rows; the brackets allow twice that.
 SKETCH_ACCURACY = 2000
@@ -42,8 +43,7 @@ def ranked_cells(
     return with_total_before(cells, "row_count", ["min_value"], "rows_before", by)
 
 
-def exact_medians(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
-    """Per group with a value, the middle one, or the mean of the middle two. ``rows`` is read twice."""
+def _medians_from_cells(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
     cells = ranked_cells(rows, value, by, [0.5])
     sizes = cells.groupBy(*by).agg(F.sum("row_count").alias("size"))
 
@@ -54,3 +54,15 @@ def exact_medians(rows: DataFrame, value: str, by: Sequence[str], name: str) ->
     half = F.col("size") / 2
     median = (value_at(F.ceil(half)) + value_at(F.floor(half) + 1)) / 2
     return cells.join(sizes, list(by)).groupBy(*by).agg(median.alias(name))
+
+
+def exact_medians(
+    rows: DataFrame, value: str, by: Sequence[str], name: str, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Per group with a value, the middle one, or the mean of the middle two. ``rows`` is read repeatedly.
+
+    Spark's ``median`` holds a group's values in memory, so it only gets the groups that are known to be small.
+    """
+    ordinary, crowded = split_crowded(rows.where(F.col(value).isNotNull()), by, max_group_rows)
+    medians = ordinary.groupBy(*by).agg(F.median(value).alias(name))
+    return medians if crowded is None else medians.unionByName(_medians_from_cells(crowded, value, by, name))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import named, series_order, trailing
+from candlemill.functions.columns import named, series_order
 from candlemill.functions.numeric import pearson, varies
+from candlemill.operators.rolling import with_trailing_deviation
 from candlemill.operators.silver import rows_with_return
 from candlemill.schemas import BAR_KEY
 
@@ -13,13 +14,10 @@ BENCHMARK = "MKTFUND"
 
 def rolling_volatility(silver: DataFrame) -> DataFrame:
     """The standard deviation of each ticker's returns over its last 20 bars and its last 365 days."""
-    last_year = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(-364, Window.currentRow)
-    return silver.select(
-        *BAR_KEY,
-        F.stddev_samp("daily_return_pct").over(trailing(20)).alias("volatility_20"),
-        F.stddev_samp("daily_return_pct").over(last_year).alias("volatility_1y"),
-        F.count("daily_return_pct").over(last_year).alias("returns_1y"),
-    )
+    recent = F.stddev_samp("daily_return_pct").over(series_order().rowsBetween(-19, Window.currentRow))
+    returns = silver.select(*BAR_KEY, "daily_return_pct", recent.alias("volatility_20"))
+    yearly = with_trailing_deviation(returns, "daily_return_pct", 365, "volatility_1y", "returns_1y")
+    return yearly.drop("daily_return_pct")
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:

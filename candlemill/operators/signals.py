@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import named, series_order, stacked, trailing
-from candlemill.functions.numeric import flag, percent_change, round_away
+from candlemill.functions.columns import series_order, stacked
+from candlemill.functions.numeric import flag, percent_change
 from candlemill.operators.indicators import rsi_zone
 from candlemill.operators.quantiles import exact_medians
+from candlemill.operators.silver import moving_averages, sma
 from candlemill.schemas import BAR_KEY, RSI_ALERTS
 from candlemill.sources.scratch import materialize
 
@@ -105,16 +106,17 @@ def sma_period_sweep(silver: DataFrame, periods: Sequence[int] = SWEEP_PERIODS)
 
     Only bars with a full average and a next bar are judged.
     """
-    averaged = silver.select(
-        "ticker",
+    moves = silver.select(
+        *BAR_KEY,
         "close",
         F.row_number().over(series_order()).alias("bars_seen"),
         (F.lead("close").over(series_order()) > F.col("close")).alias("rises"),
-        *[F.avg("close").over(trailing(bars)).alias(f"mean_{bars}") for bars in periods],
     )
-    lengths = stacked(*[{"sma_period": F.lit(bars), "mean_close": f"mean_{bars}"} for bars in periods])
-    judged = averaged.select("*", lengths).where("bars_seen >= sma_period AND rises IS NOT NULL")
-    above = F.col("close") > round_away("mean_close", 4)
+    averages = [sma(bars) for bars in periods]
+    lengths = stacked(*[{"sma_period": F.lit(each.bars), "average": each.name} for each in averages])
+    compared = moving_averages(moves, *averages).select("*", lengths)
+    judged = compared.where("bars_seen >= sma_period AND rises IS NOT NULL")
+    above = F.col("close") > F.col("average")
     scores = judged.groupBy("ticker", "sma_period").agg(
         F.count("*").alias("judged_days"),
         F.count_if(above).alias("above_days"),

@@ -4,67 +4,70 @@
 """
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import series_order, trailing
-from candlemill.functions.numeric import percent_change, round_away
+from candlemill.functions.columns import series_order
+from candlemill.functions.numeric import round_away
 from candlemill.operators.bars import priced_rows
 from candlemill.operators.indicators import BAR_NO, INDICATORS, number_bars, with_indicators
+from candlemill.operators.rolling import with_trailing_means
 from candlemill.schemas import SILVER
 
 
-class Measure(NamedTuple):
-    """A column to add, and the decimals to which it is published."""
+class MovingAverage(NamedTuple):
+    """The mean of a ``column`` over the last ``bars`` bars, published under ``name`` to some ``decimals``."""
 
     name: str
-    value: Column
+    column: str
+    bars: int
     decimals: int
 
 
-def daily_return_pct() -> Measure:
-    """Percent change from the last known close; null on the first bar and after a zero close."""
-    previous = F.expr("lag(close) IGNORE NULLS").over(series_order())
-    return Measure("daily_return_pct", percent_change("close", previous), 4)
+def sma(bars: int) -> MovingAverage:
+    """The simple moving average of the close."""
+    return MovingAverage(f"sma_{bars}", "close", bars, 4)
 
 
-def daily_range() -> Measure:
-    """High minus low."""
-    return Measure("daily_range", F.col("high") - F.col("low"), 4)
+def avg_volume(bars: int) -> MovingAverage:
+    """The moving average of the known volumes."""
+    return MovingAverage(f"avg_volume_{bars}d", "volume", bars, 2)
 
 
-def avg_volume(bars: int = 20) -> Measure:
-    """The mean of the known volumes of the last ``bars`` bars."""
-    return Measure(f"avg_volume_{bars}d", F.avg("volume").over(trailing(bars)), 2)
+SILVER_AVERAGES = (avg_volume(20), sma(20), sma(50))
 
 
-def sma(bars: int) -> Measure:
-    """The mean close of the last ``bars`` bars."""
-    return Measure(f"sma_{bars}", F.avg("close").over(trailing(bars)), 4)
+def moving_averages(priced: DataFrame, *averages: MovingAverage) -> DataFrame:
+    """Add rounded moving averages, which share their window passes."""
+    unrounded = with_trailing_means(priced, {each.name: (each.column, each.bars) for each in averages})
+    return unrounded.withColumns({each.name: round_away(each.name, each.decimals) for each in averages})
 
 
-def with_measures(priced: DataFrame, *measures: Measure) -> DataFrame:
-    """Add the measures in one window pass, and then round them."""
-    unrounded = priced.withColumns({name: value for name, value, _ in measures})
-    return unrounded.withColumns({name: round_away(name, decimals) for name, _, decimals in measures})
+def daily_return_pct(bars: DataFrame) -> DataFrame:
+    """Add the percent change from the last known close; null on the first bar and after a zero close."""
+    compared = bars.withColumn("_before", F.expr("lag(close) IGNORE NULLS").over(series_order()))
+    change = round_away("try_divide(close - _before, _before) * 100", 4)
+    return compared.withColumn("daily_return_pct", change).drop("_before")
 
 
-TREND_MEASURES = {
-    "daily_return_pct": daily_return_pct,
-    "daily_range": daily_range,
-    "avg_volume_20d": partial(avg_volume, 20),
-    "sma_20": partial(sma, 20),
-    "sma_50": partial(sma, 50),
-}
+def daily_range(bars: DataFrame) -> DataFrame:
+    """Add high minus low."""
+    return bars.withColumn("daily_range", round_away("high - low", 4))
 
 
-def trend_rows(bars: DataFrame, columns: Sequence[str] = tuple(TREND_MEASURES)) -> DataFrame:
-    """The priced bars with the ``TREND_MEASURES`` among ``columns``. ``select_columns`` can add the rest."""
-    measures = [measure() for name, measure in TREND_MEASURES.items() if name in columns]
-    return with_measures(priced_rows(number_bars(bars)), *measures)
+def trend_rows(bars: DataFrame, columns: Sequence[str] = tuple(SILVER.names)) -> DataFrame:
+    """The priced bars with those of the silver ``columns`` that are neither RSI nor MACD.
+
+    They stay partitioned by ticker, so further windows are free before ``select_columns`` adds the rest.
+    """
+    trend = priced_rows(number_bars(bars))
+    if "daily_return_pct" in columns:
+        trend = daily_return_pct(trend)
+    if "daily_range" in columns:
+        trend = daily_range(trend)
+    return moving_averages(trend, *[average for average in SILVER_AVERAGES if average.name in columns])
 
 
 def select_columns(trend: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,4 +88,4 @@ def silver_prices(bars: DataFrame, columns: Sequence[str] = tuple(SILVER.names))
 
 def rows_with_return(silver: DataFrame) -> DataFrame:
     """Drop the bars that have no return, such as each ticker's first."""
-    return silver.where(F.col("daily_return_pct").isNotNull())
+    return silver.where("daily_return_pct IS NOT NULL")

@@ -7,6 +7,9 @@ from candlemill.functions.columns import named
 from candlemill.functions.numeric import round_away
 from candlemill.operators.silver import rows_with_return
 
+# The silver columns that the summary reads.
+SUMMARY_INPUTS = ["ticker", "date", "close", "volume", "daily_return_pct"]
+
 # Returns are stored in whole ten-thousandths of a percent.
 RETURN_UNITS = 10_000
 

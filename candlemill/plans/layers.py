@@ -7,7 +7,7 @@ from candlemill.models import dataset
 from candlemill.operators import features, indicators, quality, summary
 from candlemill.operators.silver import trend_rows
 from candlemill.plans import inputs
-from candlemill.schemas import BAR_KEY
+from candlemill.schemas import BAR_KEY, SILVER_MEASURES
 from candlemill.sources.landing import Landing
 from candlemill.sources.scratch import materialize
 from candlemill.sources.warehouse import Warehouse
@@ -44,8 +44,7 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored silver up to date with the updates, recomputing only their tickers."""
     warehouse, updates = inputs.stored_bronze(spark, data_dir), inputs.landed(spark, data_dir, "bar_updates")
     layers.build_silver(warehouse)
-    incremental.upsert_bronze(warehouse, updates)
-    incremental.update_silver(warehouse, incremental.Affected(updates))
+    incremental.apply_updates(warehouse, updates, incremental.update_silver)
     return warehouse.silver.read()
 
 
@@ -55,11 +54,9 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     trend = trend_rows(warehouse.bronze.read())
     warehouse.summary.replace(summary.gold_ticker_summary(trend))
     warehouse.features.replace(features.gold_ml_features(trend))
-
-    incremental.upsert_bronze(warehouse, updates)
-    affected = incremental.Affected(updates)
-    incremental.update_summary(warehouse, affected)
-    return incremental.update_features(warehouse, affected)
+    followers = [incremental.update_summary, incremental.update_features]
+    _, feature_changes = incremental.apply_updates(warehouse, updates, *followers)
+    return feature_changes
 
 
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +72,17 @@ def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and tickers that reach each stage, from the loads to the train and test sets."""
-    bars = materialize(inputs.bars(spark, data_dir))
-    trend = trend_rows(bars)
-    complete = dataset.holdout_split(dataset.training_rows_from_bars(bars).select(*BAR_KEY))
+    bars = inputs.bars(spark, data_dir)
+    silver = materialize(inputs.silver(spark, data_dir, "close", "volume", *SILVER_MEASURES))
+    complete = dataset.holdout_split(dataset.complete_cases(features.with_features(silver)).select(*BAR_KEY))
     train, test = dataset.split_sides(complete)
     return quality.row_counts(
         {
             "raw": inputs.landed(spark, data_dir, "price_bars"),
             "bronze": bars,
-            "silver": trend,
-            "summary": summary.gold_ticker_summary(trend),
-            "features": features.gold_ml_features(trend),
+            "silver": silver,
+            "summary": summary.gold_ticker_summary(silver),
+            "features": features.gold_ml_features(silver),
             "complete": complete,
             "train": train,
             "test": test,

@@ -6,11 +6,16 @@ from candlemill.jobs import training
 from candlemill.jobs.layers import build_features
 from candlemill.models import baselines, boosting, dataset, diagnostics, per_ticker, studies
 from candlemill.operators.features import LABEL
+from candlemill.operators.ordering import with_position
 from candlemill.plans import inputs
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.warehouse import Warehouse
 
 
+def _split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset.holdout_split(inputs.training(spark, data_dir).select(*BAR_KEY, LABEL))
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, labelled rows that the direction model uses."""
     return inputs.training(spark, data_dir)
@@ -18,13 +23,12 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's rows cut 80/20 by position in ticker and date order."""
-    rows = dataset.holdout_split(inputs.training(spark, data_dir).select(*BAR_KEY, LABEL))
-    return rows.select(*BAR_KEY, "position", "split", LABEL)
+    return with_position(_split_labels(spark, data_dir), BAR_KEY).select(*BAR_KEY, "position", "split", LABEL)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of down and up days among the train rows, and the weights that correct it."""
-    train, _ = dataset.split_sides(holdout_split(spark, data_dir))
+    train, _ = dataset.split_sides(_split_labels(spark, data_dir))
     return dataset.class_weights(train.select(*BAR_KEY, LABEL))
 
 

@@ -55,7 +55,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of closes after it was replaced with daily returns, whose columns it takes on."""
     table = Warehouse.scratch(spark).table("daily_figures", BAR_KEY)
     closes = table.replace(inputs.silver(spark, data_dir, "close"))
-    table.replace(silver.with_measures(closes, silver.daily_return_pct()).drop("close"))
+    table.replace(silver.daily_return_pct(closes).drop("close"))
     return table.read()
 
 

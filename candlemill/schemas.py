@@ -57,6 +57,7 @@ SILVER = schema_of(
     macd_signal=DOUBLE,
     macd_hist=DOUBLE,
 )
+SILVER_MEASURES = SILVER.names[len(BARS) :]
 TICKER_SUMMARY = schema_of(
     ticker=STRING,
     first_date=DATE,
@@ -108,7 +109,9 @@ FORECASTS = schema_of(ticker=STRING, date=DATE, close=DOUBLE, train_rows=LONG, p
 # Tables kept current from the live feed
 
 LIVE_KEYS = schema_of(ticker=STRING, date=DATE)
-LIVE_LABELS = schema_of(LIVE_KEYS, close=DOUBLE, next_date=DATE, next_close=DOUBLE, target_up_tomorrow=INT)
+NEXT_DAY_LABELS = schema_of(
+    LIVE_KEYS, close=DOUBLE, next_date=DATE, next_close=DOUBLE, target_up_tomorrow=INT
+)
 LIVE_SCORES = schema_of(LIVE_KEYS, daily_return_pct=DOUBLE, rsi_14=DOUBLE, prob_up=DOUBLE, prediction=INT)
 RSI_ALERTS = schema_of(LIVE_KEYS, zone=STRING, close=DOUBLE, rsi_14=DOUBLE, previous_rsi=DOUBLE)
 RESTATEMENT_ALERTS = schema_of(

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,17 @@ class Folder:
         """Create the empty file ``name``, which must not exist yet."""
         self._files.create(self._to_path(f"{self.path}/{name}"), False).close()
 
+    def size(self) -> int:
+        """The bytes of all files below the path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def temporary_subfolder(self, purpose: str) -> str:
+        """Make a folder under a new, random name, which goes away again when the application ends."""
+        path = f"{self.path}/{purpose}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._to_path(path))
+        self._files.deleteOnExit(self._to_path(path))
+        return path
+
     def fingerprint(self) -> str:
         """A digest that changes when a file at or below the path is added, removed or rewritten."""
         listing = self._files.listFiles(self._location, True)

@@ -1,7 +1,6 @@
 """Scratch space in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -9,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from candlemill.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,8 +28,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared folder, which lasts as long as the application."""
+    return Folder(spark, checkpoint_folder(spark)).temporary_subfolder(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.changes import apply_changes, keep_greatest
+from candlemill.operators.changes import apply_changes, keep_greatest, newer_rows, unseen_rows
 from candlemill.schemas import STRING, schema_of
+from candlemill.sources.folders import Folder
 from candlemill.sources.scratch import small_frame
 from candlemill.sources.versions import Version, Versions
 
+# The kinds of version: all rows, one change set, and the net effect of all change sets since the snapshot.
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+NET_CHANGES = "net"
 
-# Change sets that readers overlay on the snapshot before they are folded into a new one.
+# Change sets are folded into one when there are this many, and into the snapshot from this share of its size.
 MAX_CHANGE_SETS = 8
+MAX_CHANGE_SHARE = 0.2
 
 
 class Table:
@@ -28,15 +32,11 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.name = path.rstrip("/").rsplit("/", 1)[-1]
         self.key = list(key)
         self.schema = schema
-        self._versions = Versions(spark, self.path)
-
-    @property
-    def name(self) -> str:
-        """The last part of the path."""
-        return self.path.rsplit("/", 1)[-1]
+        self._path = path
+        self._versions = Versions(spark, path)
 
     def version(self) -> Version | None:
         """The last finished write; None if the table was never written."""
@@ -44,43 +44,43 @@ class Table:
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows as of now, whole or by column list. Later writes don't affect the result."""
-        live = self._live_versions()
-        if not live:
-            raise FileNotFoundError(f"No finished table at {self.path}; run the job that builds it first.")
-        snapshot, *change_sets = live
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(snapshot.path)
-        if change_sets:
-            rows = apply_changes(rows, self._net_changes(change_sets, rows.schema), self.key)
+        if self.version() is None:
+            raise FileNotFoundError(f"No finished table at {self._path}; run the job that builds it first.")
+        rows = self.read_or_empty()
         return rows.select(*columns) if columns else rows
 
+    def read_or_empty(self) -> DataFrame:
+        """The rows as of now, of which a table with a declared schema has none before its first write."""
+        snapshot, change_sets = self._live_versions()
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        rows = reader.parquet(snapshot.path) if snapshot else small_frame(self.spark, [], self.schema)
+        return apply_changes(rows, self._net(change_sets, rows.schema), self.key) if change_sets else rows
+
     def replace(self, rows: DataFrame, source: str = "") -> DataFrame:
         """Create the table, or replace all its rows, and return them as stored."""
         return self._write(rows.to(self.schema) if self.schema else rows, SNAPSHOT, source)
 
-    def create_if_absent(self) -> None:
-        """Store the table without rows, in its declared schema, unless it exists."""
-        if self.version() is None:
-            self.replace(small_frame(self.spark, [], self.schema))
-
     def merge(self, changes: DataFrame) -> DataFrame:
         """Apply a change set in one step, and return it as stored.
 
         It has one row per key, whose ``change`` is 'inserted', 'updated' or 'deleted'.
         """
-        if len(self._live_versions()) > MAX_CHANGE_SETS:
-            self.compact()
+        self._fold_change_sets()
         return self._write(changes, CHANGES)
 
-    def compact(self) -> None:
-        """Fold the change sets into a new snapshot, so that reading is a plain scan again."""
-        self.replace(self.read())
+    def upsert(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Merge the rows, one per key, that are new or strictly greater in ``order`` than the stored row."""
+        return self.merge(newer_rows(self.read_or_empty(), rows, self.key, order))
+
+    def insert_unseen(self, rows: DataFrame) -> DataFrame:
+        """Merge the rows, one per key, whose key isn't stored yet."""
+        return self.merge(unseen_rows(self.read_or_empty(), rows, self.key))
 
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to expire."""
         published = list(self._versions.newest_first())
-        newest_snapshot = next((at for at, version in enumerate(published) if version.kind == SNAPSHOT), 0)
-        return [version.path for version in published[newest_snapshot + 1 :]]
+        snapshot, change_sets = self._live_versions()
+        return [version.path for version in published if version not in (snapshot, *change_sets)]
 
     def _write(self, rows: DataFrame, kind: str, source: str = "") -> DataFrame:
         # Files in key order let a scan for a few tickers skip most row groups.
@@ -88,17 +88,29 @@ class Table:
         version = self._versions.publish(ordered.write.parquet, kind, source)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
-    def _live_versions(self) -> list[Version]:
-        live = []
+    def _live_versions(self) -> tuple[Version | None, list[Version]]:
+        change_sets: list[Version] = []
         for version in self._versions.newest_first():
-            live.insert(0, version)
             if version.kind == SNAPSHOT:
-                return live
-        return []
+                return version, change_sets
+            if not change_sets or change_sets[-1].kind != NET_CHANGES:
+                change_sets.append(version)
+        return None, change_sets
 
-    def _net_changes(self, change_sets: list[Version], schema: StructType) -> DataFrame:
+    def _net(self, change_sets: list[Version], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema_of(schema, change=STRING))
         if len(change_sets) == 1:
             return reader.parquet(change_sets[0].path)
         numbered = [reader.parquet(each.path).withColumn("_set", F.lit(each.number)) for each in change_sets]
         return keep_greatest(reduce(DataFrame.unionByName, numbered), self.key, ["_set"]).drop("_set")
+
+    def _fold_change_sets(self) -> None:
+        snapshot, change_sets = self._live_versions()
+        if len(change_sets) < MAX_CHANGE_SETS:
+            return
+        rows = self.read()
+        changed_bytes = sum(Folder(self.spark, each.path).size() for each in change_sets)
+        if snapshot and changed_bytes < MAX_CHANGE_SHARE * Folder(self.spark, snapshot.path).size():
+            self._write(self._net(change_sets, rows.schema), NET_CHANGES)
+        else:
+            self.replace(rows)

@@ -33,7 +33,7 @@ class Warehouse:
     forecasts = _declared("forecasts", ["ticker"], schemas.FORECASTS)
 
     live_keys = _declared("live_keys", BAR_KEY, schemas.LIVE_KEYS)
-    live_labels = _declared("live_labels", BAR_KEY, schemas.LIVE_LABELS)
+    next_day_labels = _declared("next_day_labels", BAR_KEY, schemas.NEXT_DAY_LABELS)
     live_scores = _declared("live_scores", BAR_KEY, schemas.LIVE_SCORES)
     rsi_alerts = _declared("rsi_alerts", BAR_KEY, schemas.RSI_ALERTS)
     restatement_alerts = _declared("restatement_alerts", [*BAR_KEY, "loaded_at"], schemas.RESTATEMENT_ALERTS)

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import named
 from candlemill.functions.numeric import finite, percent_change
-from candlemill.operators.changes import UPDATED, unseen_rows
+from candlemill.operators.bars import latest_bars
+from candlemill.operators.changes import UPDATED
 from candlemill.schemas import BAR_KEY, RESTATEMENT_ALERTS
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.runner import TableStream
 
 
-def restatements(updates: DataFrame, stored: DataFrame, min_change_pct: float = 1.0) -> DataFrame:
-    """Each distinct update that withdraws a positive stored close, or moves it by more than the limit."""
+def restatements(updates: DataFrame, loads: DataFrame, min_change_pct: float = 1.0) -> DataFrame:
+    """Each distinct update that withdraws a positive close of the ``loads``, or moves it beyond the limit."""
+    stored = latest_bars(loads.join(updates.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi"))
     held = stored.where("close > 0").select(*BAR_KEY, *named(stored_close="close", stored_at="loaded_at"))
     versions = updates.select(*BAR_KEY, "loaded_at", finite("close").alias("new_close")).distinct()
     compared = versions.join(held, BAR_KEY).where("loaded_at > stored_at")
@@ -24,15 +26,15 @@ def restatements(updates: DataFrame, stored: DataFrame, min_change_pct: float =
 
 
 def restatement_alert_stream(
-    updates: DataFrame, warehouse: Warehouse, stored: DataFrame, min_change_pct: float = 1.0
+    updates: DataFrame, warehouse: Warehouse, loads: DataFrame, min_change_pct: float = 1.0
 ) -> TableStream:
-    """Append one alert per restatement of the ``stored`` bars, however much later it is delivered again."""
+    """Append one alert per restatement of a bar in ``loads``, however much later it is delivered again."""
     alerts = warehouse.restatement_alerts
 
     def merge(batch: DataFrame) -> None:
-        alerts.merge(unseen_rows(alerts.read(), restatements(batch, stored, min_change_pct), alerts.key))
+        alerts.insert_unseen(restatements(batch, loads, min_change_pct))
 
-    return TableStream(updates, merge, [alerts], warehouse.stream_progress(alerts.name))
+    return TableStream(updates, merge, warehouse.stream_progress(alerts.name))
 
 
 def hourly_loads(updates: DataFrame) -> DataFrame:
@@ -55,4 +57,4 @@ def load_monitor_stream(updates: DataFrame, warehouse: Warehouse) -> TableStream
     def merge(totals: DataFrame) -> None:
         counts.merge(totals.withColumn("change", F.lit(UPDATED)))
 
-    return TableStream(hourly_loads(updates), merge, [counts], warehouse.stream_progress(counts.name))
+    return TableStream(hourly_loads(updates), merge, warehouse.stream_progress(counts.name))

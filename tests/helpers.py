@@ -3,16 +3,19 @@
 import datetime as dt
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill.schemas import BARS, BRONZE
+from candlemill.sources.folders import Folder
 from candlemill.sources.landing import INPUTS
 from candlemill.sources.scratch import small_frame
 
@@ -56,9 +59,9 @@ def loads_frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     return small_frame(spark, rows, BRONZE)
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def tuples(frame: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows, or some columns of them, in ascending order with nulls first."""
-    rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
+    rows = [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -76,6 +79,22 @@ def land(folder: Path, name: str, rows: Sequence[tuple], part: str = "part-0") -
     pq.write_table(pa.Table.from_pylist(records, schema), target / f"{part}.parquet")
 
 
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+def stop_before_publishing(table_name: str) -> AbstractContextManager:
+    """Stops a job after it has written the files of that table, but before it has made them visible."""
+    touch = Folder.touch
+
+    def touch_or_stop(folder: Folder, name: str) -> None:
+        if folder.path.endswith(f"/{table_name}"):
+            raise Stopped(table_name)
+        touch(folder, name)
+
+    return patch.object(Folder, "touch", touch_or_stop)
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the inputs that a landing folder has."""
     with duckdb.connect() as connection:
