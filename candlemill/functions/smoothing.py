@@ -3,12 +3,36 @@
 No window frame can feed a row's result into the next row, so these run on arrays inside a task.
 """
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
 DECIMALS = 4
 
 
+class Periods(NamedTuple):
+    """The period of RSI and the three spans of MACD."""
+
+    rsi: int = 14
+    fast: int = 12
+    slow: int = 26
+    signal: int = 9
+
+
+class Resume(NamedTuple):
+    """The known ``levels`` at one ``place`` of a series, which stand in for everything before it."""
+
+    place: int
+    levels: Mapping[str, float]
+
+
+def span_alpha(span: int) -> float:
+    """The weight that gives an exponential mean the same average age as a plain mean of ``span`` values."""
+    return 2 / (span + 1)
+
+
 def exponential_mean(values: np.ndarray, alpha: float) -> np.ndarray:
     """``y = (1 - alpha) * y + alpha * x``, started by the first value.
 
@@ -17,18 +41,20 @@ def exponential_mean(values: np.ndarray, alpha: float) -> np.ndarray:
     return pd.Series(values, copy=False).ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
-def span_mean(values: np.ndarray, span: int) -> np.ndarray:
-    """The exponential mean with the same average age as a plain mean of ``span`` values."""
-    return exponential_mean(values, 2 / (span + 1))
+def indicator_levels(closes: np.ndarray, resume: Resume | None, periods: Periods) -> dict[str, np.ndarray]:
+    """The five unrounded exponential means from which RSI and MACD follow."""
+    levels = {}
 
+    def smooth(name: str, values: np.ndarray, alpha: float) -> np.ndarray:
+        if resume:
+            values = np.r_[np.full(resume.place, np.nan), resume.levels[name], values[resume.place + 1 :]]
+        levels[name] = exponential_mean(values, alpha)
+        return levels[name]
 
-def wilder_means(closes: np.ndarray, period: int) -> list[np.ndarray]:
-    """The smoothed size of the rises, and that of the falls."""
     moves = np.diff(closes, prepend=np.nan)
-    return [exponential_mean(np.maximum(direction * moves, 0.0) + 0.0, 1 / period) for direction in (1, -1)]
-
-
-def macd_lines(closes: np.ndarray, fast: int, slow: int, signal: int) -> list[np.ndarray]:
-    """The MACD line and its signal line, which smooths the line as published, that is, rounded."""
-    line = np.round(span_mean(closes, fast) - span_mean(closes, slow), DECIMALS) + 0.0
-    return [line, np.round(span_mean(line, signal), DECIMALS) + 0.0]
+    smooth("avg_gain", np.where(moves <= 0, 0.0, moves), 1 / periods.rsi)
+    smooth("avg_loss", np.where(moves >= 0, 0.0, -moves), 1 / periods.rsi)
+    line = smooth("ema_fast", closes, span_alpha(periods.fast)) - smooth("ema_slow", closes, span_alpha(periods.slow))
+    # The signal smooths the line as it is published, that is, rounded.
+    smooth("ema_signal", np.round(line, DECIMALS), span_alpha(periods.signal))
+    return levels

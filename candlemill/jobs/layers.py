@@ -5,11 +5,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from candlemill.concurrency import side_by_side
 from candlemill.operators.bars import latest_bars
 from candlemill.operators.features import gold_ml_features
 from candlemill.operators.sheets import bronze_prices
 from candlemill.operators.silver import silver_prices
 from candlemill.operators.summary import gold_ticker_summary
+from candlemill.schemas import STORED_SILVER
 from candlemill.sources.landing import Landing
 from candlemill.sources.table import Table
 from candlemill.sources.warehouse import Warehouse
@@ -41,7 +43,7 @@ def ingest_loads(loads: DataFrame, warehouse: Warehouse) -> DataFrame:
 def build_silver(warehouse: Warehouse, bars: DataFrame | None = None, source: str = "") -> DataFrame:
     """Replace silver from stored bronze, or from other ``bars`` with one row per ticker and date."""
     bars = warehouse.bronze.read() if bars is None else bars
-    return replace_and_report(warehouse.silver, silver_prices(bars), source)
+    return replace_and_report(warehouse.silver, silver_prices(bars, STORED_SILVER.names), source)
 
 
 def build_summary(warehouse: Warehouse, source: str = "") -> DataFrame:
@@ -56,5 +58,4 @@ def build_features(warehouse: Warehouse, source: str = "") -> DataFrame:
 
 def build_gold(warehouse: Warehouse) -> None:
     """Replace both gold tables from stored silver."""
-    build_summary(warehouse)
-    build_features(warehouse)
+    side_by_side(warehouse.spark, lambda build: build(warehouse), [build_summary, build_features])

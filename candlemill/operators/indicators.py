@@ -6,33 +6,29 @@ all per-ticker work shares one shuffle.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import ColumnOrName, as_column, series_order
+from candlemill.functions.columns import ColumnOrName, as_column, named, series_order
 from candlemill.functions.numeric import round_even
-from candlemill.functions.smoothing import DECIMALS, macd_lines, span_mean, wilder_means
-from candlemill.schemas import DOUBLE, schema_of
+from candlemill.functions.smoothing import DECIMALS, Periods, Resume, exponential_mean, indicator_levels, span_alpha
+from candlemill.schemas import DOUBLE, LEVELS, schema_of
 
-BAR_NO = "bar_no"
 INDICATORS = ["rsi_14", "macd", "macd_signal", "macd_hist"]
 
-# The customary RSI period and zone levels.
-RSI_PERIOD = 14
+# Optional input columns: each bar's place in its series, and on at most one bar the levels to go on from.
+BAR_NO = "bar_no"
+KNOWN_LEVELS = "known_levels"
+
+# The customary levels of the two RSI zones.
 OVERBOUGHT = 70
 OVERSOLD = 30
 
-
-class MacdSpans(NamedTuple):
-    """The spans of the three exponential means of MACD."""
-
-    fast: int = 12
-    slow: int = 26
-    signal: int = 9
+Smoother = Callable[[np.ndarray, Resume | None], dict[str, np.ndarray]]
 
 
 def number_bars(bars: DataFrame) -> DataFrame:
@@ -40,27 +36,46 @@ def number_bars(bars: DataFrame) -> DataFrame:
     return bars.withColumn(BAR_NO, F.row_number().over(series_order()))
 
 
-def _with_smoothed(
-    bars: DataFrame, names: Sequence[str], smooth: Callable[[np.ndarray], list[np.ndarray]]
-) -> DataFrame:
+def _own_columns(bars: DataFrame) -> list[str]:
+    return [name for name in bars.columns if name not in (BAR_NO, KNOWN_LEVELS)]
+
+
+def _resume_point(series: pa.Table) -> Resume | None:
+    known = series.filter(series[KNOWN_LEVELS].is_valid()).to_pylist() if KNOWN_LEVELS in series.column_names else []
+    return Resume(known[0][BAR_NO] - 1, known[0][KNOWN_LEVELS]) if known else None
+
+
+def _with_smoothed(bars: DataFrame, names: Sequence[str], smooth: Smoother) -> DataFrame:
     """Append the series that ``smooth`` derives from each ticker's closes."""
-    numbered = bars if BAR_NO in bars.columns else number_bars(bars)
+    kept = _own_columns(bars)
 
     def append(series: pa.Table) -> pa.Table:
         places = series[BAR_NO].to_numpy() - 1
         closes = np.full(places.max() + 1, np.nan)
         closes[places] = series["close"].to_numpy()
-        for name, values in zip(names, smooth(closes), strict=True):
-            series = series.append_column(name, pa.array(values[places], from_pandas=True))
-        return series.drop_columns(BAR_NO)
+        smoothed = smooth(closes, _resume_point(series))
+        added = [pa.array(smoothed[name][places], from_pandas=True) for name in names]
+        return pa.table([*series.select(kept).columns, *added], names=[*kept, *names])
 
-    schema = schema_of(numbered.drop(BAR_NO).schema.toNullable(), **dict.fromkeys(names, DOUBLE))
+    schema = schema_of([bars.schema[name] for name in kept], **dict.fromkeys(names, DOUBLE)).toNullable()
+    numbered = bars if BAR_NO in bars.columns else number_bars(bars)
     return numbered.groupBy("ticker").applyInArrow(append, schema)
 
 
-def _relative_strength() -> Column:
-    index = "CASE WHEN avg_loss > 0 THEN 100 - 100 / (1 + avg_gain / avg_loss) WHEN avg_gain > 0 THEN 100 END"
-    return round_even(index, DECIMALS)
+def with_levels(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Add RSI, the three MACD columns and the unrounded ``LEVELS`` behind them, in one pass over each ticker."""
+    strength = "CASE WHEN avg_loss > 0 THEN 100 - 100 / (1 + avg_gain / avg_loss) WHEN avg_gain > 0 THEN 100 END"
+    published = {f"rsi_{periods.rsi}": strength, "macd": "ema_fast - ema_slow", "macd_signal": "ema_signal"}
+    return (
+        _with_smoothed(bars, LEVELS.names, partial(indicator_levels, periods=periods))
+        .withColumns({name: round_even(value, DECIMALS) for name, value in published.items()})
+        .withColumn("macd_hist", round_even("macd - macd_signal", DECIMALS))
+    )
+
+
+def with_indicators(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Add ``rsi_<period>``, ``macd``, ``macd_signal`` and ``macd_hist``."""
+    return with_levels(bars, periods).drop(*LEVELS.names)
 
 
 def close_change(bars: DataFrame) -> DataFrame:
@@ -71,56 +86,30 @@ def close_change(bars: DataFrame) -> DataFrame:
 def gain_loss(changes: DataFrame) -> DataFrame:
     """Split ``close_change`` into a ``gain`` and a ``loss`` that are never negative."""
     change = F.col("close_change")
-    return changes.withColumns(
-        {
-            "gain": F.when(change <= 0, 0.0).otherwise(change),
-            "loss": F.when(change >= 0, 0.0).otherwise(-change),
-        }
-    )
+    gain, loss = F.when(change <= 0, 0.0).otherwise(change), F.when(change >= 0, 0.0).otherwise(-change)
+    return changes.withColumns({"gain": gain, "loss": loss})
 
 
-def ema(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
-    """Add the unrounded exponential mean ``ema_<span>`` of the close for each span."""
-    names = [f"ema_{span}" for span in spans]
-    return _with_smoothed(bars, names, lambda closes: [span_mean(closes, span) for span in spans])
-
-
-def wilder_average(bars: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
-    """Add ``avg_gain`` and ``avg_loss``, smoothed with weight 1/period from the first change on."""
-    return _with_smoothed(bars, ["avg_gain", "avg_loss"], lambda closes: wilder_means(closes, period))
-
-
-def rsi(bars: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
-    """Add both averages and ``rsi_<period>``: 100 without losses, and null until the price first moves."""
-    return wilder_average(bars, period).withColumn(f"rsi_{period}", _relative_strength())
-
+def rsi(bars: DataFrame, period: int = Periods().rsi) -> DataFrame:
+    """Add ``avg_gain`` and ``avg_loss``, smoothed with weight 1/period, and ``rsi_<period>``.
 
-def macd_hist(lines: DataFrame) -> DataFrame:
-    """Add the histogram: the rounded MACD minus its rounded signal."""
-    return lines.withColumn("macd_hist", round_even("macd - macd_signal", DECIMALS))
+    The averages start at the first change. RSI is 100 without losses, and null until the price first moves.
+    """
+    return with_levels(bars, Periods(rsi=period)).select(*_own_columns(bars), "avg_gain", "avg_loss", f"rsi_{period}")
 
 
-def macd(bars: DataFrame, spans: MacdSpans = MacdSpans()) -> DataFrame:
-    """Add both exponential means, ``macd``, ``macd_signal`` and ``macd_hist``."""
-    fast, slow, signal = spans
+def macd(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Add both exponential means, their difference ``macd``, its ``macd_signal`` and ``macd_hist``."""
+    means = named({f"ema_{periods.fast}": "ema_fast", f"ema_{periods.slow}": "ema_slow"})
+    return with_levels(bars, periods).select(*_own_columns(bars), *means, "macd", "macd_signal", "macd_hist")
 
-    def smooth(closes: np.ndarray) -> list[np.ndarray]:
-        return [span_mean(closes, fast), span_mean(closes, slow), *macd_lines(closes, fast, slow, signal)]
 
-    return macd_hist(_with_smoothed(bars, [f"ema_{fast}", f"ema_{slow}", "macd", "macd_signal"], smooth))
-
-
-def with_indicators(bars: DataFrame, period: int = RSI_PERIOD, spans: MacdSpans = MacdSpans()) -> DataFrame:
-    """Add RSI and the three MACD columns in one pass over each ticker."""
-    fast, slow, signal = spans
-
-    def smooth(closes: np.ndarray) -> list[np.ndarray]:
-        return [*wilder_means(closes, period), *macd_lines(closes, fast, slow, signal)]
-
-    smoothed = _with_smoothed(bars, ["avg_gain", "avg_loss", "macd", "macd_signal"], smooth)
-    kept = [name for name in bars.columns if name != BAR_NO]
-    strength = _relative_strength().alias(f"rsi_{period}")
-    return macd_hist(smoothed.select(*kept, strength, "macd", "macd_signal"))
+def ema(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
+    """Add the unrounded exponential mean ``ema_<span>`` of the close for each span."""
+    alphas = {f"ema_{span}": span_alpha(span) for span in spans}
+    return _with_smoothed(
+        bars, list(alphas), lambda closes, _: {name: exponential_mean(closes, alpha) for name, alpha in alphas.items()}
+    )
 
 
 def rsi_zone(value: ColumnOrName = "rsi_14", high: float = OVERBOUGHT, low: float = OVERSOLD) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import named
 from candlemill.operators.ordering import with_total_before
-from candlemill.operators.skew import MAX_GROUP_ROWS, split_crowded
+from candlemill.operators.skew import MAX_GROUP_ROWS, as_lookup, split_crowded
 
 # A sketched quantile is off by at most 1/SKETCH_ACCURACY of the rows; the brackets allow twice that.
 SKETCH_ACCURACY = 2000
@@ -31,12 +31,11 @@ def ranked_cells(
     edges = [fraction + side for fraction in fractions for side in (-MARGIN, MARGIN)]
     brackets = valued.groupBy(*by).agg(F.percentile_approx(value, edges, SKETCH_ACCURACY).alias("_edges"))
 
-    number, edge = F.col(value), F.col("_edges")
-    entered = sum((number >= edge[2 * at]).cast("int") for at in range(len(fractions)))
-    passed = sum((number > edge[2 * at + 1]).cast("int") for at in range(len(fractions)))
+    entered = F.expr(" + ".join(f"int({value} >= _edges[{at}])" for at in range(0, len(edges), 2)))
+    passed = F.expr(" + ".join(f"int({value} > _edges[{at}])" for at in range(1, len(edges), 2)))
     cells = (
-        valued.join(brackets, list(by))
-        .groupBy(*by, passed.alias("_stretch"), F.when(entered > passed, number).alias("_exact"))
+        valued.join(as_lookup(brackets), list(by))
+        .groupBy(*by, passed.alias("_stretch"), F.when(entered > passed, F.col(value)).alias("_exact"))
         .agg(*named(min_value=F.min(value), max_value=F.max(value), row_count=F.count("*"), **measures))
         .drop("_stretch", "_exact")
     )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import series_order
 from candlemill.functions.numeric import round_away
 from candlemill.operators.bars import priced_rows
-from candlemill.operators.indicators import BAR_NO, INDICATORS, number_bars, with_indicators
-from candlemill.operators.rolling import with_trailing_means
-from candlemill.schemas import SILVER
+from candlemill.operators.indicators import BAR_NO, INDICATORS, KNOWN_LEVELS, number_bars, with_levels
+from candlemill.operators.rolling import IN_SERIES, with_trailing_means
+from candlemill.schemas import RESUME, SILVER
 
 
 class MovingAverage(NamedTuple):
@@ -57,12 +57,25 @@ def daily_range(bars: DataFrame) -> DataFrame:
     return bars.withColumn("daily_range", round_away("high - low", 4))
 
 
+def _mark_resume_points(priced: DataFrame) -> DataFrame:
+    """Add ``warm_from`` to the first bar of each month, unless the bar before it had no close."""
+    reach = max(average.bars for average in SILVER_AVERAGES) - 1
+    warm_from = f"""
+        CASE WHEN lag(date) OVER ({IN_SERIES}) < trunc(date, 'month')
+              AND lag({BAR_NO}) OVER ({IN_SERIES}) = {BAR_NO} - 1
+             THEN coalesce(lag(date, {reach}) OVER ({IN_SERIES}),
+                           nth_value(date, 1) OVER ({IN_SERIES} ROWS UNBOUNDED PRECEDING)) END"""
+    return priced.withColumn("warm_from", F.expr(warm_from))
+
+
 def trend_rows(bars: DataFrame, columns: Sequence[str] = tuple(SILVER.names)) -> DataFrame:
     """The priced bars with those of the silver ``columns`` that are neither RSI nor MACD.
 
     They stay partitioned by ticker, so further windows are free before ``select_columns`` adds the rest.
     """
     trend = priced_rows(number_bars(bars))
+    if "resume" in columns:
+        trend = _mark_resume_points(trend)
     if "daily_return_pct" in columns:
         trend = daily_return_pct(trend)
     if "daily_range" in columns:
@@ -75,10 +88,13 @@ def select_columns(trend: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The optimizer can't prune columns through a Python step, so that is done here.
     """
-    if not set(columns) & set(INDICATORS):
+    if not set(columns) & {*INDICATORS, "resume"}:
         return trend.select(*columns)
-    needed = {"ticker", "close", BAR_NO, *columns}
-    return with_indicators(trend.select(*[name for name in trend.columns if name in needed])).select(*columns)
+    needed = {"ticker", "close", "warm_from", BAR_NO, KNOWN_LEVELS, *columns}
+    rows = with_levels(trend.select(*[name for name in trend.columns if name in needed]))
+    if "resume" in columns:
+        rows = rows.withColumn("resume", F.when(F.isnotnull("warm_from"), F.struct(*RESUME.names)))
+    return rows.select(*columns)
 
 
 def silver_prices(bars: DataFrame, columns: Sequence[str] = tuple(SILVER.names)) -> DataFrame:

@@ -7,36 +7,55 @@ from pyspark.sql import functions as F
 
 from candlemill.sources.scratch import materialize
 
+# Narrow rows that may be sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
+
+# Rows of one key that a single task may be handed.
+MAX_GROUP_ROWS = 200_000
+
 # Requests that share one copy of a ticker's series, until the ticker is spread over MAX_LANES copies.
 REQUESTS_PER_LANE = 256
 MAX_LANES = 4096
 
-# Rows of one key that a single task may be handed.
-MAX_GROUP_ROWS = 200_000
+# The most requested tickers, which get lanes. Any other has less than one in this many of the requests.
+MAX_POPULAR_TICKERS = 10_000
 
 
-def join_requests(
-    series: DataFrame, requests: DataFrame, request_id: str, per_lane: int = REQUESTS_PER_LANE
-) -> DataFrame:
-    """Join each request to all rows of its ticker.
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, and broadcast it if it turns out to be small enough.
 
-    The output is far larger than the input, which adaptive skew handling doesn't see. So the requests
-    for a popular ticker are dealt into lanes, and only that ticker's rows are copied to each lane.
+    The optimizer takes an aggregate to be as large as its input. It would learn better only after it had
+    begun to shuffle the other side.
     """
-    lane_count = F.least(F.ceil(F.count("*") / per_lane), F.lit(MAX_LANES))
-    lanes = requests.groupBy("ticker").agg(lane_count.alias("_lanes"))
-    dealt = requests.join(lanes, "ticker").withColumn("_lane", F.pmod(F.xxhash64(request_id), "_lanes"))
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
-    copied = series.join(lanes, "ticker").withColumn("_lane", every_lane)
-    joined = copied.drop("_lanes").join(dealt.drop("_lanes").hint("merge"), ["ticker", "_lane"])
-    return joined.drop("_lane")
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
 def split_crowded(
     rows: DataFrame, key: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most ``max_rows`` rows, and the rest; None if there is no rest."""
-    crowded = materialize(rows.groupBy(*key).count().where(F.col("count") > max_rows))
+    crowded = as_lookup(rows.groupBy(*key).count().where(F.col("count") > max_rows))
     if crowded.isEmpty():
         return rows, None
     return rows.join(crowded, list(key), "left_anti"), rows.join(crowded, list(key), "left_semi")
+
+
+def join_requests(
+    series: DataFrame, requests: DataFrame, request_id: str, per_lane: int = REQUESTS_PER_LANE
+) -> DataFrame:
+    """Join each request to all rows of its ticker.
+
+    The output is far larger than the input, which adaptive skew handling doesn't see. So the requests
+    for a popular ticker are dealt into lanes, and only that ticker's rows are copied to each lane.
+    """
+    demand = requests.groupBy("ticker").count()
+    popular = demand.where(F.col("count") > per_lane).orderBy(F.desc("count"), "ticker").limit(MAX_POPULAR_TICKERS)
+    lanes = F.broadcast(popular.selectExpr("ticker", f"least(ceil(count / {per_lane}), {MAX_LANES}) AS _lanes"))
+
+    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+        return rows.join(lanes, "ticker", "left").select(*rows.columns, F.expr(lane).alias("_lane"))
+
+    dealt = in_lanes(requests, f"pmod(xxhash64({request_id}), coalesce(_lanes, 1))")
+    copied = in_lanes(series.join(demand, "ticker", "left_semi"), "explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    return copied.join(dealt.hint("merge"), ["ticker", "_lane"]).drop("_lane")

@@ -7,7 +7,7 @@ from candlemill.models import dataset
 from candlemill.operators import features, indicators, quality, summary
 from candlemill.operators.silver import trend_rows
 from candlemill.plans import inputs
-from candlemill.schemas import BAR_KEY, SILVER_MEASURES
+from candlemill.schemas import BAR_KEY, SILVER, SILVER_MEASURES
 from candlemill.sources.landing import Landing
 from candlemill.sources.scratch import materialize
 from candlemill.sources.warehouse import Warehouse
@@ -15,7 +15,7 @@ from candlemill.sources.warehouse import Warehouse
 
 def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver: the priced bars with returns, range, moving averages, RSI and MACD."""
-    return inputs.stored_silver(spark, data_dir).silver.read()
+    return inputs.stored_silver(spark, data_dir).silver.read(SILVER.names)
 
 
 def gold_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, updates = inputs.stored_bronze(spark, data_dir), inputs.landed(spark, data_dir, "bar_updates")
     layers.build_silver(warehouse)
     incremental.apply_updates(warehouse, updates, incremental.update_silver)
-    return warehouse.silver.read()
+    return warehouse.silver.read(SILVER.names)
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

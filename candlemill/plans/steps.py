@@ -121,7 +121,7 @@ def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wilder_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed gains and losses."""
-    return indicators.wilder_average(_closes(spark, data_dir)).drop("close")
+    return indicators.rsi(_closes(spark, data_dir)).select(*BAR_KEY, "avg_gain", "avg_loss")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Declared schemas of the landed inputs and of the stored layers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 BOOLEAN = T.BooleanType()
@@ -11,10 +13,10 @@ STRING = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
 
 
-def schema_of(base: T.StructType | None = None, /, **columns: T.DataType) -> T.StructType:
+def schema_of(base: Iterable[T.StructField] = (), /, **columns: T.DataType) -> T.StructType:
     """The fields of ``base`` followed by ``columns``, which are nullable."""
     added = [T.StructField(name, data_type) for name, data_type in columns.items()]
-    return T.StructType([*(base or ()), *added])
+    return T.StructType([*base, *added])
 
 
 BAR_KEY = ["ticker", "date"]
@@ -58,6 +60,13 @@ SILVER = schema_of(
     macd_hist=DOUBLE,
 )
 SILVER_MEASURES = SILVER.names[len(BARS) :]
+
+# About once a month, a stored silver row keeps what it takes to go on from it without the history before:
+# the unrounded exponential means, and the first date that the moving averages reach back to.
+LEVELS = schema_of(avg_gain=DOUBLE, avg_loss=DOUBLE, ema_fast=DOUBLE, ema_slow=DOUBLE, ema_signal=DOUBLE)
+RESUME = schema_of(LEVELS, warm_from=DATE)
+STORED_SILVER = schema_of(SILVER, resume=RESUME)
+
 TICKER_SUMMARY = schema_of(
     ticker=STRING,
     first_date=DATE,

@@ -20,7 +20,7 @@ class Warehouse:
     """A root folder with one subfolder per table, plus ``models`` and ``streams``."""
 
     bronze = _declared("bronze_prices", BAR_KEY, schemas.BRONZE)
-    silver = _declared("silver_prices", BAR_KEY, schemas.SILVER)
+    silver = _declared("silver_prices", BAR_KEY, schemas.STORED_SILVER)
     summary = _declared("gold_ticker_summary", ["ticker"], schemas.TICKER_SUMMARY)
     features = _declared("gold_ml_features", BAR_KEY, schemas.ML_FEATURES)
 
@@ -32,7 +32,6 @@ class Warehouse:
     model_trees = _declared("model_trees", ["tree", "node"], schemas.MODEL_TREES)
     forecasts = _declared("forecasts", ["ticker"], schemas.FORECASTS)
 
-    live_keys = _declared("live_keys", BAR_KEY, schemas.LIVE_KEYS)
     next_day_labels = _declared("next_day_labels", BAR_KEY, schemas.NEXT_DAY_LABELS)
     live_scores = _declared("live_scores", BAR_KEY, schemas.LIVE_SCORES)
     rsi_alerts = _declared("rsi_alerts", BAR_KEY, schemas.RSI_ALERTS)

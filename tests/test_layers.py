@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.functions.smoothing import Periods
 from candlemill.operators import dashboard, indicators
 from candlemill.operators.bars import current_bars, latest_bars
 from candlemill.operators.features import gold_ml_features, strict_ml_features
@@ -105,7 +106,7 @@ def test_flags_compare_with_the_rounded_average(silver):
 
 def test_periods_and_spans_can_be_chosen(spark):
     bars = bars_frame(spark, series([10, 14, 12]))
-    rows = by_date(indicators.with_indicators(bars, period=4, spans=indicators.MacdSpans(1, 7, 1)))
+    rows = by_date(indicators.with_indicators(bars, Periods(rsi=4, fast=1, slow=7, signal=1)))
     assert rows["rsi_4"] == [None, 100, 85.7143]
     assert rows["macd"] == rows["macd_signal"] == [0, 3, 0.75]
 

@@ -97,7 +97,7 @@ def test_a_shorter_model_is_the_start_of_a_longer_one(spark, model, split, rows)
 
 
 def test_tasks_per_fit_grow_with_the_rows():
-    assert [task_count(size) for size in (0, 20_000, 250_000, 2 * 10**12)] == [1, 1, 4, 10**6]
+    assert [task_count(size) for size in (0, 10_000, 250_000, 2 * 10**12)] == [1, 1, 8, 10**6]
 
 
 def test_rows_of_one_class_give_no_model_and_empty_reports(split, warehouse):

@@ -14,7 +14,7 @@ from candlemill.models.boosting import Boosting, predict_direction, train_classi
 from candlemill.models.dataset import training_rows_from_bars
 from candlemill.plans import ingest_sql, inputs_sql, layers_sql, streams_sql
 from candlemill.plans.inputs import BACKFILL_END
-from candlemill.schemas import LIVE_SCORES
+from candlemill.schemas import LIVE_SCORES, SILVER
 from candlemill.sources.landing import Landing
 from candlemill.streaming.feeds import bar_stream, quote_file_stream
 from candlemill.streaming.followers import update_labels, update_rsi_alerts, update_scores
@@ -54,7 +54,7 @@ def test_the_bar_stream_keeps_all_its_followers_current(spark, awkward_dir, ware
     deliver("bar_updates", lambda rows: bar_stream(rows, warehouse, *followers), stop_at=warehouse.rsi_alerts)
 
     assert_same_rows(warehouse.bronze.read(), run_sql(awkward_dir, streams_sql.STREAM_BRONZE_UPSERT))
-    assert_same_rows(warehouse.silver.read(), run_sql(awkward_dir, layers_sql.SILVER_INCREMENTAL))
+    assert_same_rows(warehouse.silver.read(SILVER.names), run_sql(awkward_dir, layers_sql.SILVER_INCREMENTAL))
     assert_same_rows(warehouse.summary.read(), run_sql(awkward_dir, streams_sql.STREAM_TICKER_SUMMARY))
     assert_same_rows(warehouse.rsi_alerts.read(), run_sql(awkward_dir, streams_sql.STREAM_RSI_ALERTS))
     live = f"FROM ({inputs_sql.training_rows_of(inputs_sql.MERGED_BARS)}) SEMI JOIN bar_updates USING (ticker, date)"
