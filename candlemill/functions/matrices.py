@@ -9,14 +9,13 @@ CELLS_AT_ONCE = 2**15
 
 
 def to_matrix(series: pa.Array | pa.ChunkedArray, days: np.ndarray | None = None) -> np.ndarray:
-    """Lists of (day, value) as a matrix with a column for each of the sorted ``days``, or each that occurs."""
+    """Lists of (day, value) as a matrix with a column for each of the ``days``, or each that occurs."""
     points = pc.list_flatten(series)
-    day, value = (pc.struct_field(points, name).to_numpy() for name in ("day", "value"))
-    if days is None:
-        days = np.sort(pc.unique(pa.array(day)).to_numpy())
+    day = pc.struct_field(points, "day")
+    columns = pc.unique(day).sort() if days is None else pa.array(days, day.type)
     owner = np.repeat(np.arange(len(series)), pc.list_value_length(series).to_numpy())
-    matrix = np.full((len(series), len(days)), np.nan)
-    matrix[owner, np.searchsorted(days, day)] = value
+    matrix = np.full((len(series), len(columns)), np.nan)
+    matrix[owner, pc.index_in(day, columns).to_numpy()] = pc.struct_field(points, "value").to_numpy()
     return matrix
 
 
@@ -49,7 +48,7 @@ def strong_pairs(
     pair's common days. Pairs that those sums can't decide safely are computed one by one.
     """
     known = ~np.isnan(matrix)
-    centred = np.where(known, matrix - np.nanmedian(matrix, axis=1, keepdims=True), 0.0)
+    centred = np.where(known, matrix - np.nanmean(matrix, axis=1, keepdims=True), 0.0)
     x, y, has_x, has_y = centred[left], centred[right].T, known[left].astype(float), known[right].T.astype(float)
     count, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
     size_x, size_y = count * ((x * x) @ has_y), count * (has_x @ (y * y))

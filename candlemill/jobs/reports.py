@@ -1,12 +1,58 @@
-"""The job that stores the dashboard's tables."""
+"""Jobs that store the dashboard's tables and the market reports."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from candlemill.concurrency import side_by_side
 from candlemill.jobs.layers import replace_and_report
-from candlemill.operators import dashboard
+from candlemill.models import clusters, factor
+from candlemill.operators import dashboard, estimates, market, risk, signals, similarity
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.warehouse import Warehouse
 
 
+class Report(NamedTuple):
+    """How a report is computed, the key of its rows, and the warehouse table that it reads."""
+
+    compute: Callable[[DataFrame], DataFrame]
+    key: list[str]
+    layer: str = "silver"
+
+
+REPORTS = {
+    "crossover_signals": Report(signals.crossover_signals, [*BAR_KEY, "signal"]),
+    "crossover_backtest": Report(signals.crossover_backtest, ["ticker", "signal"]),
+    "signal_forward_returns": Report(signals.signal_forward_returns, ["signal", "direction", "horizon"]),
+    "rsi_episodes": Report(signals.rsi_episodes, ["ticker", "start_date"]),
+    "volume_spikes": Report(signals.volume_spikes, BAR_KEY),
+    "sma_period_sweep": Report(signals.sma_period_sweep, ["ticker", "sma_period"]),
+    "latest_screener": Report(market.latest_screener, ["ticker"]),
+    "daily_top_movers": Report(market.daily_top_movers, ["date", "side", "place"]),
+    "market_breadth": Report(market.market_breadth, ["date"], "features"),
+    "yearly_performance_ranks": Report(market.yearly_performance_ranks, ["year", "ticker"]),
+    "rolling_volatility": Report(risk.rolling_volatility, BAR_KEY),
+    "max_drawdown": Report(risk.max_drawdown, ["ticker"]),
+    "benchmark_beta": Report(risk.benchmark_beta, ["ticker"]),
+    "approx_return_quantiles": Report(estimates.approx_return_quantiles, ["scope", "member"]),
+    "approx_similar_tickers": Report(similarity.similar_tickers, ["ticker", "peer"]),
+    "correlation_groups": Report(similarity.correlation_groups, ["ticker"]),
+    "risk_return_clusters": Report(clusters.risk_return_clusters, ["ticker"], "summary"),
+    "market_factor_loadings": Report(factor.market_factor_loadings, ["ticker"]),
+}
+
+
+def build_reports(warehouse: Warehouse, names: Sequence[str]) -> list[DataFrame]:
+    """Replace the table ``report_<name>`` of each of these ``REPORTS`` from the stored layers."""
+
+    def build(name: str) -> DataFrame:
+        compute, key, layer = REPORTS[name]
+        return replace_and_report(warehouse.table(f"report_{name}", key), compute(getattr(warehouse, layer).read()))
+
+    return side_by_side(warehouse.spark, build, dict.fromkeys(names))
+
+
 def build_dashboard(warehouse: Warehouse, selections: DataFrame) -> None:
     """Replace the ``dashboard_*`` tables from stored silver and the stored summary."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import named
 from candlemill.models.boosting import task_count
 from candlemill.operators.ordering import with_count_below
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import materialize, small_frame
 
 # Each score and the summary measure that it ranks.
 SCORES = {"return_score": "avg_daily_return", "risk_score": "volatility"}
@@ -23,22 +23,25 @@ def rank_scores(summary: DataFrame) -> DataFrame:
     return with_count_below(values, "value", "below", by=["measure"]).groupBy("ticker").agg(*named(scores))
 
 
-def _stable_centers(scores: DataFrame, clusters: int, seed: int) -> list[tuple[float, float]]:
-    """Centers that are the means of the points nearest to them, none of them without points."""
+def _with_stable_labels(scores: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add a ``label`` such that each ticker is nearest to the mean of the tickers that share its label."""
     distinct = scores.groupBy(*SCORES).agg(F.count("*").alias("tickers"))
     size = distinct.count()
     if size <= clusters:
-        return [tuple(point) for point in distinct.select(*SCORES).collect()]
+        return scores.withColumn("label", F.xxhash64(*SCORES))
 
     # The start is sampled by position, so the layout must follow from the points alone.
     laid_out = distinct.repartition(task_count(size), F.xxhash64(*SCORES)).sortWithinPartitions(*SCORES)
-    points = materialize(VectorAssembler(inputCols=list(SCORES), outputCol="features").transform(laid_out))
-    learner = KMeans(k=clusters, initMode="random", weightCol="tickers", tol=1e-10, maxIter=10_000, seed=seed)
+    assembler = VectorAssembler(inputCols=list(SCORES), outputCol="features")
+    points = materialize(assembler.transform(laid_out))
+    learner = KMeans(
+        k=clusters, predictionCol="label", weightCol="tickers", initMode="random", tol=1e-10, maxIter=10_000, seed=seed
+    )
     model = learner.fit(points)
     # A cluster can lose all its points along the way. That is rare, and another start cures it.
     while not all(model.summary.clusterSizes):
         model = learner.setSeed(learner.getSeed() + 1).fit(points)
-    return [tuple(center.tolist()) for center in model.clusterCenters()]
+    return model.transform(assembler.transform(scores)).drop("features")
 
 
 def risk_return_clusters(summary: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
@@ -46,14 +49,12 @@ def risk_return_clusters(summary: DataFrame, clusters: int = 5, seed: int = 42)
 
     Clusters are numbered from the lowest risk up. There are fewer only if there are fewer distinct points.
     """
-    scores = materialize(rank_scores(summary))
-    centers = sorted(_stable_centers(scores, clusters, seed), key=lambda center: center[::-1]) or [(0.0, 0.0)]
-    options = [
-        F.struct(
-            F.hypot(F.col("return_score") - center_return, F.col("risk_score") - center_risk).alias("distance"),
-            *named(cluster=F.lit(cluster), center_return=F.lit(center_return), center_risk=F.lit(center_risk)),
-        )
-        for cluster, (center_return, center_risk) in enumerate(centers, start=1)
-    ]
-    placed = scores.withColumn("nearest", F.array_min(F.array(*options)))
-    return placed.select(*scores.columns, "nearest.*").drop("distance")
+    labelled = _with_stable_labels(materialize(rank_scores(summary)), clusters, seed)
+    means = labelled.groupBy("label").avg("return_score", "risk_score").collect()
+    safest_first = sorted(means, key=lambda center: (center[2], center[1]))
+    profiles = small_frame(
+        summary.sparkSession,
+        [(cluster, *center) for cluster, center in enumerate(safest_first, start=1)],
+        "cluster int, label bigint, center_return double, center_risk double",
+    )
+    return labelled.join(F.broadcast(profiles), "label").drop("label")

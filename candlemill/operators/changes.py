@@ -44,15 +44,12 @@ def diff_rows(
     old value they hold.
     """
     values = [name for name in before.columns if name not in key]
-    old, new = F.col("_old"), F.col("_new")
-    both = before.select(*key, F.struct(*values).alias("_old")).join(
-        after.select(*key, F.struct(*values).alias("_new")), key, "full"
-    )
-    shown = F.coalesce(new, old)
-    return both.where(~old.eqNullSafe(new)).select(
-        *[name if name in key else shown[name].alias(name) for name in before.columns],
-        F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).otherwise(UPDATED).alias("change"),
-        *[old[column].alias(name) for name, column in (previous or {}).items()],
+    packed = f"struct({', '.join(values)})"
+    both = before.selectExpr(*key, f"{packed} AS _old").join(after.selectExpr(*key, f"{packed} AS _new"), key, "full")
+    return both.where("_old IS DISTINCT FROM _new").selectExpr(
+        *[name if name in key else f"coalesce(_new, _old).{name} AS {name}" for name in before.columns],
+        f"CASE WHEN _old IS NULL THEN '{INSERTED}' WHEN _new IS NULL THEN '{DELETED}' ELSE '{UPDATED}' END AS change",
+        *[f"_old.{column} AS {name}" for name, column in (previous or {}).items()],
     )
 
 

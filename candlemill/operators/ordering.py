@@ -7,7 +7,7 @@ instead, work within each slice, and add the totals of the slices before it.
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName, as_column, number_array
@@ -25,32 +25,42 @@ def _ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     )
 
 
+def _carried_in(sliced: DataFrame, amount: Column, origin: Column) -> Column:
+    """The total ``amount`` of all earlier slices, less the aggregate ``origin`` of the row's own slice."""
+    slices = sorted(sliced.groupBy("_slice").agg(F.sum(amount), origin).collect())
+    carried = [0] * (slices[-1][0] + 1 if slices else 1)
+    total = 0
+    for slice_no, slice_total, slice_origin in slices:
+        carried[slice_no] = total - slice_origin
+        total += slice_total
+    return number_array(carried, "bigint")[F.col("_slice")]
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """The rows in ``order``, which must have no ties, with a ``position`` from 1."""
     sliced = _ordered_slices(rows, order)
-    slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
-    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
-    next_position = 1
-    for slice_no, first_serial, size in slices:
-        shifts[slice_no] = next_position - first_serial
-        next_position += size
-    position = F.col("_serial") + number_array(shifts, "bigint")[F.col("_slice")]
+    position = _carried_in(sliced, F.lit(1), F.min("_serial")) + F.col("_serial") + 1
     return sliced.select(*rows.columns, position.alias("position"))
 
 
 def with_total_before(
     rows: DataFrame, amount: ColumnOrName, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of the same ``by`` group. ``order`` has no ties."""
-    sliced = _ordered_slices(rows.withColumn("_amount", as_column(amount)), [*by, *order])
+    """Add the sum of a whole ``amount`` over the earlier rows of the same ``by`` group. ``order`` has no ties."""
+    sliced = _ordered_slices(rows.withColumn("_amount", F.zeroifnull(amount)), [*by, *order])
     part = [*by, "_slice"]
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*part).orderBy("_serial").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*part).agg(F.sum("_amount").alias("_amount"))
-    carried = totals.select(*part, F.sum("_amount").over(earlier_slices).alias("_carried"))
-    within = sliced.withColumn("_within", F.sum("_amount").over(earlier_rows))
-    total = F.zeroifnull("_carried") + F.zeroifnull("_within")
-    return within.join(carried, part).select(*rows.columns, total.alias(name))
+
+    def sum_before(group: Sequence[str], place: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_amount").over(earlier), F.lit(0))
+
+    summed = sliced.withColumn("_within", sum_before(part, "_serial"))
+    if by:
+        totals = sliced.groupBy(*part).agg(F.sum("_amount").alias("_amount"))
+        summed = summed.join(totals.select(*part, sum_before(by, "_slice").alias("_carried")), part)
+    else:
+        summed = summed.withColumn("_carried", _carried_in(sliced, F.col("_amount"), F.lit(0)))
+    return summed.select(*rows.columns, (F.col("_carried") + F.col("_within")).alias(name))
 
 
 def with_count_below(rows: DataFrame, value: ColumnOrName, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import named
+from candlemill.functions.columns import named, series_order
 from candlemill.operators.bars import priced_rows
-from candlemill.operators.sessions import open_days
+from candlemill.operators.sessions import missing_sessions, open_days
 from candlemill.schemas import BAR_KEY
 
 # What can be wrong with a bar. A comparison with a missing price finds no fault.
@@ -32,6 +32,19 @@ def faulty_bars(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     return checked.where(any_fault).select(*bars.columns, faults.alias("faults"))
 
 
+def suspect_closes(bars: DataFrame, factor: float = 5) -> DataFrame:
+    """The positive closes that are ``factor`` times above or below both of their neighbours.
+
+    Such a close breaks none of the ``FAULTS``, yet one of them is enough to ruin a ticker's volatility. A split
+    doesn't count, because the price stays at its new level.
+    """
+    in_order = series_order()
+    neighbours = named(previous_close=F.lag("close").over(in_order), next_close=F.lead("close").over(in_order))
+    compared = bars.where("close > 0").select(*BAR_KEY, "close", *neighbours).dropna()
+    close, around = F.col("close"), ("previous_close", "next_close")
+    return compared.where((close >= F.greatest(*around) * factor) | (close * factor <= F.least(*around)))
+
+
 def bar_quality_report(loads: DataFrame, faulty: DataFrame) -> DataFrame:
     """Per ticker, how its loaded rows divide into bars, repeats and old versions, and its faults by kind."""
     versions = loads.groupBy(*BAR_KEY, "loaded_at").agg(F.count("*").alias("copies"))
@@ -68,6 +81,34 @@ def download_reconciliation(
     return priced_rows(fresh).join(held, BAR_KEY, "left").groupBy("ticker").agg(*measures)
 
 
+def reload_requests(fresh: DataFrame, stored: DataFrame, trading_days: DataFrame, bridge_days: int = 30) -> DataFrame:
+    """The date ranges to download again for each ticker, from ``start_date`` up to but not including ``end_date``.
+
+    They cover its missing sessions, and all its history up to the last close that a fresh download restates,
+    since an adjustment reaches back to the first bar. Ranges at most ``bridge_days`` apart become one request.
+    """
+    gaps = missing_sessions(stored, trading_days).selectExpr(
+        "ticker", "gap_start AS start_date", "gap_end + 1 AS end_date", "sessions", "false AS restated"
+    )
+    listed = stored.groupBy("ticker").agg(F.min("date").alias("start_date"))
+    restated = download_reconciliation(fresh, stored).where("changed_bars > 0").join(listed, "ticker")
+    ranges = gaps.unionByName(
+        restated.selectExpr("ticker", "start_date", "last_changed + 1 AS end_date", "0 AS sessions", "true AS restated")
+    )
+
+    in_order = Window.partitionBy("ticker").orderBy("start_date", "restated")
+    reached = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = ranges.withColumn("is_apart", F.datediff("start_date", reached) > bridge_days)
+    requests = marked.withColumn("request", F.count_if("is_apart").over(in_order)).groupBy("ticker", "request")
+    measures = named(
+        start_date=F.min("start_date"),
+        end_date=F.max("end_date"),
+        missing_sessions=F.sum("sessions"),
+        restated=F.bool_or("restated"),
+    )
+    return requests.agg(*measures).drop("request")
+
+
 def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """The rows and distinct tickers of each named stage; zeros for an empty one."""
     counts = named(row_count=F.count("*"), ticker_count=F.count_distinct("ticker"))

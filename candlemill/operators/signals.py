@@ -55,6 +55,27 @@ def signal_forward_returns(silver: DataFrame, horizons: Sequence[int] = HORIZONS
     return means.join(medians, kind).select(*kind, "event_count", "mean_return_pct", "median_return_pct", "up_share")
 
 
+def crossover_backtest(silver: DataFrame) -> DataFrame:
+    """Per ticker and signal, the return of holding it only while the fast line is above the slow one.
+
+    A position is taken at one close and earns the move to the next, without costs. Closes that aren't positive
+    can't be traded at and are skipped. ``hold_return_pct`` is what holding throughout would have made.
+    """
+    stances = {"growth": F.lead("close").over(series_order()) / F.col("close")}
+    for signal, (fast, slow) in CROSSOVERS.items():
+        stances[f"{signal}_held"] = held = F.col(fast) > F.col(slow)
+        stances[f"{signal}_before"] = F.lag(held, default=False).over(series_order())
+    signals = [{"signal": F.lit(name), "held": f"{name}_held", "before": f"{name}_before"} for name in CROSSOVERS]
+    days = silver.where("close > 0").withColumns(stances).where("growth IS NOT NULL").select("*", stacked(*signals))
+    return days.groupBy("ticker", "signal").agg(
+        F.count("*").alias("total_days"),
+        F.count_if("held").alias("days_held"),
+        F.expr("count_if(held AND NOT before) AS trades"),
+        ((F.product(F.expr("if(held, growth, 1)")) - 1) * 100).alias("signal_return_pct"),
+        ((F.product("growth") - 1) * 100).alias("hold_return_pct"),
+    )
+
+
 def _with_zone_entries(silver: DataFrame) -> DataFrame:
     """Add the RSI ``zone``, ``previous_rsi``, and whether the bar ``enters`` a zone it wasn't in."""
     zoned = silver.withColumns({"zone": rsi_zone(), "previous_rsi": F.lag("rsi_14").over(series_order())})

@@ -1,7 +1,6 @@
 """Tickers that move together: exact groups, and nearest peers by hashing."""
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,15 @@ from candlemill.sources.scratch import materialize
 
 # Series are hashed period by period, because two tickers may share only a part of their histories.
 PERIOD_DAYS = 182
+PERIOD_SESSIONS = 126
 MIN_PERIOD_RETURNS = 20
 
-# The size aimed at for a hash bucket, and the chance that a barely similar pair shares one in a period.
-BUCKET_SIZE = 128
-CHANCE_PER_PERIOD = 0.7
+# The size aimed at for a hash bucket. Below it, a tile costs more in overhead than in arithmetic.
+BUCKET_SIZE = 256
+
+# The chance that a barely similar pair shares no bucket: in one period, and over half an average history.
+MISS_PER_PERIOD = 0.3
+MISS_OVERALL = 0.01
 
 # One period's correlation is noisy, so it may fall this far short and still nominate a pair.
 NOMINATION_SLACK = 0.05
@@ -77,22 +80,26 @@ def correlation_groups(
     )
 
 
-def hash_shape(tickers: int, threshold: float, bucket_size: int = BUCKET_SIZE) -> tuple[int, int]:
+def hash_shape(tickers: int, mean_returns: float, threshold: float, bucket_size: int = BUCKET_SIZE) -> tuple[int, int]:
     """The number of hash tables, and of random hyperplanes in each, for a market of that size.
 
     Two centred series fall on the same side of a random hyperplane with a chance of one minus their angle
     over pi (Charikar, 2002). The hyperplanes keep the buckets small, and the tables restore the recall.
     """
-    planes = max(1, math.ceil(math.log2(max(1, tickers) / bucket_size)))
-    miss = 1 - (1 - math.acos(threshold) / math.pi) ** planes
-    return math.ceil(math.log(1 - CHANCE_PER_PERIOD) / math.log(miss)) if miss > 0 else 1, planes
+    planes = math.ceil(math.log2(max(1, tickers / bucket_size)))
+    miss_per_table = 1 - (1 - math.acos(threshold) / math.pi) ** planes
+    if miss_per_table == 0:
+        return 1, planes
+    shared_periods = max(1, mean_returns / PERIOD_SESSIONS / 2)
+    allowed = min(MISS_PER_PERIOD, MISS_OVERALL ** (1 / shared_periods))
+    return math.ceil(math.log(allowed, miss_per_table)), planes
 
 
 def _bucket_codes(returns: pa.Array, tables: int, planes: int, seed: int) -> pa.Array:
     matrix = to_matrix(returns, np.arange(PERIOD_DAYS))
     centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
     sides = centred @ np.random.default_rng(seed).standard_normal((PERIOD_DAYS, tables * planes)) > 0
-    codes = sides.reshape(-1, planes) @ (1 << np.arange(planes))
+    codes = sides.reshape(len(returns) * tables, planes) @ (1 << np.arange(planes))
     return pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, tables, dtype=np.int32), codes)
 
 
@@ -142,10 +149,12 @@ def similar_tickers(
     nominees to list is compared in full with all others like it, so that a crowd loses no pairs either.
     """
     series = materialize(return_series(silver))
-    hashed = _hashed_periods(series, *hash_shape(series.count(), threshold, bucket_size), seed)
-    nominate = partial(
-        _best_peers, threshold=threshold - NOMINATION_SLACK, min_days=MIN_PERIOD_RETURNS, limit=MAX_NOMINEES
-    )
+    tickers, mean_returns = series.agg(F.count("*"), F.avg(F.size("returns"))).first()
+    hashed = _hashed_periods(series, *hash_shape(tickers, mean_returns, threshold, bucket_size), seed)
+
+    def nominate(tile: pa.Table) -> pa.Table:
+        return _best_peers(tile, threshold - NOMINATION_SLACK, MIN_PERIOD_RETURNS, MAX_NOMINEES)
+
     buckets = tiled(hashed, ["period", "table", "code"], block_size)
     nominees = materialize(buckets.applyInArrow(lambda tile: nominate(tile), BEST_PEERS).distinct())
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import ColumnOrName
 from candlemill.functions.matrices import pair_correlations, strong_pairs, to_matrix
 from candlemill.operators.silver import rows_with_return
+from candlemill.operators.skew import as_lookup
 
 BLOCK_SIZE = 512
 TILE = ["low_block", "high_block"]
@@ -41,7 +42,7 @@ def _tile(one: ColumnOrName, other: ColumnOrName) -> dict[str, Column]:
 def tiled(series: DataFrame, bucket: Sequence[str] = (), block_size: int = BLOCK_SIZE) -> GroupedData:
     """Groups of about two blocks of series, in which any two series of one ``bucket`` meet exactly once."""
     sizes = series.groupBy(*bucket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = series.join(sizes, list(bucket)) if bucket else series.withColumn("blocks", F.lit(sizes.first()[0]))
+    sized = series.join(as_lookup(sizes), list(bucket)) if bucket else series.withColumn("blocks", sizes.scalar())
     copies = sized.withColumn("block", _block("ticker", "blocks")).withColumn(
         "partner", F.expr("explode(sequence(0, blocks - 1))")
     )

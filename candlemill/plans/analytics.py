@@ -19,6 +19,11 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_forward_returns(inputs.silver(spark, data_dir, "close", *signals.CROSSOVER_LINES))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each crossover signal would have made on each ticker, against holding it throughout."""
+    return signals.crossover_backtest(inputs.silver(spark, data_dir, "close", *signals.CROSSOVER_LINES))
+
+
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken spell in which a ticker stayed overbought or oversold."""
     return signals.rsi_episodes(inputs.silver(spark, data_dir, "rsi_14"))

@@ -27,6 +27,23 @@ SELECT signal, direction, horizon, count(*) AS event_count, avg(return_pct) AS m
 FROM outcomes GROUP BY ALL
 """
 
+CROSSOVER_BACKTEST = f"""
+WITH days AS (
+    SELECT *, lead(close) OVER by_signal / close AS growth, lag(held, 1, false) OVER by_signal AS held_before
+    FROM (
+        SELECT ticker, date, close, unnest(['sma', 'macd']) AS signal,
+               unnest([sma_20 > sma_50, macd > macd_signal]) AS held
+        FROM ({SILVER}) WHERE close > 0
+    )
+    WINDOW by_signal AS (PARTITION BY ticker, signal ORDER BY date)
+)
+SELECT ticker, signal, count(*) AS total_days, count(*) FILTER (held) AS days_held,
+       count(*) FILTER (held AND NOT held_before) AS trades,
+       (exp(sum(if(held, ln(growth), 0))) - 1) * 100 AS signal_return_pct,
+       (exp(sum(ln(growth))) - 1) * 100 AS hold_return_pct
+FROM days WHERE growth IS NOT NULL GROUP BY ticker, signal
+"""
+
 RSI_ZONE = "CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' END"
 
 RSI_EPISODES = f"""

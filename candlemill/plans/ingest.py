@@ -72,6 +72,17 @@ def download_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.download_reconciliation(_downloaded(spark, data_dir), inputs.bars(spark, data_dir))
 
 
+def suspect_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that jump fivefold or more and come straight back, which are likely bad ticks."""
+    return quality.suspect_closes(inputs.bars(spark, data_dir))
+
+
+def reload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to download per ticker, to fill its gaps and replace its restated history."""
+    trading_days = inputs.landed(spark, data_dir, "trading_days")
+    return quality.reload_requests(_downloaded(spark, data_dir), inputs.bars(spark, data_dir), trading_days)
+
+
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all bars in ticker and date order, each with its position."""
     return housekeeping.export_panel(inputs.bars(spark, data_dir), Warehouse.scratch(spark))

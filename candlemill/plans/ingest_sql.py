@@ -166,6 +166,30 @@ FROM (
 GROUP BY ticker
 """
 
+SUSPECT_CLOSES = f"""
+SELECT ticker, date, close, lag(close) OVER series AS previous_close, lead(close) OVER series AS next_close
+FROM ({PRICED_BARS}) WHERE close > 0 {BY_TICKER}
+QUALIFY close >= 5 * previous_close AND close >= 5 * next_close
+     OR 5 * close <= previous_close AND 5 * close <= next_close
+"""
+
+RELOAD_REQUESTS = f"""
+WITH wanted_days AS (
+    SELECT ticker, date, 1 AS missing, false AS restated
+    FROM ({TICKER_SESSIONS}) ANTI JOIN ({PRICED_BARS}) USING (ticker, date)
+    UNION ALL
+    SELECT ticker, unnest(generate_series(first_date, last_changed, INTERVAL 1 DAY))::DATE, 0, true
+    FROM ({DOWNLOAD_RECONCILIATION})
+    JOIN (SELECT ticker, min(date) AS first_date FROM price_bars GROUP BY ticker) USING (ticker)
+), marked AS (
+    SELECT *, date - lag(date) OVER series > 31 AS is_apart FROM wanted_days {BY_TICKER}
+)
+SELECT ticker, min(date) AS start_date, max(date) + 1 AS end_date, sum(missing)::BIGINT AS missing_sessions,
+       bool_or(restated) AS restated
+FROM (SELECT *, count(*) FILTER (is_apart) OVER series AS request FROM marked {BY_TICKER})
+GROUP BY ticker, request
+"""
+
 SORT_PANEL = f"""
 SELECT row_number() OVER (ORDER BY ticker, date) AS position, * EXCLUDE (loaded_at) FROM ({LOADED_BARS})
 """

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.helpers import day, hour, land
+from tests.helpers import day, hour, land, load
 
 # By code point the fullwidth letter comes before the emoji; in UTF-16 it comes after.
 TICKERS = ["MKTFUND", "AAA", "aaa", "AAA ", "^IDX", "B.ØX", "Ｚ", "😀", ""]
@@ -45,6 +45,7 @@ def _price_bars(rng: random.Random) -> list[tuple]:
         rows.append((day(day_no), "FLAT", 7.25, 7.25, 7.25, 7.25, None, hour(24 * day_no)))
         rows.append((day(day_no), "RISING", None, None, None, 100.0 + day_no, 5, hour(2000)))
         rows.append((day(day_no), "UNPRICED", 1.0, 1.0, 2.0, None, 5, hour(2000 - day_no)))
+    rows += [load("SPIKED", at, close, 0) for at, close in enumerate([900, 9, 9.5, 950, 9.25, 0.5, 9, 1, 1])]
     rows.append((day(-30_000), "ONCE", 1.0, 1.0, 1.0, 1.0, 1, hour(0)))
     reloaded = [(*row[:7], hour(2500 + at)) for at, row in enumerate(rng.sample(rows, 40))]
     return rows + reloaded + rng.sample(rows, 60)

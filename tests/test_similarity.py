@@ -8,7 +8,7 @@ import pytest
 
 from candlemill.models.factor import market_factor_loadings
 from candlemill.operators.components import connected_components
-from candlemill.operators.similarity import correlation_groups, hash_shape, similar_tickers
+from candlemill.operators.similarity import BUCKET_SIZE, correlation_groups, hash_shape, similar_tickers
 from candlemill.plans import analytics, analytics_sql
 from candlemill.sources.scratch import small_frame
 from tests.helpers import run_sql, sample_dir, tuples
@@ -70,14 +70,19 @@ def test_a_crowd_of_similar_tickers_loses_no_peers(spark):
 
 
 def test_hashing_work_grows_more_slowly_than_the_number_of_pairs():
-    (few_tables, _), (many_tables, planes) = hash_shape(10_000, 0.7), hash_shape(1_000_000, 0.7)
+    (few_tables, _), (many_tables, planes) = hash_shape(10_000, 2000, 0.7), hash_shape(1_000_000, 2000, 0.7)
     assert many_tables < 10 * few_tables
-    assert 1_000_000 / 2**planes <= 128
+    assert 1_000_000 / 2**planes <= BUCKET_SIZE
 
 
-def test_nearest_peers_of_the_sample_market(spark):
-    found = set(tuples(analytics.approx_similar_tickers(spark, sample_dir("sf0.01")), "ticker", "peer"))
-    exact = run_sql(sample_dir("sf0.01"), analytics_sql.NEAREST_PEERS).to_pylist()
+def test_short_histories_get_more_hash_tables():
+    assert hash_shape(10_000, 100, 0.7)[0] > 3 * hash_shape(10_000, 2000, 0.7)[0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_nearest_peers_of_the_sample_market(spark, scale):
+    found = set(tuples(analytics.approx_similar_tickers(spark, sample_dir(scale)), "ticker", "peer"))
+    exact = run_sql(sample_dir(scale), analytics_sql.NEAREST_PEERS).to_pylist()
     assert np.mean([(row["ticker"], row["peer"]) in found for row in exact]) >= 0.9
 
 
