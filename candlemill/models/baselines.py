@@ -72,7 +72,7 @@ def logistic_coefficients(rows: DataFrame, penalty: float = 0.005) -> DataFrame:
         "features", LABEL, class_weight(balance.ratio).alias("weight")
     )
     learner = LogisticRegression(
-        labelCol=LABEL, weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
+        labelCol=LABEL, weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=500
     )
     model = learner.fit(materialize(examples))
     terms = [*zip(FEATURES, model.coefficients.toArray().tolist(), strict=True), ("intercept", model.intercept)]

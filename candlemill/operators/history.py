@@ -16,6 +16,7 @@ from candlemill.operators.ordering import with_position
 from candlemill.operators.silver import daily_return_pct
 from candlemill.operators.skew import MAX_GROUP_ROWS, split_crowded
 from candlemill.schemas import BAR_HISTORY, BAR_KEY, BAR_VALUES, DATE, DOUBLE, schema_of
+from candlemill.sources.scratch import materialize
 
 
 def _history_by_window(versions: DataFrame) -> DataFrame:
@@ -69,11 +70,12 @@ def _visible_closes(loads: DataFrame) -> DataFrame:
 
     The others were never current at a moment that matters. What is left is bounded by the calendar.
     """
-    moments = _first_known(loads).groupBy("ticker", F.to_date("known_at").alias("load_day"))
+    by_day = _first_known(loads).groupBy("ticker", F.to_date("known_at").alias("load_day"))
+    moments = materialize(by_day.agg(F.collect_set("known_at").alias("moments")))
     timed = (
         _closes(loads)
         .withColumn("load_day", F.to_date("loaded_at"))
-        .join(moments.agg(F.collect_set("known_at").alias("moments")), ["ticker", "load_day"], "left")
+        .join(moments, ["ticker", "load_day"], "left")
         .withColumn("moments_passed", F.expr("size(filter(moments, moment -> moment < loaded_at))"))
     )
     last = named(loaded_at=F.max("loaded_at"), close=F.max_by("close", "loaded_at"))

@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import stacked
 from candlemill.functions.dates import HISTORY_START, DateLike, in_load_range
 from candlemill.operators.changes import keep_greatest
 from candlemill.schemas import BAR_KEY, BAR_VALUES, BARS, FILE_BARS, LINE_KEY, PRICES, QUOTE_LINES
@@ -52,9 +53,9 @@ def check_lines(lines: DataFrame, start: DateLike = HISTORY_START, end: DateLike
         **{name: _typed(name) for name in BAR_VALUES},
     }
     outcome = (
-        F.when(fields.isNull() | ((F.size(fields) == 1) & (_text("date") == "")), "blank")
+        F.when(F.isnull("line_text") | ((F.col("field_count") == 1) & (_text("date") == "")), "blank")
         .when(_is_written("date", HEADER_FORM), "header")
-        .when(F.size(fields) != len(BARS), "field_count")
+        .when(F.col("field_count") != len(BARS), "field_count")
         .when(F.col("date").isNull(), "bad_date")
         .when(F.col("ticker") == "", "no_ticker")
         .when(~reduce(and_, [_is_number(price, PRICE_FORM) for price in PRICES]), "bad_price")
@@ -62,7 +63,9 @@ def check_lines(lines: DataFrame, start: DateLike = HISTORY_START, end: DateLike
         .when(~in_load_range(start, end), OUT_OF_RANGE)
         .otherwise(ACCEPTED)
     )
-    parsed = lines.withColumn("fields", F.split("line_text", ",")).withColumns(texts).withColumns(values)
+    # The generator keeps a filter on the outcome from being pushed down, where it would split the line per check.
+    split = lines.withColumn("fields", F.split("line_text", ","))
+    parsed = split.select("*", stacked({**texts, "field_count": F.size(fields)})).withColumns(values)
     return parsed.select(*QUOTE_LINES.names, *BARS.names, outcome.alias("outcome"))
 
 

@@ -1,6 +1,5 @@
 """Folders on any file system that Spark can reach."""
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,12 +38,3 @@ class Folder:
         self._files.mkdirs(self._to_path(path))
         self._files.deleteOnExit(self._to_path(path))
         return path
-
-    def fingerprint(self) -> str:
-        """A digest that changes when a file at or below the path is added, removed or rewritten."""
-        listing = self._files.listFiles(self._location, True)
-        entries = []
-        while listing.hasNext():
-            entry = listing.next()
-            entries.append(f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
-from candlemill.sources.folders import Folder
 
 INPUTS = {
     "price_bars": schemas.BRONZE,
@@ -38,5 +37,7 @@ class Landing:
         return reader.parquet(f"{self.root}/{{{name}.parquet}}")
 
     def fingerprint(self, *names: str) -> str:
-        """Text that changes whenever the files of these inputs do."""
-        return "".join(Folder(self.spark, f"{self.root}/{name}.parquet").fingerprint() for name in names)
+        """Text that changes whenever a file of these inputs is added, removed or rewritten. None is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([f"{self.root}/{name}.parquet" for name in names])
+        return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]

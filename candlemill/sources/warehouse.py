@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from candlemill import schemas
 from candlemill.schemas import BAR_KEY, LINE_KEY
+from candlemill.sources.folders import Folder
 from candlemill.sources.scratch import scratch_path
 from candlemill.sources.table import Table
 from candlemill.sources.versions import Versions
@@ -51,6 +52,11 @@ class Warehouse:
         """Any table by name. Without a schema, its columns follow what is written to it."""
         return Table(self.spark, f"{self.root}/{name}", key, schema)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of all tables that new readers no longer use, for a retention policy to expire."""
+        tables = [self.table(name, key=[]) for name in Folder(self.spark, self.root).names()]
+        return [path for table in tables for path in table.superseded_paths()]
+
     def model_versions(self, name: str) -> Versions:
         """The saved fits of a model."""
         return Versions(self.spark, f"{self.root}/models/{name}")

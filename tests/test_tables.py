@@ -33,13 +33,13 @@ def test_a_table_that_was_never_written(table):
         table.read()
 
 
-def test_replacing_leaves_earlier_readers_alone(table, frame):
+def test_replacing_leaves_earlier_readers_alone(warehouse, table, frame):
     table.replace(frame((1, 1, "old")))
     earlier = table.read()
     table.replace(frame((2, 1, "new")).select("note", "revision", F.col("id").cast("int"), F.lit("extra")))
     assert tuples(table.read()) == [(2, 1, "new")]
     assert tuples(earlier) == [(1, 1, "old")]
-    assert [Path(path).name for path in table.superseded_paths()] == ["0000000001-snapshot"]
+    assert [Path(path).name for path in warehouse.superseded_paths()] == ["0000000001-snapshot"]
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(table, frame):
