@@ -1,12 +1,11 @@
-"""The recurrences behind RSI and MACD, over one series of closes with NaN for a missing one.
+"""The recurrences behind RSI and MACD, which no window frame can express, for one batch of tickers.
 
-No window frame can feed a row's result into the next row, so these run on arrays inside a task.
+A panel has one row per bar, ticker after ticker in date order: the ticker's ``series`` number and the
+``close``, which is NaN where it is missing.
 """
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 
 DECIMALS = 4
@@ -21,40 +20,37 @@ class Periods(NamedTuple):
     signal: int = 9
 
 
-class Resume(NamedTuple):
-    """The known ``levels`` at one ``place`` of a series, which stand in for everything before it."""
-
-    place: int
-    levels: Mapping[str, float]
-
-
 def span_alpha(span: int) -> float:
     """The weight that gives an exponential mean the same average age as a plain mean of ``span`` values."""
     return 2 / (span + 1)
 
 
-def exponential_mean(values: np.ndarray, alpha: float) -> np.ndarray:
-    """``y = (1 - alpha) * y + alpha * x``, started by the first value.
+def exponential_mean(values: pd.Series, series: pd.Series, alpha: float) -> pd.Series:
+    """``y = (1 - alpha) * y + alpha * x`` along each series, started by its first value.
 
     A missing value repeats ``y``, and lowers its weight against the next value by another step.
     """
-    return pd.Series(values, copy=False).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+    return values.groupby(series).ewm(alpha=alpha, adjust=False).mean().set_axis(values.index)
 
 
-def indicator_levels(closes: np.ndarray, resume: Resume | None, periods: Periods) -> dict[str, np.ndarray]:
-    """The five unrounded exponential means from which RSI and MACD follow."""
-    levels = {}
+def indicator_levels(panel: pd.DataFrame, periods: Periods) -> dict[str, pd.Series]:
+    """The five unrounded exponential means from which RSI and MACD follow.
+
+    If the panel has columns of these names, a series may give their values on one row. They then stand in for
+    everything up to that row.
+    """
+    series, close, levels = panel["series"], panel["close"], {}
 
-    def smooth(name: str, values: np.ndarray, alpha: float) -> np.ndarray:
-        if resume:
-            values = np.r_[np.full(resume.place, np.nan), resume.levels[name], values[resume.place + 1 :]]
-        levels[name] = exponential_mean(values, alpha)
+    def smooth(name: str, values: pd.Series, alpha: float) -> pd.Series:
+        if name in panel:
+            values = values.mask(panel[name].groupby(series).bfill().notna(), panel[name])
+        levels[name] = exponential_mean(values, series, alpha)
         return levels[name]
 
-    moves = np.diff(closes, prepend=np.nan)
-    smooth("avg_gain", np.where(moves <= 0, 0.0, moves), 1 / periods.rsi)
-    smooth("avg_loss", np.where(moves >= 0, 0.0, -moves), 1 / periods.rsi)
-    line = smooth("ema_fast", closes, span_alpha(periods.fast)) - smooth("ema_slow", closes, span_alpha(periods.slow))
+    moves = close.groupby(series).diff()
+    smooth("avg_gain", moves.mask(moves <= 0, 0.0), 1 / periods.rsi)
+    smooth("avg_loss", moves.abs().mask(moves >= 0, 0.0), 1 / periods.rsi)
+    line = smooth("ema_fast", close, span_alpha(periods.fast)) - smooth("ema_slow", close, span_alpha(periods.slow))
     # The signal smooths the line as it is published, that is, rounded.
-    smooth("ema_signal", np.round(line, DECIMALS), span_alpha(periods.signal))
+    smooth("ema_signal", line.round(DECIMALS), span_alpha(periods.signal))
     return levels

@@ -5,17 +5,19 @@ means decay. ``number_bars`` records where each bar stands, so that such bars ca
 all per-ticker work shares one shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName, as_column, named, series_order
 from candlemill.functions.numeric import round_even
-from candlemill.functions.smoothing import DECIMALS, Periods, Resume, exponential_mean, indicator_levels, span_alpha
+from candlemill.functions.smoothing import DECIMALS, Periods, exponential_mean, indicator_levels, span_alpha
 from candlemill.schemas import DOUBLE, LEVELS, schema_of
 
 INDICATORS = ["rsi_14", "macd", "macd_signal", "macd_hist"]
@@ -28,7 +30,7 @@ KNOWN_LEVELS = "known_levels"
 OVERBOUGHT = 70
 OVERSOLD = 30
 
-Smoother = Callable[[np.ndarray, Resume | None], dict[str, np.ndarray]]
+Smoother = Callable[[pd.DataFrame], dict[str, pd.Series]]
 
 
 def number_bars(bars: DataFrame) -> DataFrame:
@@ -40,26 +42,49 @@ def _own_columns(bars: DataFrame) -> list[str]:
     return [name for name in bars.columns if name not in (BAR_NO, KNOWN_LEVELS)]
 
 
-def _resume_point(series: pa.Table) -> Resume | None:
-    known = series.filter(series[KNOWN_LEVELS].is_valid()).to_pylist() if KNOWN_LEVELS in series.column_names else []
-    return Resume(known[0][BAR_NO] - 1, known[0][KNOWN_LEVELS]) if known else None
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are in ticker order, so that no ticker is split between two of them."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_begins = pc.index(rows["ticker"], rows["ticker"][-1]).as_py()
+        if last_begins > 0:
+            yield rows.slice(0, last_begins)
+        unfinished = [rows.slice(max(0, last_begins))]
+    yield from unfinished
+
+
+def _to_panel(rows: pa.RecordBatch) -> tuple[pd.DataFrame, np.ndarray]:
+    """The batch as a panel in which the dropped bars are gaps again, and where each row is in it."""
+    series = rows["ticker"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    lengths = np.zeros(series[-1] + 1, np.int32)
+    np.maximum.at(lengths, series, rows[BAR_NO].to_numpy())
+    places = (lengths.cumsum() - lengths)[series] + rows[BAR_NO].to_numpy() - 1
+
+    given = pa.table(rows.select([name for name in ("close", KNOWN_LEVELS) if name in rows.column_names]))
+    values = given.flatten().to_pandas().rename(columns=lambda name: name.removeprefix(f"{KNOWN_LEVELS}."))
+    panel = values.set_axis(places).reindex(range(lengths.sum()))
+    return panel.assign(series=np.repeat(np.arange(len(lengths)), lengths)), places
 
 
 def _with_smoothed(bars: DataFrame, names: Sequence[str], smooth: Smoother) -> DataFrame:
-    """Append the series that ``smooth`` derives from each ticker's closes."""
+    """Append the series that ``smooth`` derives from each ticker's closes.
+
+    A grouped map would hand over each ticker on its own, which costs more than smoothing a short series does.
+    """
     kept = _own_columns(bars)
 
-    def append(series: pa.Table) -> pa.Table:
-        places = series[BAR_NO].to_numpy() - 1
-        closes = np.full(places.max() + 1, np.nan)
-        closes[places] = series["close"].to_numpy()
-        smoothed = smooth(closes, _resume_point(series))
-        added = [pa.array(smoothed[name][places], from_pandas=True) for name in names]
-        return pa.table([*series.select(kept).columns, *added], names=[*kept, *names])
+    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_series(batches):
+            panel, places = _to_panel(rows)
+            smoothed = smooth(panel)
+            added = [pa.array(smoothed[name].take(places)) for name in names]
+            yield pa.record_batch([*rows.select(kept).columns, *added], names=[*kept, *names])
 
     schema = schema_of([bars.schema[name] for name in kept], **dict.fromkeys(names, DOUBLE)).toNullable()
     numbered = bars if BAR_NO in bars.columns else number_bars(bars)
-    return numbered.groupBy("ticker").applyInArrow(append, schema)
+    # The windows before this leave the rows arranged in this way, so Spark drops the shuffle and the sort.
+    return numbered.repartition("ticker").sortWithinPartitions("ticker").mapInArrow(append, schema)
 
 
 def with_levels(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
@@ -106,10 +131,11 @@ def macd(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:
 
 def ema(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
     """Add the unrounded exponential mean ``ema_<span>`` of the close for each span."""
-    alphas = {f"ema_{span}": span_alpha(span) for span in spans}
-    return _with_smoothed(
-        bars, list(alphas), lambda closes, _: {name: exponential_mean(closes, alpha) for name, alpha in alphas.items()}
-    )
+
+    def smooth(panel: pd.DataFrame) -> dict[str, pd.Series]:
+        return {f"ema_{span}": exponential_mean(panel["close"], panel["series"], span_alpha(span)) for span in spans}
+
+    return _with_smoothed(bars, [f"ema_{span}" for span in spans], smooth)
 
 
 def rsi_zone(value: ColumnOrName = "rsi_14", high: float = OVERBOUGHT, low: float = OVERSOLD) -> Column:

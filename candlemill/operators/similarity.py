@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import stacked
 from candlemill.functions.matrices import to_matrix
 from candlemill.operators.components import connected_components
-from candlemill.operators.tiles import (
-    BLOCK_SIZE,
-    MIN_COMMON_DAYS,
-    correlate_pairs,
-    return_series,
-    tile_links,
-    tiled,
-)
+from candlemill.operators.tiles import BLOCK_SIZE, MIN_COMMON_DAYS, correlate_pairs, return_series, tile_links, tiled
 from candlemill.sources.scratch import materialize
 
 # Series are hashed period by period, because two tickers may share only a part of their histories.
@@ -156,7 +149,7 @@ def similar_tickers(
         return _best_peers(tile, threshold - NOMINATION_SLACK, MIN_PERIOD_RETURNS, MAX_NOMINEES)
 
     buckets = tiled(hashed, ["period", "table", "code"], block_size)
-    nominees = materialize(buckets.applyInArrow(lambda tile: nominate(tile), BEST_PEERS).distinct())
+    nominees = materialize(buckets.applyInArrow(nominate, BEST_PEERS).distinct())
 
     crowd = series.join(nominees.where("has_more"), "ticker", "left_semi")
     best_of_crowd = tiled(crowd, block_size=block_size).applyInArrow(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.concurrency import side_by_side
 from candlemill.jobs import incremental, layers, refresh
 from candlemill.models import dataset
 from candlemill.operators import features, indicators, quality, summary
@@ -52,8 +53,8 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring both stored gold tables up to date with the updates, and publish the changed feature rows."""
     warehouse, updates = inputs.stored_bronze(spark, data_dir), inputs.landed(spark, data_dir, "bar_updates")
     trend = trend_rows(warehouse.bronze.read())
-    warehouse.summary.replace(summary.gold_ticker_summary(trend))
-    warehouse.features.replace(features.gold_ml_features(trend))
+    gold = {warehouse.summary: summary.gold_ticker_summary, warehouse.features: features.gold_ml_features}
+    side_by_side(spark, lambda table: table.replace(gold[table](trend)), gold)
     followers = [incremental.update_summary, incremental.update_features]
     _, feature_changes = incremental.apply_updates(warehouse, updates, *followers)
     return feature_changes

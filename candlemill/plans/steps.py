@@ -52,10 +52,9 @@ def refresh_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of closes after it was replaced with daily returns, whose columns it takes on."""
-    table = Warehouse.scratch(spark).table("daily_figures", BAR_KEY)
-    closes = table.replace(inputs.silver(spark, data_dir, "close"))
-    table.replace(silver.daily_return_pct(closes).drop("close"))
+    """The daily returns, stored as a table that takes its columns from them."""
+    table = Warehouse.scratch(spark).table("daily_returns", BAR_KEY)
+    table.replace(inputs.returns(spark, data_dir))
     return table.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.changes import apply_changes, keep_greatest, newer_rows, unseen_rows
+from candlemill.operators.changes import DELETED, apply_changes, keep_greatest, newer_rows, unseen_rows
 from candlemill.schemas import STRING, schema_of
 from candlemill.sources.folders import Folder
 from candlemill.sources.scratch import small_frame
@@ -65,6 +65,8 @@ class Table:
 
         It has one row per key, whose ``change`` is 'inserted', 'updated' or 'deleted'.
         """
+        if self.version() is None:
+            return self._write(changes.where(F.col("change") != DELETED), SNAPSHOT)
         self._fold_change_sets()
         return self._write(changes, CHANGES)
 
@@ -110,7 +112,7 @@ class Table:
             return
         rows = self.read()
         changed_bytes = sum(Folder(self.spark, each.path).size() for each in change_sets)
-        if snapshot and changed_bytes < MAX_CHANGE_SHARE * Folder(self.spark, snapshot.path).size():
+        if changed_bytes < MAX_CHANGE_SHARE * Folder(self.spark, snapshot.path).size():
             self._write(self._net(change_sets, rows.schema), NET_CHANGES)
         else:
             self.replace(rows)

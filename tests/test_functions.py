@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -76,7 +77,8 @@ def test_exponential_mean_follows_its_recurrence_across_gaps(values, alpha):
             kept = (1 - alpha) ** (gaps + 1)
             level, gaps = value if math.isnan(level) else (kept * level + alpha * value) / (kept + alpha), 0
         expected.append(level)
-    np.testing.assert_allclose(smoothing.exponential_mean(np.array(values, float), alpha), expected, atol=1e-6)
+    twice, series = pd.Series(values * 2, dtype=float), pd.Series(np.repeat([0, 1], len(values)))
+    np.testing.assert_allclose(smoothing.exponential_mean(twice, series, alpha), expected * 2, atol=1e-6)
 
 
 def test_series_become_matrix_rows_whatever_their_order():

@@ -28,7 +28,7 @@ def steps_in(plan: str) -> list[str]:
 
 def test_silver_shuffles_bronze_once(spark, plan_of):
     plan = steps_in(plan_of(silver_prices(inputs.landed(spark, sample_dir("sf0.001"), "price_bars"))))
-    assert [plan.count(step) for step in ("Exchange", "Sort", "FlatMapGroupsInArrow")] == [1, 1, 1]
+    assert [plan.count(step) for step in ("Exchange", "Sort", "MapInArrow")] == [1, 1, 1]
 
 
 @pytest.mark.parametrize(
@@ -54,7 +54,7 @@ def test_loads_are_collapsed_before_one_shuffle_by_ticker(spark, plan_of, query)
 def test_unused_measures_cost_neither_columns_nor_python(spark, plan_of):
     plan = plan_of(steps.daily_return_pct(spark, sample_dir("sf0.001")))
     assert "ReadSchema: struct<date:date,ticker:string,close:double,loaded_at:timestamp_ntz>" in plan
-    assert "FlatMapGroupsInArrow" not in plan
+    assert "MapInArrow" not in plan
 
 
 def test_top_movers_are_cut_down_before_their_shuffle(spark, plan_of):

@@ -42,6 +42,13 @@ def test_replacing_leaves_earlier_readers_alone(warehouse, table, frame):
     assert [Path(path).name for path in warehouse.superseded_paths()] == ["0000000001-snapshot"]
 
 
+def test_a_table_without_a_declared_schema_follows_its_last_write(warehouse, frame):
+    table = warehouse.table("anything", ["id"])
+    table.replace(frame((1, 1, "old")))
+    table.replace(frame((2, 1, "new")).selectExpr("id", "id / 4 AS share"))
+    assert tuples(table.read()) == [(2, 0.5)]
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(table, frame):
     table.replace(frame((1, 1, "old")))
     with pytest.raises(PySparkException):
