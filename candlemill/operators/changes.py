@@ -20,10 +20,20 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return winners.select(*[name if name in key else f"_winner.{name}" for name in rows.columns])
 
 
+def matching_rows(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose key is among the incoming ones.
+
+    A small batch filters the table while it is scanned. One that is too large to broadcast still has few dates,
+    since the calendar bounds them, and only the stored rows of those dates are shuffled.
+    """
+    if "date" in key:
+        stored = stored.join(F.broadcast(incoming.select("date").distinct()), "date", "left_semi")
+    return stored.join(incoming.select(*key).distinct(), key, "left_semi")
+
+
 def newer_rows(stored: DataFrame, incoming: DataFrame, key: list[str], order: Sequence[str]) -> DataFrame:
     """The incoming rows, one per key, that are new or strictly greater in ``order`` than the stored row."""
-    # The semi join lets a small batch filter the stored table during the scan, before any shuffle.
-    held = stored.join(incoming, key, "left_semi").select(*key, F.struct(*order).alias("_held"))
+    held = matching_rows(stored, incoming, key).select(*key, F.struct(*order).alias("_held"))
     change = F.when(F.col("_held").isNull(), INSERTED).when(F.struct(*order) > F.col("_held"), UPDATED)
     marked = incoming.join(held, key, "left").select(*incoming.columns, change.alias("change"))
     return marked.where(F.col("change").isNotNull())
@@ -31,8 +41,7 @@ def newer_rows(stored: DataFrame, incoming: DataFrame, key: list[str], order: Se
 
 def unseen_rows(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """The incoming rows, one per key, whose key isn't stored yet."""
-    held = stored.join(incoming, key, "left_semi")
-    return incoming.join(held, key, "left_anti").withColumn("change", F.lit(INSERTED))
+    return incoming.join(matching_rows(stored, incoming, key), key, "left_anti").withColumn("change", F.lit(INSERTED))
 
 
 def diff_rows(

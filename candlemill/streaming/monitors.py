@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import named
 from candlemill.functions.numeric import finite, percent_change
 from candlemill.operators.bars import latest_bars
-from candlemill.operators.changes import UPDATED
+from candlemill.operators.changes import UPDATED, matching_rows
 from candlemill.schemas import BAR_KEY, RESTATEMENT_ALERTS
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.runner import TableStream
@@ -14,7 +14,7 @@ from candlemill.streaming.runner import TableStream
 
 def restatements(updates: DataFrame, loads: DataFrame, min_change_pct: float = 1.0) -> DataFrame:
     """Each distinct update that withdraws a positive close of the ``loads``, or moves it beyond the limit."""
-    stored = latest_bars(loads.join(updates.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi"))
+    stored = latest_bars(matching_rows(loads, updates, BAR_KEY))
     held = stored.where("close > 0").select(*BAR_KEY, *named(stored_close="close", stored_at="loaded_at"))
     versions = updates.select(*BAR_KEY, "loaded_at", finite("close").alias("new_close")).distinct()
     compared = versions.join(held, BAR_KEY).where("loaded_at > stored_at")

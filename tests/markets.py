@@ -37,7 +37,7 @@ def _price_bars(rng: random.Random) -> list[tuple]:
         close, dirt = rng.uniform(5, 500), 0.0 if at < 4 else 0.08
         for day_no in DAYS[2 * at : len(DAYS) - at]:
             close *= 1 + market[day_no] + rng.gauss(0, 0.006 * at)
-            if day_no % 7 > 4 and rng.random() < 0.9 or rng.random() < 0.05:
+            if (day_no % 7 > 4 and rng.random() < 0.9) or rng.random() < 0.05:
                 continue
             delays = rng.sample([15, 21, 21.5, 45, 69, 300], rng.choice([1, 1, 1, 2, 4]))
             rows += [_load(rng, ticker, day_no, close, 24 * day_no + delay, dirt) for delay in delays]
