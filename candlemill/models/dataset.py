@@ -78,7 +78,7 @@ def assemble_features(rows: DataFrame, features: Sequence[str] = tuple(FEATURES)
 
 
 def held_out(count: int, share: float = TEST_SHARE) -> int:
-    """That share of ``count``, rounded up. In floating point, a fifth of 35 would round up to 8."""
+    """That share of ``count``, rounded up. In floating point, 0.07 of 100 would come to 8."""
     return math.ceil(Fraction(str(share)) * count)
 
 

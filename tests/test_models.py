@@ -56,6 +56,7 @@ def test_the_holdout_is_the_last_fifth_by_ticker_and_date(split):
     held_out = dataset.split_sides(split)[1].groupBy("ticker").agg(F.count("*"), F.min("date"))
     assert tuples(held_out) == [("T6", 150, day(100)), ("T7", 250, day(0))]
     assert [dataset.held_out(count) for count in (0, 1, 5, 6, 35)] == [0, 1, 1, 2, 7]
+    assert dataset.held_out(100, 0.07) == 7
 
 
 def test_up_rows_are_weighted_by_the_rounded_balance(spark):
