@@ -138,10 +138,10 @@ def similar_tickers(
     """Up to ``peers`` tickers that correlate most with each ticker, at ``threshold`` or more.
 
     Only tickers that share a hash bucket in some period are compared, so a few pairs can be missed. Those
-    that correlate in that period are nominated, and their reported figures are exact. A ticker with too many
-    nominees to list is compared in full with all others like it, so that a crowd loses no pairs either.
+    that correlate in that period are nominated, and their reported figures are exact. Tickers with too many
+    nominees to list, or too thinly traded to be hashed, are compared with each other in full.
     """
-    series = materialize(return_series(silver))
+    series = materialize(return_series(silver).where(F.size("returns") >= min_days))
     tickers, mean_returns = series.agg(F.count("*"), F.avg(F.size("returns"))).first()
     hashed = _hashed_periods(series, *hash_shape(tickers, mean_returns, threshold, bucket_size), seed)
 
@@ -151,11 +151,12 @@ def similar_tickers(
     buckets = tiled(hashed, ["period", "table", "code"], block_size)
     nominees = materialize(buckets.applyInArrow(nominate, BEST_PEERS).distinct())
 
-    crowd = series.join(nominees.where("has_more"), "ticker", "left_semi")
-    best_of_crowd = tiled(crowd, block_size=block_size).applyInArrow(
+    crowded = series.join(nominees.where("has_more"), "ticker", "left_semi")
+    unhashed = series.join(hashed.where("table = 0"), "ticker", "left_anti")
+    best_of_rest = tiled(crowded.unionByName(unhashed), block_size=block_size).applyInArrow(
         lambda tile: _best_peers(tile, threshold, min_days, peers), BEST_PEERS
     )
-    pairs = nominees.unionByName(best_of_crowd).selectExpr(
+    pairs = nominees.unionByName(best_of_rest).selectExpr(
         "least(ticker, peer) AS ticker_a", "greatest(ticker, peer) AS ticker_b"
     )
 

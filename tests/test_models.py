@@ -110,6 +110,13 @@ def test_rows_of_one_class_give_no_model_and_empty_reports(split, warehouse):
     assert baselines.logistic_coefficients(ups).isEmpty()
 
 
+def test_a_class_weight_that_rounds_to_zero_still_gives_a_model(rows):
+    lopsided = rows.withColumn(LABEL, F.expr(f"int(ticker != 'T0' OR date > '{day(2)}')"))
+    assert dataset.class_balance(lopsided).ratio == 0
+    scored = predict_direction(train_classifier(lopsided, Boosting(trees=2)), lopsided)
+    assert all(0 < chance < 1 for (chance,) in tuples(scored, "prob_up"))
+
+
 def test_published_trees_reproduce_the_probabilities(model, rows, warehouse):
     nodes = {(node.tree, node.node): node for node in training.publish_model(warehouse, model).collect()}
 

@@ -69,6 +69,12 @@ def test_a_crowd_of_similar_tickers_loses_no_peers(spark):
     assert recall_of(similar_tickers(returns_frame(spark, returns), block_size=80), returns) >= 0.99
 
 
+def test_thinly_traded_tickers_find_each_other(spark):
+    monthly = np.full((12, 3000), np.nan)
+    monthly[:, ::30] = sector_returns(12, 100)
+    assert recall_of(similar_tickers(returns_frame(spark, monthly)), monthly) == 1
+
+
 def test_hashing_work_grows_more_slowly_than_the_number_of_pairs():
     (few_tables, _), (many_tables, planes) = hash_shape(10_000, 2000, 0.7), hash_shape(1_000_000, 2000, 0.7)
     assert many_tables < 10 * few_tables
