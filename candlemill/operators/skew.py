@@ -21,6 +21,10 @@ MAX_LANES = 4096
 MAX_POPULAR_TICKERS = 10_000
 
 
+def _broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and broadcast it if it turns out to be small enough.
 
@@ -28,16 +32,17 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     begun to shuffle the other side.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return _broadcast_if_small(stored, stored.count())
 
 
 def split_crowded(
     rows: DataFrame, key: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most ``max_rows`` rows, and the rest; None if there is no rest."""
-    crowded = as_lookup(rows.groupBy(*key).count().where(F.col("count") > max_rows))
-    if crowded.isEmpty():
+    keys = materialize(rows.groupBy(*key).count().where(F.col("count") > max_rows))
+    if not (count := keys.count()):
         return rows, None
+    crowded = _broadcast_if_small(keys, count)
     return rows.join(crowded, list(key), "left_anti"), rows.join(crowded, list(key), "left_semi")
 
 
