@@ -18,6 +18,7 @@ from candlemill.llm.batches import bounded_runs
 from candlemill.llm.corpus import or_empty, stored
 
 STEM_LETTERS = 5
+BYTES_AT_ONCE = 1 << 20
 
 # Abusive words in English, German, French and Spanish, by kind.
 LEXICONS = {
@@ -78,7 +79,7 @@ def terms_in(text: ColumnOrName, terms: Collection[str]) -> Column:
         return pa.ListArray.from_arrays(offsets, pa.array(ordered, pa.string()).take(place))
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_run(texts[run]) for run in bounded_runs(texts)])
+        return pa.concat_arrays([of_run(texts[run]) for run in bounded_runs(texts, BYTES_AT_ONCE)])
 
     return F.arrow_udf(of_batch, "array<string>")(or_empty(text))
 
