@@ -45,7 +45,8 @@ class Vocabulary:
         """
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         numbers = list(range(len(model)))
-        reserved = zip(*(test(numbers) for test in (model.is_control, model.is_unknown, model.is_byte, model.is_unused)))
+        tests = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+        reserved = zip(*(test(numbers) for test in tests))
         pieces = zip(model.id_to_piece(numbers), model.get_score(numbers), reserved)
         scores = {piece: score for piece, score, flags in pieces if not any(flags)}
         if all(score.is_integer() for score in scores.values()):
