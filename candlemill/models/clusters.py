@@ -13,6 +13,8 @@ from candlemill.sources.scratch import materialize, small_frame
 # Each score and the summary measure that it ranks.
 SCORES = {"return_score": "avg_daily_return", "risk_score": "volatility"}
 
+MAX_STARTS = 20
+
 
 def rank_scores(summary: DataFrame) -> DataFrame:
     """Per ticker with a volatility, the share of such tickers that lie strictly below it in each measure."""
@@ -35,13 +37,14 @@ def _with_stable_labels(scores: DataFrame, clusters: int, seed: int) -> DataFram
     assembler = VectorAssembler(inputCols=list(SCORES), outputCol="features")
     points = materialize(assembler.transform(laid_out))
     learner = KMeans(
-        k=clusters, predictionCol="label", weightCol="tickers", initMode="random", tol=1e-10, maxIter=10_000, seed=seed
+        k=clusters, predictionCol="label", weightCol="tickers", initMode="random", tol=1e-10, maxIter=10_000
     )
-    model = learner.fit(points)
     # A cluster can lose all its points along the way. That is rare, and another start cures it.
-    while not all(model.summary.clusterSizes):
-        model = learner.setSeed(learner.getSeed() + 1).fit(points)
-    return model.transform(assembler.transform(scores)).drop("features")
+    for start in range(MAX_STARTS):
+        model = learner.setSeed(seed + start).fit(points)
+        if all(model.summary.clusterSizes):
+            return model.transform(assembler.transform(scores)).drop("features")
+    raise RuntimeError(f"None of {MAX_STARTS} starts of k-means kept {clusters} clusters; ask for fewer.")
 
 
 def risk_return_clusters(summary: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
