@@ -1,5 +1,7 @@
 """Array routines over a bounded block of return series: one row per series, NaN where it has no return."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,12 @@ import pyarrow.compute as pc
 # Matrix cells that are worked on at once when pairs are computed one by one; small enough for the CPU cache.
 CELLS_AT_ONCE = 2**15
 
+# Rows of one side that go into a matrix product together.
+ROWS_AT_ONCE = 256
+
+# A sketch keeps eight significant bits of each value.
+SKETCH_ERROR = 1.01 * 2**-8
+
 
 def to_matrix(series: pa.Array | pa.ChunkedArray, days: np.ndarray | None = None) -> np.ndarray:
     """Lists of (day, value) as a matrix with a column for each of the ``days``, or each that occurs."""
@@ -39,29 +47,73 @@ def pair_correlations(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -
     return days, np.clip(correlation, -1.0, 1.0)
 
 
+def _product_correlations(x: np.ndarray, y: np.ndarray, min_days: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slab by slab of ``x``: its first row, its correlations with ``y``, and how much they magnify an error.
+
+    Six matrix products give the sums over every pair's common days. A pair with too few such days, or with only
+    zeros on one side, gets minus infinity. The magnification is the length of the two series over their spread.
+    """
+    has_y, y = (~np.isnan(y)).T.astype(float), np.nan_to_num(y).T
+    squares_y = y * y
+    for first in range(0, len(x), ROWS_AT_ONCE):
+        slab = x[first : first + ROWS_AT_ONCE]
+        has_x, slab = (~np.isnan(slab)).astype(float), np.nan_to_num(slab)
+        count, sum_x, sum_y = has_x @ has_y, slab @ has_y, has_x @ y
+        size_x, size_y = count * ((slab * slab) @ has_y), count * (has_x @ squares_y)
+        spread_x = np.maximum(size_x - sum_x**2, 1e-30 * size_x)
+        spread_y = np.maximum(size_y - sum_y**2, 1e-30 * size_y)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            correlation = (count * (slab @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+            magnification = np.sqrt(size_x / spread_x) + np.sqrt(size_y / spread_y)
+        eligible = (count >= min_days) & (size_x > 0) & (size_y > 0)
+        yield first, np.where(eligible, correlation.clip(-1, 1), -np.inf), np.where(eligible, magnification, 0)
+
+
 def strong_pairs(
     matrix: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float, min_days: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of ``left`` and ``right`` that correlate at ``threshold`` or more, and how strongly.
 
-    The two lists of rows are either equal or disjoint. Six matrix products give the sums over every
-    pair's common days. Pairs that those sums can't decide safely are computed one by one.
+    The two lists of rows are either equal or disjoint. Pairs that matrix products can't decide safely are
+    computed one by one.
     """
-    known = ~np.isnan(matrix)
-    centred = np.where(known, matrix - np.nanmean(matrix, axis=1, keepdims=True), 0.0)
-    x, y, has_x, has_y = centred[left], centred[right].T, known[left].astype(float), known[right].T.astype(float)
-    count, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    size_x, size_y = count * ((x * x) @ has_y), count * (has_x @ (y * y))
-    spread_x, spread_y = size_x - sum_x**2, size_y - sum_y**2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        correlation = (count * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
-
-    eligible = (count >= min_days) & (size_x > 0) & (size_y > 0)
-    if np.array_equal(left, right):
-        eligible = np.triu(eligible, 1)
-    cancelled = (spread_x < 1e-4 * size_x) | (spread_y < 1e-4 * size_y)
-    rows, columns = np.nonzero(eligible & (cancelled | (np.abs(correlation - threshold) < 1e-8)))
-    correlation[rows, columns] = pair_correlations(matrix, left[rows], right[columns])[1]
-
-    rows, columns = np.nonzero(eligible & (correlation >= threshold))
-    return left[rows], right[columns], correlation[rows, columns]
+    centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
+    found = [(left[:0], right[:0], np.zeros(0))]
+    for first, correlation, magnification in _product_correlations(centred[left], centred[right], min_days):
+        own = left[first : first + len(correlation)]
+        once = own[:, None] < right if np.array_equal(left, right) else True
+        rows, columns = np.nonzero(once & ((magnification > 100) | (np.abs(correlation - threshold) < 1e-8)))
+        if len(rows):
+            correlation[rows, columns] = pair_correlations(matrix, own[rows], right[columns])[1]
+        rows, columns = np.nonzero(once & (correlation >= threshold))
+        found.append((own[rows], right[columns], correlation[rows, columns]))
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def to_sketch(matrix: np.ndarray) -> bytes:
+    """The rows, shifted and scaled in ways that no correlation notices, as the upper halves of 32-bit floats."""
+    centred = matrix - np.nanmedian(matrix, axis=1, keepdims=True)
+    scaled = centred / np.maximum(np.nanmax(np.abs(centred), axis=1, keepdims=True), np.finfo(float).tiny)
+    return ((scaled.astype(np.float32).view(np.uint32) + 0x8000) >> 16).astype(np.uint16).tobytes()
+
+
+def from_sketch(cells: bytes, days: int) -> np.ndarray:
+    """The matrix of a sketch. Each value is within the share ``SKETCH_ERROR`` of the one that it stands for."""
+    return (np.frombuffer(cells, np.uint16).astype(np.uint32) << 16).view(np.float32).astype(float).reshape(-1, days)
+
+
+def possibly_linked(
+    x: np.ndarray, y: np.ndarray, threshold: float, min_days: int, error: float, same_rows: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each side that may reach the threshold with another row, if each value is off by up to ``error``.
+
+    Such errors turn a centred series by an angle of at most twice the error times its magnification.
+    """
+    in_x, in_y = np.zeros(len(x), bool), np.zeros(len(y), bool)
+    for first, correlation, magnification in _product_correlations(x, y, min_days):
+        possible = correlation + 2 * error * magnification >= threshold
+        if same_rows:
+            np.fill_diagonal(possible[:, first:], False)
+        in_x[first : first + len(possible)] = possible.any(axis=1)
+        in_y |= possible.any(axis=0)
+    return np.flatnonzero(in_x), np.flatnonzero(in_y)

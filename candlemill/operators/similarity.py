@@ -1,35 +1,23 @@
 """Tickers that move together: exact groups, and nearest peers by hashing."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import stacked
-from candlemill.functions.matrices import to_matrix
+from candlemill.functions.matrices import pair_correlations, to_matrix
 from candlemill.operators.components import connected_components
-from candlemill.operators.tiles import BLOCK_SIZE, MIN_COMMON_DAYS, correlate_pairs, return_series, tile_links, tiled
+from candlemill.operators.peer_hashing import BUCKET, BUCKET_SIZE, hashed_returns
+from candlemill.operators.screening import SCREENING_BLOCK_SIZE, screened_tiles
+from candlemill.operators.tiles import BLOCK_SIZE, MIN_COMMON_DAYS, TILE, return_series, tile_links, tiled
 from candlemill.sources.scratch import materialize
 
-# Series are hashed period by period, because two tickers may share only a part of their histories.
-PERIOD_DAYS = 182
-PERIOD_SESSIONS = 126
-MIN_PERIOD_RETURNS = 20
-
-# The size aimed at for a hash bucket. Below it, a tile costs more in overhead than in arithmetic.
-BUCKET_SIZE = 256
-
-# The chance that a barely similar pair shares no bucket: in one period, and over half an average history.
-MISS_PER_PERIOD = 0.3
-MISS_OVERALL = 0.01
-
-# One period's correlation is noisy, so it may fall this far short and still nominate a pair.
+# A correlation within one hash bucket is noisy, so it may fall this far short. On fewer days it says nothing.
 NOMINATION_SLACK = 0.05
-MAX_NOMINEES = 32
+NOMINATION_DAYS = 8
 
-BEST_PEERS = "ticker string, peer string, has_more boolean"
+LINK_SUMMARY = "ticker string, reaches string, links bigint"
+PEERS = "ticker string, peer string, common_days bigint, correlation double"
 
 
 def _link_summary(tile: pa.Table, threshold: float, min_days: int) -> pa.Table:
@@ -46,19 +34,16 @@ def _link_summary(tile: pa.Table, threshold: float, min_days: int) -> pa.Table:
 
 
 def correlation_groups(
-    silver: DataFrame, threshold: float = 0.8, min_days: int = MIN_COMMON_DAYS, block_size: int = BLOCK_SIZE
+    silver: DataFrame, threshold: float = 0.8, min_days: int = MIN_COMMON_DAYS, block_size: int = SCREENING_BLOCK_SIZE
 ) -> DataFrame:
     """Group the tickers that a chain of correlations of ``threshold`` or more connects.
 
-    The result is exact, so every pair takes part in a matrix product. No pair becomes a row, though: a tile
-    reports one row per linked ticker, even if all its tickers are linked with each other.
+    The result is exact. A series goes only to the tiles in which screening can't rule out a link of its own. No
+    pair becomes a row: a tile reports one row per linked ticker, even if all its tickers are linked with each other.
     """
     series = materialize(return_series(silver))
-    summaries = materialize(
-        tiled(series, block_size=block_size).applyInArrow(
-            lambda tile: _link_summary(tile, threshold, min_days), "ticker string, reaches string, links bigint"
-        )
-    )
+    tiles = screened_tiles(series, threshold, min_days, block_size).join(series, "ticker").groupBy(*TILE)
+    summaries = materialize(tiles.applyInArrow(lambda tile: _link_summary(tile, threshold, min_days), LINK_SUMMARY))
     roots = connected_components(summaries, "ticker", "reaches").withColumnRenamed("node", "ticker")
     links = summaries.groupBy("ticker").agg(F.sum("links").alias("links"))
     followers = roots.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("followers"))
@@ -73,57 +58,16 @@ def correlation_groups(
     )
 
 
-def hash_shape(tickers: int, mean_returns: float, threshold: float, bucket_size: int = BUCKET_SIZE) -> tuple[int, int]:
-    """The number of hash tables, and of random hyperplanes in each, for a market of that size.
-
-    Two centred series fall on the same side of a random hyperplane with a chance of one minus their angle
-    over pi (Charikar, 2002). The hyperplanes keep the buckets small, and the tables restore the recall.
-    """
-    planes = math.ceil(math.log2(max(1, tickers / bucket_size)))
-    miss_per_table = 1 - (1 - math.acos(threshold) / math.pi) ** planes
-    if miss_per_table == 0:
-        return 1, planes
-    shared_periods = max(1, mean_returns / PERIOD_SESSIONS / 2)
-    allowed = min(MISS_PER_PERIOD, MISS_OVERALL ** (1 / shared_periods))
-    return math.ceil(math.log(allowed, miss_per_table)), planes
-
-
-def _bucket_codes(returns: pa.Array, tables: int, planes: int, seed: int) -> pa.Array:
-    matrix = to_matrix(returns, np.arange(PERIOD_DAYS))
-    centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
-    sides = centred @ np.random.default_rng(seed).standard_normal((PERIOD_DAYS, tables * planes)) > 0
-    codes = sides.reshape(len(returns) * tables, planes) @ (1 << np.arange(planes))
-    return pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, tables, dtype=np.int32), codes)
-
-
-def _hashed_periods(series: DataFrame, tables: int, planes: int, seed: int) -> DataFrame:
-    """Each ticker's returns of each ``period``, once per hash ``table``, with their bucket ``code`` there."""
-    point = f"named_struct('day', pmod(day, {PERIOD_DAYS}), 'value', value)"
-    periods = (
-        series.select("ticker", F.inline("returns"))
-        .groupBy("ticker", F.floor(F.col("day") / PERIOD_DAYS).alias("period"))
-        .agg(F.expr(f"collect_list({point}) AS returns"))
-        .where(F.size("returns") >= MIN_PERIOD_RETURNS)
-    )
-
-    @F.arrow_udf("array<bigint>")
-    def codes(returns: pa.Array) -> pa.Array:
-        return _bucket_codes(returns, tables, planes, seed)
-
-    hashed = materialize(periods.withColumn("codes", codes("returns")))
-    return hashed.selectExpr("ticker", "period", "returns", "posexplode(codes) AS (table, code)")
-
-
-def _best_peers(tile: pa.Table, threshold: float, min_days: int, limit: int) -> pa.Table:
-    """Each ticker's ``limit`` strongest links within a tile, and whether it has more."""
+def _best_peers(tile: pa.Table, threshold: float, min_days: int, peers: int) -> pa.Table:
+    """Each ticker's strongest links within a tile."""
     tile = tile.sort_by("ticker")
     one, other, correlation = tile_links(tile, threshold, min_days)
     order = np.lexsort((other, -correlation.round(12), one))
     one, other = one[order], other[order]
-    best = np.arange(len(one)) - np.searchsorted(one, one) < limit
-    has_more = np.bincount(one, minlength=tile.num_rows) > limit
+    best = np.arange(len(one)) - np.searchsorted(one, one) < peers
     one, other, tickers = one[best], other[best], tile["ticker"]
-    return pa.table({"ticker": tickers.take(one), "peer": tickers.take(other), "has_more": has_more[one]})
+    columns = [tickers.take(one), tickers.take(other), *pair_correlations(to_matrix(tile["returns"]), one, other)]
+    return pa.table(columns, names=["ticker", "peer", "common_days", "correlation"])
 
 
 def similar_tickers(
@@ -137,33 +81,21 @@ def similar_tickers(
 ) -> DataFrame:
     """Up to ``peers`` tickers that correlate most with each ticker, at ``threshold`` or more.
 
-    Only tickers that share a hash bucket in some period are compared, so a few pairs can be missed. Those
-    that correlate in that period are nominated, and their reported figures are exact. Tickers with too many
-    nominees to list, or too thinly traded to be hashed, are compared with each other in full.
+    Tickers that share a hash bucket and correlate there join the neighbourhood of the first among them. Whole
+    series are then compared within each neighbourhood, so the reported figures are exact, though a few pairs can be
+    missed. Candidates are neither capped nor listed as pairs: every step gives a few rows per ticker.
     """
     series = materialize(return_series(silver).where(F.size("returns") >= min_days))
-    tickers, mean_returns = series.agg(F.count("*"), F.avg(F.size("returns"))).first()
-    hashed = _hashed_periods(series, *hash_shape(tickers, mean_returns, threshold, bucket_size), seed)
 
     def nominate(tile: pa.Table) -> pa.Table:
-        return _best_peers(tile, threshold - NOMINATION_SLACK, MIN_PERIOD_RETURNS, MAX_NOMINEES)
+        return _link_summary(tile, threshold - NOMINATION_SLACK, min(min_days, NOMINATION_DAYS))
 
-    buckets = tiled(hashed, ["period", "table", "code"], block_size)
-    nominees = materialize(buckets.applyInArrow(nominate, BEST_PEERS).distinct())
+    buckets = tiled(hashed_returns(series, threshold, bucket_size, seed), BUCKET, block_size)
+    neighbours = materialize(buckets.applyInArrow(nominate, LINK_SUMMARY).select("ticker", "reaches").distinct())
+    neighbourhoods = tiled(neighbours.join(series, "ticker"), ["reaches"], block_size)
+    found = neighbourhoods.applyInArrow(lambda tile: _best_peers(tile, threshold, min_days, peers), PEERS)
 
-    crowded = series.join(nominees.where("has_more"), "ticker", "left_semi")
-    unhashed = series.join(hashed.where("table = 0"), "ticker", "left_anti")
-    best_of_rest = tiled(crowded.unionByName(unhashed), block_size=block_size).applyInArrow(
-        lambda tile: _best_peers(tile, threshold, min_days, peers), BEST_PEERS
-    )
-    pairs = nominees.unionByName(best_of_rest).selectExpr(
-        "least(ticker, peer) AS ticker_a", "greatest(ticker, peer) AS ticker_b"
-    )
-
-    similar = correlate_pairs(materialize(pairs.distinct()), series, block_size).where(
-        (F.col("common_days") >= min_days) & (F.col("correlation") >= threshold)
-    )
-    both_ways = stacked({"ticker": "ticker_a", "peer": "ticker_b"}, {"ticker": "ticker_b", "peer": "ticker_a"})
+    pairs = found.groupBy("ticker", "peer", "common_days").agg(F.max("correlation").alias("correlation"))
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
-    ranked = similar.select("*", both_ways).select("ticker", "peer", place.alias("place"), "common_days", "correlation")
+    ranked = pairs.select("ticker", "peer", place.alias("place"), "common_days", "correlation")
     return ranked.where(F.col("place") <= peers)

@@ -39,10 +39,10 @@ def _tile(one: ColumnOrName, other: ColumnOrName) -> dict[str, Column]:
     return {"low_block": F.least(one, other), "high_block": F.greatest(one, other)}
 
 
-def tiled(series: DataFrame, bucket: Sequence[str] = (), block_size: int = BLOCK_SIZE) -> GroupedData:
+def tiled(series: DataFrame, bucket: Sequence[str], block_size: int = BLOCK_SIZE) -> GroupedData:
     """Groups of about two blocks of series, in which any two series of one ``bucket`` meet exactly once."""
     sizes = series.groupBy(*bucket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = series.join(as_lookup(sizes), list(bucket)) if bucket else series.withColumn("blocks", sizes.scalar())
+    sized = series.join(as_lookup(sizes), list(bucket))
     copies = sized.withColumn("block", _block("ticker", "blocks")).withColumn(
         "partner", F.expr("explode(sequence(0, blocks - 1))")
     )

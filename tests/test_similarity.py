@@ -8,7 +8,10 @@ import pytest
 
 from candlemill.models.factor import market_factor_loadings
 from candlemill.operators.components import connected_components
-from candlemill.operators.similarity import BUCKET_SIZE, correlation_groups, hash_shape, similar_tickers
+from candlemill.operators.peer_hashing import BUCKET_SIZE, hash_shape
+from candlemill.operators.screening import screened_tiles
+from candlemill.operators.similarity import correlation_groups, similar_tickers
+from candlemill.operators.tiles import return_series
 from candlemill.plans import analytics, analytics_sql
 from candlemill.sources.scratch import small_frame
 from tests.helpers import run_sql, sample_dir, tuples
@@ -43,6 +46,18 @@ def test_groups_are_exact_across_tiles(spark, as_if_large):
     ]
 
 
+def test_series_go_only_to_tiles_in_which_they_may_be_linked(spark):
+    returns = sector_returns(90, 300)
+    returns[::7, 5] = 9900
+    returns[:30, 120:] = np.nan
+    returns[30] = 0.1
+    correlations = all_correlations(returns)
+    sent = tuples(screened_tiles(return_series(returns_frame(spark, returns)), 0.8, 60, block_size=15), "ticker")
+    linked, nearly = (set(np.flatnonzero((correlations >= least).any(axis=1))) for least in (0.8, 0.77))
+    assert linked and linked <= {number(ticker) for (ticker,) in sent} <= nearly
+    assert len(sent) <= (correlations >= 0.77).sum()
+
+
 def recall_of(found, returns: np.ndarray) -> float:
     """Check that the found peers are similar, exact and in order, and give the share of the true ones."""
     correlations, known = all_correlations(returns), ~np.isnan(returns)
@@ -75,6 +90,20 @@ def test_thinly_traded_tickers_find_each_other(spark):
     assert recall_of(similar_tickers(returns_frame(spark, monthly)), monthly) == 1
 
 
+def test_thinly_traded_tickers_find_their_daily_twins(spark):
+    rng = np.random.default_rng(4)
+    daily = rng.normal(0, 2, (10, 1500))
+    fortnightly = np.arange(1500) % 14 == np.arange(10)[:, None] % 3
+    quoted = np.where(np.arange(10)[:, None] < 7, fortnightly, rng.random(daily.shape) < 0.07)
+    returns = np.r_[daily, np.where(quoted, daily + rng.normal(0, 0.2, daily.shape), np.nan)]
+    assert recall_of(similar_tickers(returns_frame(spark, returns)), returns) == 1
+
+
+def test_a_large_market_at_the_default_settings(spark):
+    returns = sector_returns(2000, 300)
+    assert recall_of(similar_tickers(returns_frame(spark, returns)), returns) >= 0.95
+
+
 def test_hashing_work_grows_more_slowly_than_the_number_of_pairs():
     (few_tables, _), (many_tables, planes) = hash_shape(10_000, 2000, 0.7), hash_shape(1_000_000, 2000, 0.7)
     assert many_tables < 10 * few_tables
