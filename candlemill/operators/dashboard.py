@@ -15,8 +15,9 @@ from candlemill.functions.numeric import round_even
 from candlemill.functions.text import grouped_text, percent_text, price_text, short_percent_text
 from candlemill.operators.indicators import OVERBOUGHT, OVERSOLD, rsi_zone
 from candlemill.operators.ordering import with_position
+from candlemill.operators.silver import silver_prices
 from candlemill.operators.skew import join_requests
-from candlemill.schemas import BAR_VALUES, BARS
+from candlemill.schemas import BAR_KEY, BAR_VALUES, BARS
 
 
 def slice_period(
@@ -33,6 +34,16 @@ def selection_slices(silver: DataFrame, selections: DataFrame) -> DataFrame:
     return joined.where(in_period(F.col("start_date"), F.col("end_date"))).select("selection_id", *silver.columns)
 
 
+def slices_from_bars(bars: DataFrame, selections: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``selection_slices`` with some silver columns, computed for the selected tickers alone.
+
+    The optimizer can't move a filter through the Python step of the indicators, so tickers are picked first. Dates
+    must not be, since each value depends on the history before it.
+    """
+    selected = bars.join(selections.select("ticker").distinct(), "ticker", "left_semi")
+    return selection_slices(silver_prices(selected, [*BAR_KEY, *columns]), selections)
+
+
 def _selection(slices: DataFrame) -> list[str]:
     return ["selection_id"] if "selection_id" in slices.columns else []
 

@@ -11,7 +11,7 @@ from candlemill.sources.warehouse import Warehouse
 
 def _slices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     selections = inputs.landed(spark, data_dir, "selections")
-    return dashboard.selection_slices(inputs.silver(spark, data_dir, *columns), selections)
+    return dashboard.slices_from_bars(inputs.bars(spark, data_dir), selections, columns)
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
