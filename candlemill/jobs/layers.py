@@ -1,9 +1,9 @@
 """The jobs that build bronze, silver and gold in full. Each returns its table as stored."""
 
 import datetime as dt
-import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from candlemill.concurrency import side_by_side
 from candlemill.operators.bars import latest_bars
@@ -11,19 +11,18 @@ from candlemill.operators.features import gold_ml_features
 from candlemill.operators.sheets import bronze_prices
 from candlemill.operators.silver import silver_prices
 from candlemill.operators.summary import gold_ticker_summary
+from candlemill.reporting import report
 from candlemill.schemas import STORED_SILVER
 from candlemill.sources.landing import Landing
 from candlemill.sources.table import Table
 from candlemill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def replace_and_report(table: Table, rows: DataFrame, source: str = "") -> DataFrame:
-    """Replace a table, and log how many rows it now holds."""
-    stored = table.replace(rows, source)
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s holds %d rows", table.name, stored.count())
+    """Replace a table, and report how many rows it now holds. They are counted as they are written."""
+    written = Observation()
+    stored = table.replace(rows.observe(written, F.count("*").alias("rows")), source)
+    report(f"{table.name} holds {written.get['rows']} rows")
     return stored
 
 
@@ -40,19 +39,21 @@ def ingest_loads(loads: DataFrame, warehouse: Warehouse) -> DataFrame:
     return replace_and_report(warehouse.bronze, latest_bars(loads))
 
 
-def build_silver(warehouse: Warehouse, bars: DataFrame | None = None, source: str = "") -> DataFrame:
+def build_silver(warehouse: Warehouse, bars: DataFrame | None = None) -> DataFrame:
     """Replace silver from stored bronze, or from other ``bars`` with one row per ticker and date."""
-    bars = warehouse.bronze.read() if bars is None else bars
+    source, bars = (warehouse.bronze.state(), warehouse.bronze.read()) if bars is None else ("", bars)
     return replace_and_report(warehouse.silver, silver_prices(bars, STORED_SILVER.names), source)
 
 
-def build_summary(warehouse: Warehouse, source: str = "") -> DataFrame:
+def build_summary(warehouse: Warehouse) -> DataFrame:
     """Replace the gold summary from stored silver."""
+    source = warehouse.silver.state()
     return replace_and_report(warehouse.summary, gold_ticker_summary(warehouse.silver.read()), source)
 
 
-def build_features(warehouse: Warehouse, source: str = "") -> DataFrame:
+def build_features(warehouse: Warehouse) -> DataFrame:
     """Replace the gold features from stored silver."""
+    source = warehouse.silver.state()
     return replace_and_report(warehouse.features, gold_ml_features(warehouse.silver.read()), source)
 
 

@@ -1,6 +1,5 @@
 """The full refresh: from downloaded sheets to all four layer tables, with restart and an audit."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +8,10 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import named
 from candlemill.jobs.layers import build_features, build_silver, build_summary, ingest_downloads
 from candlemill.operators.features import LABEL
+from candlemill.reporting import report
 from candlemill.sources.landing import Landing
 from candlemill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def full_refresh(landing: Landing, warehouse: Warehouse, force: bool = False) -> list[str]:
     """Bring every layer up to date, in order, and return the names of the tables that were rebuilt.
@@ -21,21 +19,22 @@ def full_refresh(landing: Landing, warehouse: Warehouse, force: bool = False) ->
     Each table records the state of the input that it was built from, and is left alone while that still
     holds. So a run that was stopped goes on at its unfinished stage. ``force`` rebuilds everything.
     """
+    landed = landing.fingerprint("downloads", "quote_sheets")
     stages = [
-        (warehouse.bronze, None, partial(ingest_downloads, landing)),
+        (warehouse.bronze, None, partial(ingest_downloads, landing, source=landed)),
         (warehouse.silver, warehouse.bronze, build_silver),
         (warehouse.summary, warehouse.silver, build_summary),
         (warehouse.features, warehouse.silver, build_features),
     ]
     rebuilt = []
     for table, upstream, build in stages:
-        source = f"v{upstream.version().number}" if upstream else landing.fingerprint("downloads", "quote_sheets")
+        source = upstream.state() if upstream else landed
         version = table.version()
         if force or version is None or version.source != source:
-            build(warehouse, source=source)
+            build(warehouse)
             rebuilt.append(table.name)
         else:
-            log.info("%s is up to date with %d rows", table.name, table.read().count())
+            report(f"{table.name} is up to date with {table.read().count()} rows")
     return rebuilt
 
 

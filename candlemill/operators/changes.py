@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName
+from candlemill.operators.skew import broadcast_if_small
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -62,9 +63,10 @@ def diff_rows(
     )
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """The rows after a change set."""
-    untouched = rows.join(changes, key, "left_anti").select(*rows.columns)
+def apply_changes(rows: DataFrame, changes: DataFrame, key: list[str], size: int | None = None) -> DataFrame:
+    """The rows after a change set. If its ``size`` is known to be small, the rows aren't shuffled."""
+    keys = changes.select(*key) if size is None else broadcast_if_small(changes.select(*key), size)
+    untouched = rows.join(keys, key, "left_anti").select(*rows.columns)
     return untouched.unionByName(changes.where(F.col("change") != DELETED).select(*rows.columns))
 
 

@@ -21,7 +21,8 @@ MAX_LANES = 4096
 MAX_POPULAR_TICKERS = 10_000
 
 
-def _broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """The rows, marked to be broadcast if their known ``count`` allows it."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
@@ -32,7 +33,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     begun to shuffle the other side.
     """
     stored = materialize(rows)
-    return _broadcast_if_small(stored, stored.count())
+    return broadcast_if_small(stored, stored.count())
 
 
 def split_crowded(
@@ -42,7 +43,7 @@ def split_crowded(
     keys = materialize(rows.groupBy(*key).count().where(F.col("count") > max_rows))
     if not (count := keys.count()):
         return rows, None
-    crowded = _broadcast_if_small(keys, count)
+    crowded = broadcast_if_small(keys, count)
     return rows.join(crowded, list(key), "left_anti"), rows.join(crowded, list(key), "left_semi")
 
 

@@ -1,15 +1,12 @@
 """The gold summary: one row per ticker, over its bars that have a return."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import named
 from candlemill.functions.numeric import round_away
 from candlemill.operators.silver import rows_with_return
 
-# The silver columns that the summary reads.
-SUMMARY_INPUTS = ["ticker", "date", "close", "volume", "daily_return_pct"]
-
 # Returns are stored in whole ten-thousandths of a percent.
 RETURN_UNITS = 10_000
 
@@ -49,3 +46,38 @@ def gold_ticker_summary(silver: DataFrame) -> DataFrame:
     """The rows of the gold summary table."""
     measures = ticker_coverage() + price_stats() + avg_daily_return() + volatility() + avg_daily_volume()
     return summarize(silver, measures)
+
+
+def yearly_moments(silver: DataFrame) -> DataFrame:
+    """Per ticker and year, whose first day is the ``date``, the sums from which the summary follows."""
+    measures = named(
+        first_date=F.min("date"),
+        last_date=F.max("date"),
+        bars=F.count("*"),
+        min_close=F.min("close"),
+        max_close=F.max("close"),
+        close_sum=F.sum("close"),
+        return_units=F.sum(F.rint(F.col("daily_return_pct") * RETURN_UNITS)),
+        return_variance=F.var_pop("daily_return_pct"),
+        volume_sum=F.sum(F.col("volume").cast("double")),
+    )
+    years = rows_with_return(silver).groupBy("ticker", F.trunc("date", "year").alias("year_start"))
+    return years.agg(*measures).withColumnRenamed("year_start", "date")
+
+
+def summary_of_years(years: DataFrame) -> DataFrame:
+    """The rows of the gold summary table, put together from ``yearly_moments``."""
+    whole = Window.partitionBy("ticker")
+    offset = F.col("return_units") / F.col("bars") - F.sum("return_units").over(whole) / F.sum("bars").over(whole)
+    measures = named(
+        first_date=F.min("first_date"),
+        last_date=F.max("last_date"),
+        total_days=F.sum("bars"),
+        min_price=round_away("min(min_close)", 2),
+        max_price=round_away("max(max_close)", 2),
+        avg_price=round_away("sum(close_sum) / sum(bars)", 2),
+        avg_daily_return=round_away("sum(return_units) / sum(bars)", 0) / RETURN_UNITS,
+        volatility=round_away("sqrt(try_divide(sum(bars * (return_variance + shift * shift)), sum(bars) - 1))", 4),
+        avg_daily_volume=round_away("sum(volume_sum) / sum(bars)", 0),
+    )
+    return years.withColumn("shift", offset / RETURN_UNITS).groupBy("ticker").agg(*measures)

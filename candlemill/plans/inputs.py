@@ -53,6 +53,13 @@ def stored_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def stored_layers(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the loaded bars in bronze and silver, ready to take updates."""
+    warehouse = stored_bronze(spark, data_dir)
+    build_silver(warehouse)
+    return warehouse
+
+
 def stored_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose silver table is built from the loaded bars."""
     warehouse = Warehouse.scratch(spark)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.concurrency import side_by_side
-from candlemill.jobs import incremental, layers, refresh
+from candlemill.jobs import chosen, incremental, layers, refresh
 from candlemill.models import dataset
-from candlemill.operators import features, indicators, quality, summary
+from candlemill.operators import features, indicators, quality, sheets, summary
 from candlemill.operators.silver import trend_rows
 from candlemill.plans import inputs
 from candlemill.schemas import BAR_KEY, SILVER, SILVER_MEASURES
@@ -41,20 +40,26 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_audit(warehouse)
 
 
+def ingest_chosen_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the selected and the new tickers from files and downloads into bronze, silver and gold."""
+    warehouse, read = Warehouse.scratch(spark), Landing(spark, data_dir).read
+    downloaded = {"download": sheets.downloaded_bars(read("quote_sheets"), read("downloads"))}
+    choices, lines, known = read("selections"), read("quote_lines"), read("price_bars")
+    chosen.ingest_chosen_bars(warehouse, choices, lines, downloaded, known, end=inputs.BACKFILL_END)
+    return chosen.loaded_bars(warehouse)
+
+
 def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored silver up to date with the updates, recomputing only their tickers."""
-    warehouse, updates = inputs.stored_bronze(spark, data_dir), inputs.landed(spark, data_dir, "bar_updates")
-    layers.build_silver(warehouse)
+    warehouse, updates = inputs.stored_layers(spark, data_dir), inputs.landed(spark, data_dir, "bar_updates")
     incremental.apply_updates(warehouse, updates, incremental.update_silver)
     return warehouse.silver.read(SILVER.names)
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring both stored gold tables up to date with the updates, and publish the changed feature rows."""
-    warehouse, updates = inputs.stored_bronze(spark, data_dir), inputs.landed(spark, data_dir, "bar_updates")
-    trend = trend_rows(warehouse.bronze.read())
-    gold = {warehouse.summary: summary.gold_ticker_summary, warehouse.features: features.gold_ml_features}
-    side_by_side(spark, lambda table: table.replace(gold[table](trend)), gold)
+    warehouse, updates = inputs.stored_layers(spark, data_dir), inputs.landed(spark, data_dir, "bar_updates")
+    layers.build_gold(warehouse)
     followers = [incremental.update_summary, incremental.update_features]
     _, feature_changes = incremental.apply_updates(warehouse, updates, *followers)
     return feature_changes

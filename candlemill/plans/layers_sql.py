@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in ``layers``."""
 
-from candlemill.plans.ingest_sql import DOWNLOADED_BARS
+from candlemill.plans.ingest_sql import DOWNLOADED_BARS, LOAD_PRICES
 from candlemill.plans.inputs_sql import (
     BY_TICKER,
     FEATURES,
@@ -47,6 +47,25 @@ LEFT JOIN (
 LEFT JOIN ({summary_of("FROM silver")}) USING (ticker)
 """
 
+# The result of ``ingest_chosen_bars`` without the time of its run.
+CHOSEN_BARS = f"""
+WITH bronze AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT * EXCLUDE (file_name, line_no), 'file' AS source FROM ({LOAD_PRICES})
+        UNION ALL SELECT *, 'download' FROM ({DOWNLOADED_BARS})
+    ) AS bar
+    WHERE coalesce(open, high, low, close, volume) IS NOT NULL
+      AND (ticker NOT IN (SELECT ticker FROM price_bars) OR EXISTS (
+          FROM selections WHERE selections.ticker = bar.ticker
+          AND date BETWEEN coalesce(start_date, date) AND coalesce(end_date, date)))
+    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY source DESC) = 1
+), silver AS MATERIALIZED ({silver_of("FROM bronze")})
+SELECT bronze.*, silver.daily_return_pct, rsi_14, target_up_tomorrow, total_days
+FROM bronze LEFT JOIN silver USING (ticker, date)
+LEFT JOIN ({features_of("FROM silver")}) USING (ticker, date)
+LEFT JOIN ({summary_of("FROM silver")}) USING (ticker)
+"""
+
 GOLD_INCREMENTAL = f"""
 WITH earlier AS MATERIALIZED ({FEATURES}), later AS MATERIALIZED ({features_of(trend_of(MERGED_BARS))})
 SELECT changed.*, if(earlier.close IS NULL, 'inserted', 'updated') AS change,

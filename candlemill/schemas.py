@@ -97,6 +97,20 @@ ML_FEATURES = schema_of(
 
 # Side tables
 
+YEARLY_MOMENTS = schema_of(
+    ticker=STRING,
+    date=DATE,
+    first_date=DATE,
+    last_date=DATE,
+    bars=LONG,
+    min_close=DOUBLE,
+    max_close=DOUBLE,
+    close_sum=DOUBLE,
+    return_units=DOUBLE,
+    return_variance=DOUBLE,
+    volume_sum=DOUBLE,
+)
+BAR_SOURCES = schema_of(ticker=STRING, date=DATE, source=STRING)
 CURRENT_BARS = schema_of(BRONZE, versions=LONG)
 BAR_HISTORY = schema_of(BARS, version=LONG, valid_from=TIMESTAMP, valid_to=TIMESTAMP)
 QUARANTINED_BARS = schema_of(BRONZE, faults=T.ArrayType(STRING))

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +25,18 @@ class Folder:
         """Whether the relative path ``name`` exists."""
         return self._files.exists(self._to_path(f"{self.path}/{name}"))
 
-    def touch(self, name: str) -> None:
-        """Create the empty file ``name``, which must not exist yet."""
-        self._files.create(self._to_path(f"{self.path}/{name}"), False).close()
-
-    def size(self) -> int:
-        """The bytes of all files below the path."""
-        return self._files.getContentSummary(self._location).getLength()
+    def text(self, name: str) -> str:
+        """The content of the small text file ``name``."""
+        with closing(self._files.open(self._to_path(f"{self.path}/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def put(self, name: str, text: str) -> None:
+        """Create the text file ``name``, which must not exist yet. Readers see all of it or nothing."""
+        draft = self._to_path(f"{self.path}/{name}.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.has(name) or not self._files.rename(draft, self._to_path(f"{self.path}/{name}")):
+            raise FileExistsError(f"{self.path}/{name} was written by another job.")
 
     def temporary_subfolder(self, purpose: str) -> str:
         """Make a folder under a new, random name, which goes away again when the application ends."""

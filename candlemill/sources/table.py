@@ -1,33 +1,37 @@
 """Keyed Parquet tables that can be replaced or merged into without readers seeing half a write."""
 
+import datetime as dt
+from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.changes import DELETED, apply_changes, keep_greatest, newer_rows, unseen_rows
-from candlemill.schemas import STRING, schema_of
+from candlemill.operators.changes import DELETED, INSERTED, apply_changes, newer_rows, unseen_rows
+from candlemill.schemas import DATE, schema_of
 from candlemill.sources.folders import Folder
 from candlemill.sources.scratch import small_frame
 from candlemill.sources.versions import Version, Versions
 
-# The kinds of version: all rows, one change set, and the net effect of all change sets since the snapshot.
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
-NET_CHANGES = "net"
+# The session setting that says whether a table that is written in full is partitioned by year, quarter or month.
+PERIOD_SETTING = "spark.candlemill.period"
+DEFAULT_PERIOD = "year"
 
-# Change sets are folded into one when there are this many, and into the snapshot from this share of its size.
-MAX_CHANGE_SETS = 8
-MAX_CHANGE_SHARE = 0.2
+# New keys are added to a period as a further folder, until it has this many and is written as one again.
+MAX_FOLDERS_PER_PERIOD = 16
+
+
+def _period_of(folder: str) -> str:
+    return folder.partition("/period=")[2]
 
 
 class Table:
-    """The newest snapshot under ``path`` with the change sets that follow it.
+    """The Parquet folders that the newest version under ``path`` lists.
 
-    A merge writes only the rows that change, however large the table is. Without a declared schema, the
-    columns follow the last snapshot.
+    A table with a declared schema and a ``date`` in its key is partitioned by period. A merge reads and writes only
+    the periods that it changes, and a read is a plain scan. Without a declared schema, the columns follow the last
+    write.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None):
@@ -36,83 +40,139 @@ class Table:
         self.key = list(key)
         self.schema = schema
         self._path = path
+        self._dated = schema is not None and "date" in key
         self._versions = Versions(spark, path)
 
     def version(self) -> Version | None:
         """The last finished write; None if the table was never written."""
         return self._versions.latest()
 
+    def state(self) -> str:
+        """A name for the rows as of now, which a table that is built from them keeps as its ``source``."""
+        return f"{self.name}@{self._finished().number}"
+
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows as of now, whole or by column list. Later writes don't affect the result."""
-        if self.version() is None:
-            raise FileNotFoundError(f"No finished table at {self._path}; run the job that builds it first.")
-        rows = self.read_or_empty()
+        rows = self._scan(self._finished(), self.schema)
         return rows.select(*columns) if columns else rows
 
-    def read_or_empty(self) -> DataFrame:
-        """The rows as of now, of which a table with a declared schema has none before its first write."""
-        snapshot, change_sets = self._live_versions()
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(snapshot.path) if snapshot else small_frame(self.spark, [], self.schema)
-        return apply_changes(rows, self._net(change_sets, rows.schema), self.key) if change_sets else rows
+    def read_or_empty(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        """The rows from ``start`` up to, but not including, ``end``; none before the first write."""
+        version, wanted = self.version(), F.lit(True)
+        if start:
+            wanted &= (F.col("date") >= start) & (F.col("period") >= self._period(version, F.lit(start)))
+        if end:
+            wanted &= (F.col("date") < end) & (F.col("period") < end)
+        return self._scan(version, self.schema, wanted)
+
+    def read_periods_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those periods in which ``rows`` have a date."""
+        if not (version := self.version()) or not self._dated:
+            return self.read_or_empty()
+        periods = rows.agg(F.collect_set(self._period(version, F.col("date")))).first()[0]
+        return self._scan(version, self.schema, F.col("period").isin(periods))
 
     def replace(self, rows: DataFrame, source: str = "") -> DataFrame:
         """Create the table, or replace all its rows, and return them as stored."""
-        return self._write(rows.to(self.schema) if self.schema else rows, SNAPSHOT, source)
+        return self._write_all(rows.to(self.schema) if self.schema else rows, source)
 
-    def merge(self, changes: DataFrame) -> DataFrame:
+    def merge(self, changes: DataFrame, source: str = "") -> DataFrame:
         """Apply a change set in one step, and return it as stored.
 
         It has one row per key, whose ``change`` is 'inserted', 'updated' or 'deleted'.
         """
-        if self.version() is None:
-            return self._write(changes.where(F.col("change") != DELETED), SNAPSHOT)
-        self._fold_change_sets()
-        return self._write(changes, CHANGES)
+        if (before := self.version()) is None:
+            return self._write_all(changes.where(F.col("change") != DELETED), source)
+        reader = self.spark.read.schema(changes.schema)
+
+        def write(path: str) -> dict:
+            changes.write.parquet(f"{path}-changes")
+            return before.facts | {"folders": self._apply(reader.parquet(f"{path}-changes"), before, path)}
+
+        return reader.parquet(f"{self._versions.publish(write, source).path}-changes")
 
     def upsert(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Merge the rows, one per key, that are new or strictly greater in ``order`` than the stored row."""
-        return self.merge(newer_rows(self.read_or_empty(), rows, self.key, order))
+        return self.merge(newer_rows(self.read_periods_of(rows), rows, self.key, order))
 
     def insert_unseen(self, rows: DataFrame) -> DataFrame:
         """Merge the rows, one per key, whose key isn't stored yet."""
-        return self.merge(unseen_rows(self.read_or_empty(), rows, self.key))
+        return self.merge(unseen_rows(self.read_periods_of(rows), rows, self.key))
+
+    def keys_changed_since(self, derived: "Table") -> DataFrame | None:
+        """The keys that merges have changed since ``derived`` was built from this table; None if that isn't known."""
+        name, _, seen = (version.source if (version := derived.version()) else "").rpartition("@")
+        if name != self.name:
+            return None
+        later = range(int(seen) + 1, self._finished().number + 1)
+        paths = [f"{self._versions.get(number).path}-changes" for number in later]
+        if not all(Folder(self.spark, path).names() for path in paths):
+            return None
+        keys = StructType([self.schema[name] for name in self.key])
+        return self.spark.read.schema(keys).parquet(*paths) if paths else small_frame(self.spark, [], keys)
 
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to expire."""
-        published = list(self._versions.newest_first())
-        snapshot, change_sets = self._live_versions()
-        return [version.path for version in published if version not in (snapshot, *change_sets)]
-
-    def _write(self, rows: DataFrame, kind: str, source: str = "") -> DataFrame:
-        # Files in key order let a scan for a few tickers skip most row groups.
-        ordered = rows.sortWithinPartitions(*self.key)
-        version = self._versions.publish(ordered.write.parquet, kind, source)
-        return self.spark.read.schema(rows.schema).parquet(version.path)
-
-    def _live_versions(self) -> tuple[Version | None, list[Version]]:
-        change_sets: list[Version] = []
-        for version in self._versions.newest_first():
-            if version.kind == SNAPSHOT:
-                return version, change_sets
-            if not change_sets or change_sets[-1].kind != NET_CHANGES:
-                change_sets.append(version)
-        return None, change_sets
-
-    def _net(self, change_sets: list[Version], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema_of(schema, change=STRING))
-        if len(change_sets) == 1:
-            return reader.parquet(change_sets[0].path)
-        numbered = [reader.parquet(each.path).withColumn("_set", F.lit(each.number)) for each in change_sets]
-        return keep_greatest(reduce(DataFrame.unionByName, numbered), self.key, ["_set"]).drop("_set")
-
-    def _fold_change_sets(self) -> None:
-        snapshot, change_sets = self._live_versions()
-        if len(change_sets) < MAX_CHANGE_SETS:
-            return
-        rows = self.read()
-        changed_bytes = sum(Folder(self.spark, each.path).size() for each in change_sets)
-        if changed_bytes < MAX_CHANGE_SHARE * Folder(self.spark, snapshot.path).size():
-            self._write(self._net(change_sets, rows.schema), NET_CHANGES)
-        else:
-            self.replace(rows)
+        if (version := self.version()) is None:
+            return []
+        live, unused = set(version.facts["folders"]), []
+        for name in self._versions.folders_before(version):
+            periods = self._period_folders(name) or [name]
+            unused += sorted(set(periods) - live) if live.intersection(periods) else [name]
+        return [f"{self._path}/{name}" for name in unused]
+
+    def _finished(self) -> Version:
+        if (version := self.version()) is None:
+            raise FileNotFoundError(f"No finished table at {self._path}; run the job that builds it first.")
+        return version
+
+    @staticmethod
+    def _period(version: Version | None, date: Column) -> Column:
+        return F.trunc(date, version.facts["period"] if version else DEFAULT_PERIOD)
+
+    def _period_folders(self, name: str) -> list[str]:
+        entries = Folder(self.spark, f"{self._path}/{name}").names()
+        return [f"{name}/{entry}" for entry in entries if entry.startswith("period=")]
+
+    def _scan(self, version: Version | None, schema: StructType | None, wanted: Column | str = "true") -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in version.facts["folders"]] if version else []
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        if not self._dated:
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        reader = self.spark.read.schema(schema_of(schema, period=DATE)).option("basePath", self._path)
+        return reader.parquet(*paths).where(wanted).select(*schema.names)
+
+    def _write(self, rows: DataFrame, path: str, period: str) -> list[str]:
+        """Write rows in key order, which lets a scan for a few tickers skip most row groups, and name the folders."""
+        name = path.rsplit("/", 1)[-1]
+        if not self._dated:
+            rows.sortWithinPartitions(*self.key).write.parquet(path)
+            return [name]
+        ordered = rows.withColumn("period", F.trunc("date", period)).sortWithinPartitions("period", *self.key)
+        ordered.write.partitionBy("period").parquet(path)
+        return self._period_folders(name)
+
+    def _write_all(self, rows: DataFrame, source: str) -> DataFrame:
+        period = self.spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)
+        if period not in ("year", "quarter", "month"):
+            raise ValueError(f"{PERIOD_SETTING} must be year, quarter or month.")
+
+        def write(path: str) -> dict:
+            return {"period": period, "folders": self._write(rows, path, period)}
+
+        return self._scan(self._versions.publish(write, source), rows.schema)
+
+    def _apply(self, changes: DataFrame, before: Version, path: str) -> list[str]:
+        """Write what the changes make of the periods that they touch, and name all folders of the new version."""
+        period = self._period(before, F.col("date")).cast("string") if self._dated else F.lit("")
+        touched = changes.groupBy(period).agg(F.count_if(F.col("change") != INSERTED), F.count("*")).collect()
+        folders = before.facts["folders"]
+        if not touched:
+            return folders
+        held = Counter(map(_period_of, folders))
+        redone = {name for name, altered, _ in touched if altered or held[name] >= MAX_FOLDERS_PER_PERIOD}
+        outdated = [folder for folder in folders if _period_of(folder) in redone]
+        old_rows = self._scan(before._replace(facts={"folders": outdated}), self.schema or self.read().schema)
+        rows = apply_changes(old_rows, changes, self.key, size=sum(size for *_, size in touched))
+        return sorted(set(folders) - set(outdated)) + self._write(rows, path, before.facts["period"])

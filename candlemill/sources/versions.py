@@ -1,26 +1,30 @@
-"""Numbered output folders that become visible only once they are complete.
+"""Numbered writes that become visible only once they are complete.
 
 A plain overwrite first removes the old files, so a job that stops halfway loses the table. Here each
 write goes to a new folder, and a marker file publishes it. Nothing is ever removed or changed in place.
 """
 
-from collections.abc import Callable, Iterator
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from candlemill.sources.folders import Folder
 
-MARKER = "_PUBLISHED"
+MARKERS = "_published"
+FOLDER_PREFIX = "write="
 
 
 class Version(NamedTuple):
-    """A folder named ``<number>-<kind>-<source>``; ``source`` says what it was built from."""
+    """A write into the folder ``path``. ``source`` says what it was built from, and ``facts`` what it left."""
 
     number: int
-    kind: str
     source: str
     path: str
+    facts: dict
 
 
 class Versions:
@@ -29,29 +33,33 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def newest_first(self) -> Iterator[Version]:
-        """The published versions. Folders left behind by stopped writes are passed over."""
-        for name in reversed(self._names()):
-            if self._folder.has(f"{name}/{MARKER}"):
-                yield self._version(name)
+    def get(self, number: int) -> Version:
+        """A published version. Their numbers run from 1 without gaps."""
+        marker = json.loads(self._folder.text(_marker(number)))
+        return Version(number, marker["source"], f"{self._folder.path}/{marker['folder']}", marker["facts"])
 
     def latest(self) -> Version | None:
-        """The newest published version, if any."""
-        return next(self.newest_first(), None)
-
-    def publish(self, write: Callable[[str], None], kind: str, source: str = "") -> Version:
-        """Have ``write`` fill a new folder, and then make that folder visible."""
-        taken = [self._version(name).number for name in self._names()]
-        name = f"{max(taken, default=0) + 1:010d}-{kind}-{source}".rstrip("-")
-        version = self._version(name)
-        write(version.path)
-        self._folder.touch(f"{name}/{MARKER}")
-        return version
-
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name[:10].isdigit() and name[10:11] == "-"]
-
-    def _version(self, name: str) -> Version:
-        number, _, rest = name.partition("-")
-        kind, _, source = rest.partition("-")
-        return Version(int(number), kind, source, f"{self._folder.path}/{name}")
+        """The newest published version, if any. It is found by bisection, so a long history slows nothing down."""
+        beyond = 1
+        while self._folder.has(_marker(beyond)):
+            beyond *= 2
+        unused = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda at: not self._folder.has(_marker(at)))
+        return self.get(unused - 1) if unused > 1 else None
+
+    def publish(self, write: Callable[[str], dict | None], source: str = "") -> Version:
+        """Have ``write`` fill a new folder and return any facts about it, and then make that folder visible."""
+        number = latest.number + 1 if (latest := self.latest()) else 1
+        name = f"{FOLDER_PREFIX}{number:010d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._folder.path}/{name}"
+        facts = write(path) or {}
+        self._folder.put(_marker(number), json.dumps({"folder": name, "source": source, "facts": facts}))
+        return Version(number, source, path, facts)
+
+    def folders_before(self, version: Version) -> list[str]:
+        """The names of the folders of earlier writes, whether they were finished or not."""
+        limit = f"{FOLDER_PREFIX}{version.number:010d}"
+        return [name for name in self._folder.names() if FOLDER_PREFIX < name < limit]
+
+
+def _marker(number: int) -> str:
+    return f"{MARKERS}/{number:010d}.json"

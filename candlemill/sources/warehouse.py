@@ -25,6 +25,8 @@ class Warehouse:
     summary = _declared("gold_ticker_summary", ["ticker"], schemas.TICKER_SUMMARY)
     features = _declared("gold_ml_features", BAR_KEY, schemas.ML_FEATURES)
 
+    yearly_moments = _declared("yearly_moments", BAR_KEY, schemas.YEARLY_MOMENTS)
+    bar_sources = _declared("bar_sources", BAR_KEY, schemas.BAR_SOURCES)
     compacted_bronze = _declared("bronze_compacted", BAR_KEY, schemas.CURRENT_BARS)
     bar_history = _declared("bar_history", [*BAR_KEY, "version"], schemas.BAR_HISTORY)
     quarantined_bars = _declared("quarantined_bars", BAR_KEY, schemas.QUARANTINED_BARS)
@@ -37,6 +39,7 @@ class Warehouse:
     live_scores = _declared("live_scores", BAR_KEY, schemas.LIVE_SCORES)
     rsi_alerts = _declared("rsi_alerts", BAR_KEY, schemas.RSI_ALERTS)
     restatement_alerts = _declared("restatement_alerts", [*BAR_KEY, "loaded_at"], schemas.RESTATEMENT_ALERTS)
+    watched_bars = _declared("watched_bars", BAR_KEY, schemas.BRONZE)
     hourly_loads = _declared("hourly_loads", ["hour_start"], schemas.HOURLY_LOADS)
 
     def __init__(self, spark: SparkSession, root: str):

@@ -12,9 +12,9 @@ from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.runner import TableStream
 
 
-def restatements(updates: DataFrame, loads: DataFrame, min_change_pct: float = 1.0) -> DataFrame:
-    """Each distinct update that withdraws a positive close of the ``loads``, or moves it beyond the limit."""
-    stored = latest_bars(matching_rows(loads, updates, BAR_KEY))
+def restatements(updates: DataFrame, bars: DataFrame, min_change_pct: float = 1.0) -> DataFrame:
+    """Each distinct update that withdraws a positive close of the current ``bars``, or moves it beyond the limit."""
+    stored = matching_rows(bars, updates, BAR_KEY)
     held = stored.where("close > 0").select(*BAR_KEY, *named(stored_close="close", stored_at="loaded_at"))
     versions = updates.select(*BAR_KEY, "loaded_at", finite("close").alias("new_close")).distinct()
     compared = versions.join(held, BAR_KEY).where("loaded_at > stored_at")
@@ -28,11 +28,15 @@ def restatements(updates: DataFrame, loads: DataFrame, min_change_pct: float = 1
 def restatement_alert_stream(
     updates: DataFrame, warehouse: Warehouse, loads: DataFrame, min_change_pct: float = 1.0
 ) -> TableStream:
-    """Append one alert per restatement of a bar in ``loads``, however much later it is delivered again."""
-    alerts = warehouse.restatement_alerts
+    """Append one alert per restatement of a bar in ``loads``, however much later it is delivered again.
+
+    The loads are compacted and stored once, and each batch reads only the periods that it has bars of.
+    """
+    alerts, watched = warehouse.restatement_alerts, warehouse.watched_bars
+    watched.replace(latest_bars(loads))
 
     def merge(batch: DataFrame) -> None:
-        alerts.insert_unseen(restatements(batch, loads, min_change_pct))
+        alerts.insert_unseen(restatements(batch, watched.read_periods_of(batch), min_change_pct))
 
     return TableStream(updates, merge, warehouse.stream_progress(alerts.name))
 

@@ -35,12 +35,15 @@ def configure(spark: SparkSession) -> Iterator:
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name))
+            original.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in original.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -24,6 +24,8 @@ FIRST_DAY = dt.date(2024, 1, 1)
 
 def sample_dir(scale: str) -> str:
     """The landing folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -85,14 +87,14 @@ class Stopped(Exception):
 
 def stop_before_publishing(table_name: str) -> AbstractContextManager:
     """Stops a job after it has written the files of that table, but before it has made them visible."""
-    touch = Folder.touch
+    put = Folder.put
 
-    def touch_or_stop(folder: Folder, name: str) -> None:
+    def put_or_stop(folder: Folder, name: str, text: str) -> None:
         if folder.path.endswith(f"/{table_name}"):
             raise Stopped(table_name)
-        touch(folder, name)
+        put(folder, name, text)
 
-    return patch.object(Folder, "touch", touch_or_stop)
+    return patch.object(Folder, "put", put_or_stop)
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from candlemill.jobs import incremental
+from candlemill.jobs.layers import build_silver, ingest_loads
+from candlemill.jobs.tails import from_resume_points
 from candlemill.operators import dashboard
 from candlemill.operators.silver import silver_prices
 from candlemill.plans import analytics, ingest, inputs, layers, modelling, steps
 from candlemill.sources.files import load_prices
-from tests.helpers import day, sample_dir
+from tests.helpers import day, load, loads_frame, sample_dir
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -69,3 +72,28 @@ def test_ticker_and_date_filters_reach_the_scan(spark, plan_of):
         pushed = re.search(r"PushedFilters: (.*)", plan_of(frame))[1]
         assert "In(ticker, [A,B])" in pushed
         assert "GreaterThanOrEqual(date,2024-01-01)" in pushed
+
+
+def test_tickers_are_picked_before_their_indicators_are_computed(spark, plan_of):
+    bars, selections = (inputs.landed(spark, sample_dir("sf0.001"), name) for name in ("price_bars", "selections"))
+    plan = plan_of(dashboard.slices_from_bars(bars, selections, ["rsi_14"]))
+    assert plan.index("Join type: LeftSemi") < re.search(r"^\(\d+\) MapInArrow", plan, re.MULTILINE).start()
+
+
+def test_a_new_day_reads_recent_periods_only_and_leaves_a_plain_scan(spark, warehouse, plan_of):
+    def partition_filters(rows) -> list[str]:
+        return re.findall(r"PartitionFilters: (.*)", plan_of(rows))
+
+    ingest_loads(loads_frame(spark, [load(ticker, at, 1.0 + at, 1) for ticker in "AB" for at in range(950)]), warehouse)
+    build_silver(warehouse)
+    new_day = loads_frame(spark, [load("A", 950, 2.0, 2)])
+    assert "2026-01-01" in partition_filters(warehouse.bronze.read_periods_of(new_day))[0]
+    tails = from_resume_points(new_day, warehouse.silver)
+    for table in (warehouse.bronze, warehouse.silver):
+        (recent,) = partition_filters(tails.scan(table))
+        assert ">= 2026-01-01" in recent
+
+    with_restatement = new_day.union(loads_frame(spark, [load("B", 500, 2.0, 2)]))
+    assert "EqualTo(ticker,B)" in plan_of(from_resume_points(with_restatement, warehouse.silver).scan(warehouse.bronze))
+    incremental.upsert_bronze(warehouse, with_restatement)
+    assert not any("Exchange" in step or "Join" in step for step in steps_in(plan_of(warehouse.bronze.read())))

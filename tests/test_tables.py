@@ -12,7 +12,7 @@ from candlemill.operators.changes import apply_changes, diff_rows
 from candlemill.schemas import LONG, STRING, schema_of
 from candlemill.sources import table as table_module
 from candlemill.sources.scratch import checkpoint_folder, scratch_path, small_frame
-from tests.helpers import tuples
+from tests.helpers import day, load, loads_frame, tuples
 
 SCHEMA = schema_of(id=LONG, revision=LONG, note=STRING)
 
@@ -39,7 +39,7 @@ def test_replacing_leaves_earlier_readers_alone(warehouse, table, frame):
     table.replace(frame((2, 1, "new")).select("note", "revision", F.col("id").cast("int"), F.lit("extra")))
     assert tuples(table.read()) == [(2, 1, "new")]
     assert tuples(earlier) == [(1, 1, "old")]
-    assert [Path(path).name for path in warehouse.superseded_paths()] == ["0000000001-snapshot"]
+    assert [Path(path).name for path in warehouse.superseded_paths()] == [Path(earlier.inputFiles()[0]).parent.name]
 
 
 def test_a_table_without_a_declared_schema_follows_its_last_write(warehouse, frame):
@@ -78,22 +78,53 @@ def test_a_diff_turns_one_table_into_the_other(frame):
     assert tuples(apply_changes(before, changes, ["id"])) == tuples(after)
 
 
-@pytest.mark.parametrize(("size", "folded_into"), [(10, "snapshot"), (20_000, "net")])
-def test_many_merges_are_folded_without_changing_the_rows(spark, table, frame, monkeypatch, size, folded_into):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 3)
+def folders_of(rows) -> set[str]:
+    return {path.removeprefix("file://").rsplit("/", 1)[0] for path in rows.inputFiles()}
+
+
+def test_a_merge_writes_only_the_periods_that_it_changes(spark, warehouse, configure):
+    configure({table_module.PERIOD_SETTING: "month"})
+    bronze = warehouse.bronze
+    bronze.replace(loads_frame(spark, [load("A", at, 1.0, 1) for at in (0, 40)]))
+    january, february = sorted(folders_of(bronze.read()))
+    bronze.upsert(loads_frame(spark, [load("A", 41, 2.0, 2), load("A", 0, 9.0, 0)]), ["loaded_at"])
+    assert {january, february} < folders_of(bronze.read())
+
+    bronze.upsert(loads_frame(spark, [load("A", 40, 3.0, 3)]), ["loaded_at"])
+    assert folders_of(bronze.read()) & {january, february} == {january}
+    assert february in warehouse.superseded_paths()
+    assert not any(folder.startswith(tuple(warehouse.superseded_paths())) for folder in folders_of(bronze.read()))
+    assert tuples(bronze.read(), "date", "close") == [(day(0), 1), (day(40), 3), (day(41), 2)]
+    assert tuples(bronze.read_or_empty(day(1), day(41)), "date") == [(day(40),)]
+
+
+def test_many_merges_leave_the_right_rows_in_few_folders(spark, table, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PERIOD", 3)
     rng = random.Random(1)
-    expected = {key: (key, 0, str(rng.random())) for key in range(size)}
+    expected = {key: (key, 0, str(rng.random())) for key in range(10)}
     table.replace(frame(*expected.values()))
     for revision in range(1, 8):
-        changes = [(key, revision, None, rng.choice(["updated", "deleted"])) for key in rng.sample(range(12), 4)]
+        altered = [(key, revision, None, rng.choice(["updated", "deleted"])) for key in rng.sample(range(12), 4)]
+        changes = altered if revision < 4 else [(100 + revision, revision, None, "inserted")]
         table.merge(small_frame(spark, changes, schema_of(SCHEMA, change=STRING)).coalesce(1))
         for *row, change in changes:
-            expected[row[0]] = tuple(row) if change == "updated" else None
+            expected[row[0]] = None if change == "deleted" else tuple(row)
 
     assert tuples(table.read()) == sorted(filter(None, expected.values()))
-    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert len(folders) <= 4
-    assert any(name.endswith(folded_into) and not name.startswith("0000000001") for name in folders)
+    assert len(folders_of(table.read())) == 2
+
+
+def test_a_derived_table_learns_what_has_changed_since_it_was_built(warehouse, table, frame):
+    derived = warehouse.table("derived", ["id"], SCHEMA)
+    table.replace(frame((1, 1, "old")))
+    assert table.keys_changed_since(derived) is None
+    derived.replace(table.read(), table.state())
+    assert table.keys_changed_since(derived).isEmpty()
+    for key in (2, 3):
+        table.insert_unseen(frame((1, 1, "seen"), (key, 1, "new")))
+    assert tuples(table.keys_changed_since(derived)) == [(2,), (3,)]
+    table.replace(frame((1, 1, "anew")))
+    assert table.keys_changed_since(derived) is None
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
