@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import named
 from candlemill.operators.features import LABEL, with_features
 from candlemill.operators.indicators import INDICATORS
-from candlemill.operators.ordering import bar_at
+from candlemill.operators.ordering import bar_at, with_position
 from candlemill.operators.silver import select_columns, trend_rows
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
@@ -97,6 +97,14 @@ def holdout_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
+def numbered_holdout_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """``holdout_split`` for rows that are also to get their ``position``, from which the split then follows."""
+    numbered = with_position(rows, BAR_KEY)
+    count = numbered.count()
+    is_test = F.col("position") > count - held_out(count, test_share)
+    return numbered.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
+
+
 def split_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The train rows and the test rows of a split."""
     return rows.where(F.col("split") == TRAIN), rows.where(F.col("split") == TEST)

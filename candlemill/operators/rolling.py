@@ -7,7 +7,7 @@ inside the span.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 IN_SERIES = "PARTITION BY ticker ORDER BY date"
@@ -69,3 +69,19 @@ def with_trailing_deviation(rows: DataFrame, column: str, days: int, name: str,
         ELSE sqrt(({squares}) / ({count} - 1)) END"""
     merged = [F.expr(deviation).alias(name), F.expr(count).alias(count_name)]
     return _with_sql(placed, moments).where("_echo = 0").select(*rows.columns, *merged)
+
+
+def with_trailing_greatest(
+    rows: DataFrame, column: str, order: WindowSpec, span: int, count: int, name: str
+) -> DataFrame:
+    """Add the ``count`` greatest values of the ``span`` rows that end at each row; null while there are fewer rows.
+
+    The span is built up one prime factor at a time from the greatest values of shorter spans, so 250 rows take
+    seventeen short lists instead of a sort of all of them.
+    """
+    rows, covered = rows.withColumn(name, F.array(column)), 1
+    while covered < span:
+        factor = next(factor for factor in range(2, span + 1) if span // covered % factor == 0)
+        merged = F.concat(name, *[F.lag(name, step * covered).over(order) for step in range(1, factor)])
+        rows, covered = rows.withColumn(name, F.slice(F.sort_array(merged, asc=False), 1, count)), covered * factor
+    return rows

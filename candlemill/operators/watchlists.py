@@ -1,8 +1,9 @@
 """Watchlists: how their members move against each other, and how they do when held together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.operators.rolling import with_trailing_greatest
 from candlemill.operators.silver import rows_with_return
 from candlemill.operators.skew import join_requests
 from candlemill.operators.tiles import BLOCK_SIZE, MIN_COMMON_DAYS, correlate_pairs, return_series
@@ -11,6 +12,9 @@ from candlemill.sources.scratch import materialize
 # A longer list is cut into parts of about this many members, which go to different tasks.
 PART_SIZE = 128
 
+# A loss must exceed the limit by more than this, so that rounding noise is no breach.
+BREACH_TOLERANCE = 1e-9
+
 
 def watchlist_members(watchlists: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
     """One row per list and distinct ticker in it, with the member's ``part`` and the list's ``parts``."""
@@ -47,10 +51,11 @@ def watchlist_correlations(
     return matched.select("watchlist_id", *pair, "common_days", "correlation")
 
 
-def watchlist_performance(silver: DataFrame, watchlists: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
-    """Per list and year, the daily returns of holding its members in equal shares.
+def _daily_returns(silver: DataFrame, watchlists: DataFrame, part_size: int) -> DataFrame:
+    """Per list and date, the ``return_pct`` of holding its members in equal shares.
 
-    A member's year travels as one row, and is unpacked only in the task that adds up its part of the list.
+    A member's year travels as one row, and is unpacked only in the task that adds up its part of the list. It
+    counts among the ``members`` on one of its dates.
     """
     years = (
         rows_with_return(silver)
@@ -58,12 +63,17 @@ def watchlist_performance(silver: DataFrame, watchlists: DataFrame, part_size: i
         .agg(F.collect_list(F.struct("date", "daily_return_pct")).alias("returns"))
     )
     held = join_requests(years, watchlist_members(watchlists, part_size), "watchlist_id")
-    daily = (
+    return (
         held.repartition("watchlist_id", "year", "part")
         .selectExpr("watchlist_id", "year", "posexplode(returns) AS (place, bar)")
         .groupBy("watchlist_id", "year", "bar.date")
         .agg(F.avg("bar.daily_return_pct").alias("return_pct"), F.expr("count_if(place = 0) AS members"))
     )
+
+
+def watchlist_performance(silver: DataFrame, watchlists: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """Per list and year, the daily returns of holding its members in equal shares."""
+    daily = _daily_returns(silver, watchlists, part_size)
     return daily.groupBy("watchlist_id", "year").agg(
         F.sum("members").alias("member_count"),
         F.count("*").alias("total_days"),
@@ -72,3 +82,25 @@ def watchlist_performance(silver: DataFrame, watchlists: DataFrame, part_size: i
         F.max("return_pct").alias("best_day_pct"),
         F.stddev_samp("return_pct").alias("volatility"),
     )
+
+
+def watchlist_value_at_risk(
+    silver: DataFrame, watchlists: DataFrame, days: int = 250, worst: int = 3, part_size: int = PART_SIZE
+) -> DataFrame:
+    """Per list and date, the risk that its last ``days`` returns before that date show, and whether it was exceeded.
+
+    The value at risk is the least of the ``worst`` greatest losses, and the expected shortfall is their mean. The
+    defaults give the one-day figures at 99 percent. A date with fewer earlier returns has no row.
+    """
+    by_date = Window.partitionBy("watchlist_id").orderBy("date")
+    losses = _daily_returns(silver, watchlists, part_size).selectExpr("watchlist_id", "date", "0 - return_pct AS loss")
+    so_far = with_trailing_greatest(losses, "loss", by_date, days, worst, "greatest")
+    before = so_far.withColumn("greatest", F.lag("greatest").over(by_date))
+    return before.where("greatest IS NOT NULL").selectExpr(
+        "watchlist_id",
+        "date",
+        "array_min(greatest) AS var_pct",
+        "aggregate(greatest, 0D, (total, each) -> total + each) / size(greatest) AS shortfall_pct",
+        f"loss - var_pct > {BREACH_TOLERANCE} AS breach",
+        "if(breach, loss - var_pct, 0) AS excess_loss_pct",
+    )

@@ -88,6 +88,12 @@ def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_performance(inputs.returns(spark, data_dir), lists)
 
 
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist's daily value at risk and expected shortfall, and the days that broke the limit."""
+    lists = inputs.landed(spark, data_dir, "watchlists")
+    return watchlists.watchlist_value_at_risk(inputs.returns(spark, data_dir), lists)
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the daily returns per ticker, per month and overall."""
     return estimates.approx_return_quantiles(inputs.returns(spark, data_dir))

@@ -179,6 +179,19 @@ JOIN (SELECT watchlist_id, year, count(DISTINCT ticker) AS member_count FROM hel
 GROUP BY ALL
 """
 
+WATCHLIST_VALUE_AT_RISK = f"""
+WITH losses AS (
+    SELECT watchlist_id, date, -avg(daily_return_pct) AS loss
+    FROM ({MEMBERS}) JOIN ({RETURNS}) USING (ticker) GROUP BY ALL
+), history AS (
+    SELECT *, list_reverse_sort(list(loss) OVER past) AS worst FROM losses
+    WINDOW past AS (PARTITION BY watchlist_id ORDER BY date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)
+)
+SELECT watchlist_id, date, worst[3] AS var_pct, list_avg(worst[1:3]) AS shortfall_pct,
+       loss - var_pct > 1e-9 AS breach, if(breach, loss - var_pct, 0) AS excess_loss_pct
+FROM history WHERE len(worst) = 250
+"""
+
 CORRELATION_GROUPS = f"""
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT ticker_a, ticker_b FROM ({PAIR_CORRELATIONS}) WHERE correlation >= 0.8

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs import training
 from candlemill.jobs.layers import build_features
-from candlemill.models import baselines, boosting, dataset, diagnostics, per_ticker, studies
+from candlemill.models import baselines, boosting, dataset, diagnostics, drift, per_ticker, portfolio, studies
 from candlemill.operators.features import LABEL
-from candlemill.operators.ordering import with_position
+from candlemill.operators.quality import suspect_closes
 from candlemill.plans import inputs
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.warehouse import Warehouse
 
 
-def _split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.holdout_split(inputs.training(spark, data_dir).select(*BAR_KEY, LABEL))
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.training(spark, data_dir).select(*BAR_KEY, LABEL)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +23,12 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's rows cut 80/20 by position in ticker and date order."""
-    return with_position(_split_labels(spark, data_dir), BAR_KEY).select(*BAR_KEY, "position", "split", LABEL)
+    return dataset.numbered_holdout_split(_labels(spark, data_dir)).select(*BAR_KEY, "position", "split", LABEL)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of down and up days among the train rows, and the weights that correct it."""
-    train, _ = dataset.split_sides(_split_labels(spark, data_dir))
+    train, _ = dataset.split_sides(dataset.holdout_split(_labels(spark, data_dir)))
     return dataset.class_weights(train.select(*BAR_KEY, LABEL))
 
 
@@ -119,3 +119,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_ticker_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One direction model per ticker, tested on that ticker's latest bars."""
     return per_ticker.per_ticker_models(inputs.training(spark, data_dir))
+
+
+def direction_model_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's calls traded out of time as a daily portfolio, against holding the whole market."""
+    rows = inputs.training(spark, data_dir, "close", "next_close", "next_date")
+    return portfolio.direction_model_portfolio(rows, suspect_closes(inputs.bars(spark, data_dir)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has drifted from the training period, month by month, to tell when to refit."""
+    return drift.feature_drift(dataset.date_holdout_split(inputs.training(spark, data_dir, "next_date")))

@@ -46,6 +46,26 @@ FROM (
 GROUP BY ALL
 """
 
+FEATURE_DRIFT = f"""
+WITH binned AS MATERIALIZED (
+    SELECT variable AS feature, split, date, cut_date,
+           least(9, 10 * count(*) FILTER (split = 'train') OVER smaller
+                    // count(*) FILTER (split = 'train') OVER (PARTITION BY variable)) AS bin
+    FROM ({VARIABLE_VALUES}) JOIN ({DATE_HOLDOUT_SPLIT}) USING (ticker, date)
+    WHERE variable != 'target_up_tomorrow'
+    WINDOW smaller AS (PARTITION BY variable ORDER BY value RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+), usual AS (
+    SELECT feature, bin_no, greatest(avg(if(bin = bin_no, 1, 0)), 0.0001) AS q
+    FROM binned, range(10) AS bins(bin_no) WHERE split = 'train' GROUP BY ALL
+), monthly AS (
+    SELECT feature, date_trunc('month', date)::DATE AS month_start, bin_no, count(*) AS row_count,
+           greatest(avg(if(bin = bin_no, 1, 0)), 0.0001) AS p
+    FROM binned, range(10) AS bins(bin_no) WHERE date >= cut_date GROUP BY ALL
+)
+SELECT feature, month_start, row_count, sum((p - q) * ln(p / q)) AS psi, psi > 0.25 AS drifted
+FROM monthly JOIN usual USING (feature, bin_no) GROUP BY feature, month_start, row_count
+"""
+
 INDICATOR_CORRELATIONS = f"""
 WITH cells AS MATERIALIZED ({VARIABLE_VALUES})
 SELECT a.variable AS variable_a, b.variable AS variable_b, count(*) AS row_count,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.jobs import training
-from candlemill.models import baselines, dataset, metrics, studies
+from candlemill.models import baselines, dataset, drift, metrics, portfolio, studies
 from candlemill.models.boosting import Boosting, first_trees, predict_direction, task_count, train_classifier
 from candlemill.models.clusters import risk_return_clusters
 from candlemill.models.dataset import FEATURES, ClassBalance
@@ -86,6 +86,43 @@ def test_the_model_learns_the_signal(model, split):
     assert report.where("line = 'macro avg'").first().recall > 0.7
 
 
+def test_a_pattern_of_under_one_row_in_a_hundred_is_learned(spark):
+    constant = [f"0D AS {name}" for name in FEATURES if name != "rsi_14"]
+    rare = spark.range(10_000).selectExpr(*constant, "if(id < 80, 99D, 50D) AS rsi_14", f"int(id < 5000) AS {LABEL}")
+    scored = predict_direction(train_classifier(rare, Boosting(trees=5)), rare)
+    assert metrics.log_loss(scored).first().log_loss < math.log(2) - 0.004
+
+
+def test_positions_give_the_same_holdout(split, rows):
+    assert_same_rows(dataset.numbered_holdout_split(rows).drop("position"), split)
+
+
+def test_a_portfolio_of_a_worked_example(spark):
+    calls = [("A", 0, 10.0, 1), ("B", 0, 30.0, 1), ("C", 0, -10.0, 0), ("A", 1, -50.0, 0), ("A", 2, 100.0, 1)]
+    schema = "ticker string, date date, next_return_pct double, prediction int, prob_up double"
+    scored = [(ticker, day(at), earned, up, 0.4 + up / 5) for ticker, at, earned, up in calls]
+    held = by_date(portfolio.daily_portfolio(small_frame(spark, scored, schema)))
+    assert held["weight"] == [0.5, 0, 1, 0.5, 0]
+    assert held["strategy_growth"][:3] == pytest.approx([1.2, 1.2, 2.4])
+    assert held["market_growth"][:3] == pytest.approx([1.1, 0.55, 1.1])
+
+
+def test_the_portfolio_trades_sound_closes_of_later_dates_only(spark, rows):
+    priced = rows.withColumn("next_close", F.expr(f"if(ticker = 'T1', 0D, 0.99D + {LABEL} / 50)"))
+    suspects = small_frame(spark, [("T0", day(220))], "ticker string, date date")
+    held = portfolio.direction_model_portfolio(priced, suspects, SHORT).collect()
+    later = {(f"T{at}", day(number)) for at in range(TICKERS) for number in range(200, 249) if at != 1}
+    assert {row[:2] for row in held} == later - {("T0", day(219)), ("T0", day(220))}
+    assert np.mean([(row.prob_up > 0.5) == (row.next_return_pct == 1) for row in held]) > 0.65
+
+
+def test_only_a_shifted_feature_has_drifted(rows):
+    shifted = rows.withColumn("macd", F.expr(f"macd + if(date >= '{day(213)}', 3, 0)"))
+    august = drift.feature_drift(dataset.date_holdout_split(shifted)).where(F.col("month_start") == day(213)).collect()
+    assert [(row.feature, row.row_count) for row in august if row.drifted] == [("macd", 31 * TICKERS)]
+    assert [row.feature for row in august if row.psi == 0] == ["above_sma50"]
+
+
 def test_the_fit_depends_on_features_and_labels_alone(model, split, rows):
     train, _ = dataset.split_sides(split)
     anonymous = train.drop("ticker", "date").repartition(3).sortWithinPartitions("macd")
