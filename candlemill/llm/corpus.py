@@ -10,6 +10,9 @@ from candlemill.sources.scratch import scratch_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 # Frequent English, German, French and Spanish words that open sentences without being names.
 FUNCTION_WORDS = frozenset(
     """
@@ -34,6 +37,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of a few megabytes, unless it has been told another size.
+
+    Spark's own bound suits short rows. Texts fill it, and then each task holds several copies of a large batch.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(as_column(text), F.lit(""))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import sample_per_label, stored
+from candlemill.llm.corpus import bound_batches, sample_per_label, stored
 from candlemill.sources.scratch import small_frame
 
 UNDETERMINED = "und"
@@ -197,6 +197,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     A text that is null or has no letter is ``und`` with the score 0, and so is every text if nothing was learned.
     Every input row gives one row, also where it is repeated or has a null id. Nothing is shuffled.
     """
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(identifier)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import number_array
-from candlemill.llm.corpus import stored
+from candlemill.llm.corpus import bound_batches, stored
 from candlemill.llm.packing_plan import plan_patterns
 from candlemill.llm.token_ids import ID, token_pieces
 from candlemill.sources.scratch import small_frame
@@ -104,6 +104,7 @@ def pack_documents(
     A null or empty text is its end id alone. Every input row is packed, also where it is repeated or has a null id,
     and an empty table gives no rows. The result doesn't depend on the order or partitioning of the input.
     """
+    bound_batches(documents.sparkSession)
     pieces = stored(token_pieces(documents, tokenizer_path, window, end_id), "pieces")
     return pack_pieces(pieces, window, max_padding)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from candlemill.llm.batches import bounded_runs
-from candlemill.llm.corpus import or_empty
+from candlemill.llm.corpus import bound_batches, or_empty
 from candlemill.llm.pii_mentions import FEATURES, mention_graph
 from candlemill.llm.pii_patterns import PATTERNS, Span, pattern_spans
 from candlemill.llm.skip_chain import Field
@@ -121,6 +121,7 @@ def find_personal_data(documents: DataFrame, field: Field) -> DataFrame:
     their length; a null or empty one has no spans. Every input row gives one row, also where it is repeated or has
     a null id. Nothing is shuffled.
     """
+    bound_batches(documents.sparkSession)
     return documents.select("doc_id", _from_spans(field, _listed, SPANS).alias("spans"))
 
 
@@ -130,5 +131,6 @@ def mask_personal_data(documents: DataFrame, field: Field) -> DataFrame:
     Overlapping spans become one mask, named after the one that starts first, or else is longest. A null text stays
     null, and a text without personal data stays as it is.
     """
+    bound_batches(documents.sparkSession)
     masked = _from_spans(field, _masked, pa.string())
     return documents.withColumn("text", F.when(F.col("text").isNotNull(), masked))

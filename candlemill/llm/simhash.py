@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName
-from candlemill.llm.corpus import or_empty, row_key, stored, unused_name
+from candlemill.llm.corpus import bound_batches, or_empty, row_key, stored, unused_name
 from candlemill.operators.components import connected_components
 
 BITS = 64
@@ -158,6 +158,7 @@ def _grouped_rows(documents: DataFrame, shingle_words: int, max_distance: int) -
 
     Equal fingerprints become one before any are compared, so copies cost nothing however many there are.
     """
+    bound_batches(documents.sparkSession)
     own_fingerprint = fingerprint("text", shingle_words).alias("fingerprint")
     rows = stored(documents.select(row_key().alias("row"), "doc_id", own_fingerprint), "fingerprints")
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")

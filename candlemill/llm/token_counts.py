@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Words, bounded_runs
-from candlemill.llm.corpus import or_empty
+from candlemill.llm.corpus import bound_batches, or_empty
 from candlemill.llm.unigram import Trie, Vocabulary, at_terminals
 
 
@@ -31,6 +31,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     of documents go into a trie together, so nothing is shuffled. A null or empty text has no words and no tokens.
     Every input row gives one row, also where it is repeated or has a null id, so an empty table gives none.
     """
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName
-from candlemill.llm.corpus import or_empty, sample_per_label, stored
+from candlemill.llm.corpus import bound_batches, or_empty, sample_per_label, stored
 from candlemill.llm.label_model import UNKNOWN, LabelModel
 from candlemill.llm.toxicity_voters import FIXED_TERMS, MinedTerms, mine_terms, terms_in, voters
 from candlemill.sources.scratch import small_frame
@@ -96,6 +96,7 @@ def fit_toxicity(
     may be empty, and then the fixed voters teach alone. Null labels and labels of unknown or null ids are ignored.
     Only the counts of the distinct rows of votes, which the number of voters bounds, leave the cluster.
     """
+    bound_batches(documents.sparkSession)
     known = _known_labels(documents, labels)
     sample = F.broadcast(sample_per_label(known, "toxic", documents_per_label))
     mined = mine_terms(documents.select("doc_id", "text").join(sample, "doc_id"), max_terms)
@@ -120,10 +121,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     Null and empty texts get a score too. Every input row gives one row, also where it is repeated or has a null id.
     """
+    bound_batches(documents.sparkSession)
     scored = documents.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns. Nothing is shuffled."""
+    bound_batches(documents.sparkSession)
     return documents.where(model.score("text") < threshold)
