@@ -1,17 +1,20 @@
 """Documents as token ids, cut into pieces that fit a window."""
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
+from candlemill.llm.batches import Words, bounded_runs
 from candlemill.llm.corpus import or_empty
 
 # Ids are kept as a binary of little-endian unsigned 32-bit numbers, which a data loader can map as it is.
@@ -22,18 +25,63 @@ PIECES = StructType(
     + [StructField("ids", BinaryType())]
 )
 
-# A worker forgets the words that it has encoded when they take about this many bytes.
-MAX_REMEMBERED_BYTES = 128 << 20
-BYTES_PER_REMEMBERED_WORD = 120
+# A worker remembers the ids of about this many bytes of the words that it meets first, which are the commoner ones.
+REMEMBERED_BYTES = 5 << 20
 
-TEXTS_AT_ONCE = 256
-NEW_WORDS_AT_ONCE = 256
+# Bytes of text that go into the tokenizer at once.
+CALL_BYTES = 4 << 10
 
-# Put between new words so that one call encodes many. Should a word hold its tokens, they are encoded one by one.
-SEPARATOR = "^"
+# A plain word is a run of Latin letters, its stem, and perhaps some punctuation.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+ENDINGS = '.,;:!?")%&*#$'
+PLAIN_WORD = f"^[{LETTERS}]+[{ENDINGS}]*$"
 
-# Mixes the things that a tokenizer may treat differently after different white space.
+# A tokenizer must encode these as the shortcuts do, or they aren't taken.
 SPACING_PROBE = " It's  a\tprobe,\n\nof 12 Wörter. \r\n"
+PLAIN_PROBES = [LETTERS, f"CamelCase{ENDINGS}", *LETTERS, *(f"Word{ending}" for ending in ENDINGS)]
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([np.array(encoding.ids, ID).tobytes() for encoding in encodings], pa.binary())
+
+
+def _in_calls(encode: Callable[[list[str]], pa.Array], texts: pa.Array) -> list[pa.Array]:
+    return [encode(texts[run].to_pylist()) for run in bounded_runs(texts, CALL_BYTES)]
+
+
+class _Memory:
+    """The ids of words, of which ``encode`` gets only those that are new."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.Array]):
+        self._encode, self._words, self._ids = encode, pa.array([""]), pa.array([b""])
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, *_in_calls(self._encode, coded.dictionary[known:])])
+        kept = bounded_runs(coded.dictionary, REMEMBERED_BYTES)[0]
+        self._words, self._ids = coded.dictionary[kept], ids[kept]
+        return ids.take(coded.indices[known:])
+
+
+class _StemEncoder:
+    """The model of a tokenizer that marks word ends, without the normalising and splitting that take most time."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalise(letter))[0][0] for letter in LETTERS} | {ord(" "): " "}
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(" ")
+        suffix, ids = tokenizer.model.end_of_word_suffix, range(tokenizer.get_vocab_size())
+        self._ends_word = np.array([token.endswith(suffix) for token in map(tokenizer.id_to_token, ids)])
+
+    def encode(self, stems: list[str]) -> pa.Array:
+        """The ids of each stem."""
+        ids = np.frombuffer(_encode_each(self._bare, [" ".join(stems).translate(self._spelling)])[0].as_py(), ID)
+        offsets = (ID.itemsize * np.flatnonzero(np.append(True, self._ends_word[ids]))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 class Encoder:
@@ -41,8 +89,6 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._words: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -51,34 +97,39 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def _in_full(self, texts: list[str]) -> pa.Array:
+        return _encode_each(self._tokenizer, texts)
+
+    @cached_property
+    def _words(self) -> _Memory | None:
+        """The shortcut for texts, if their ids are those of their words."""
+        whole, *words = self._in_full([SPACING_PROBE, *SPACING_PROBE.split()]).to_pylist()
+        return _Memory(partial(_encode_each, self._tokenizer)) if whole == b"".join(words) else None
+
     @cached_property
-    def _drops_spacing(self) -> bool:
-        return self._encode_each([SPACING_PROBE]) == [b"".join(self._encode_each(SPACING_PROBE.split()))]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        together, separator = self._encode_each([f" {SEPARATOR} ".join(texts), SEPARATOR])
-        encoded = together.split(separator) if len(separator) == ID.itemsize else []
-        if len(encoded) != len(words):
-            encoded = self._encode_each(texts)
-        self._words.update(zip(words, encoded))
-        self._remembered_bytes += len(together) + sum(map(len, words)) + BYTES_PER_REMEMBERED_WORD * len(words)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text."""
-        if not self._drops_spacing:
-            return self._encode_each([text.decode() for text in texts])
-        if self._remembered_bytes > MAX_REMEMBERED_BYTES:
-            self._words, self._remembered_bytes = {}, 0
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._words))
-        for start in range(0, len(new), NEW_WORDS_AT_ONCE):
-            self._learn(new[start : start + NEW_WORDS_AT_ONCE])
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+    def _stems(self) -> _Memory | None:
+        """The shortcut for plain words, if their ids are those of the stem in lower case and then of the ending."""
+        tokenizer = self._tokenizer
+        marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not marks_word_ends or None in (tokenizer.normalizer, tokenizer.pre_tokenizer):
+            return None
+        stems = _Memory(_StemEncoder(tokenizer).encode)
+        return stems if self._by_stems(stems, pa.array(PLAIN_PROBES)).equals(self._in_full(PLAIN_PROBES)) else None
+
+    def _by_stems(self, stems: _Memory, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        heads = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, ENDINGS)), "")
+        rests = pc.if_else(plain, pc.utf8_ltrim(words, LETTERS), words)
+        return pc.binary_join_element_wise(stems.ids_of(heads), self._words.ids_of(rests), b"")
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        if self._words is None:
+            return pa.concat_arrays(_in_calls(self._in_full, texts))
+        words = Words.of(texts.cast(pa.string()))
+        ids = self._by_stems(self._stems, words.distinct) if self._stems else self._words.ids_of(words.distinct)
+        offsets = np.searchsorted(words.owners, np.arange(len(texts) + 1))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(words.codes)), b"")
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
@@ -90,16 +141,15 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id:
     end, schema = np.array([end_id], ID).tobytes(), to_arrow_schema(PIECES)
 
     def pieces_of(rows: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.value.encode(rows["text"].to_pylist())):
-            tokens = np.frombuffer(ids + end, ID)
+        for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.value.encode(rows["text"])):
+            tokens = np.frombuffer(ids.as_py() + end, ID)
             for start in range(0, len(tokens), window):
                 piece = tokens[start : start + window]
                 yield doc_id, start, len(piece), len(tokens), piece.tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), TEXTS_AT_ONCE):
-                yield pa.record_batch(list(zip(*pieces_of(batch.slice(first, TEXTS_AT_ONCE)))), schema=schema)
+        for rows in (batch[run] for batch in batches for run in bounded_runs(batch["text"])):
+            yield pa.record_batch(list(zip(*pieces_of(rows))), schema=schema)
 
-    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     return texts.mapInArrow(cut, PIECES)

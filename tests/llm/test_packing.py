@@ -4,16 +4,18 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from candlemill.llm import token_ids
 from candlemill.llm.corpus import tokenizer_file
 from candlemill.llm.packing import assemble_sequences, pack_documents
 from candlemill.llm.packing_plan import exact_fills, least_squares_patterns, non_negative_least_squares, plan_patterns
 from candlemill.llm.queries import PACKING_TOKENIZER
-from candlemill.llm.token_ids import ID, Encoder
+from candlemill.llm.token_ids import ENDINGS, ID, LETTERS, Encoder
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -38,13 +40,16 @@ def checked_fill(pieces: list, rows: list[tuple], window: int) -> float:
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_remembering_words_changes_no_id(name, monkeypatch):
     rng = random.Random(1)
     fragments = [*"ab^^'sT1.É́ \x1c\x85 \n\t😀Σ", "<|endoftext|>"]
     texts = [text or "" for _, text in ODD_ROWS[:5]] + ["".join(rng.choices(fragments, k=12)) for _ in range(400)]
+    texts += ["".join(rng.choices(f"{LETTERS}{ENDINGS}{' ' * 20}", k=40)) for _ in range(200)] + ["Long" * 30 + "."] * 2
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 2000)
     encoder, tokenizer = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     for text in texts:
-        assert ids_of(*encoder.encode([text.encode()])) == tokenizer.encode(text, add_special_tokens=False).ids
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids_of(*encoder.encode(pa.array([text])).to_pylist()) == expected
 
 
 def test_combinations_fill_the_window_exactly():
