@@ -11,8 +11,11 @@ from candlemill.sources.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge from its parent to the parent's own smallest parent, if it has one."""
-    lowest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))
+    """Move each edge from its parent to the parent's own smallest parent, if it has one.
+
+    One parent may have most edges. Spark splits such a key only if neither side of the join ends in an aggregate.
+    """
+    lowest = materialize(edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest")))
     return edges.join(lowest, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
