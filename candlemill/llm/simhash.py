@@ -167,7 +167,8 @@ def _grouped_rows(documents: DataFrame, shingle_words: int, max_distance: int) -
     roots = connected_components(near_links(distinct, max_distance), "one", "other")
     linked = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     members = linked.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    firsts = members.groupBy("root").agg(F.min("first").alias("first"))
+    # Stored, because Spark can't split a huge group in a join straight after an aggregate.
+    firsts = stored(members.groupBy("root").agg(F.min("first").alias("first")), "group-firsts")
     return rows.join(members.drop("first").join(firsts, "root"), "fingerprint")
 
 
