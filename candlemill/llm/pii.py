@@ -1,8 +1,8 @@
 """Finding and masking personal data, by patterns and by a skip-chain conditional random field.
 
 The patterns find what its form gives away, and their spans always stay. The field takes them as evidence and adds
-names, street addresses, account numbers, local phone numbers and e-mail addresses in other alphabets. Its skip edges
-carry a label from the one mention that a cue announces to every like mention in the document.
+names, street addresses, account numbers, credentials, local phone numbers and e-mail addresses in other alphabets.
+Its skip edges carry a label from the one mention that a cue announces to every like mention in the document.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +19,7 @@ from candlemill.llm.pii_mentions import FEATURES, mention_graph
 from candlemill.llm.pii_patterns import PATTERNS, Span, pattern_spans
 from candlemill.llm.skip_chain import Field
 
-KINDS = (*PATTERNS, "name", "address", "account")
+KINDS = (*PATTERNS, "name", "address", "account", "credential")
 LABELS = (None, *KINDS)
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))

@@ -29,6 +29,7 @@ KIND_OF_FIELD = {
     "national_phone": "phone",
     "world_phone": "phone",
     "account_number": "account",
+    "secret": "credential",
     "email": "email",
     "accented_email": "email",
     "ip": "ip",
@@ -61,6 +62,9 @@ INTRODUCTIONS = [
     ("{phone} {world_phone}", []),
     ("{account} {account_number}", ["account_number"]),
     ("{account} number is {account_number}", ["account_number"]),
+    ("{login}={secret}", ["secret"]),
+    ("{login}: {secret}", []),
+    ("{login} is {secret}", ["secret"]),
     ("{email}", ["email"]),
     ("{residence}: {email}", []),
     ("{accented_email}", []),
@@ -77,6 +81,9 @@ HARMLESS = [
     "{shout}",
     "{shout} {thing}",
     "{count}",
+    "{count} {count} {count}",
+    "{count},{count}",
+    "{count} {serial}",
     "{serial}",
     "{any_cue} there",
     "{thing} {phone} there",
@@ -112,6 +119,7 @@ def _invent(draw: random.Random) -> dict[str, str]:
         "national_phone": f"{digits(3)} {local}",
         "world_phone": f"+1 ({digits(3)}) {local}",
         "account_number": draw.choice([digits(10), f"{digits(3)}-{digits(2)}-{digits(4)}", f"XX{digits(18)}"]),
+        "secret": f"{word().lower()}{digits(draw.choice([2, 12]))}",
         "email": f"{word().lower()}@example.org",
         "accented_email": f"{word().lower()}é@example.org",
         "ip": f"192.168.{draw.randint(0, 255)}.{draw.randint(0, 255)}",

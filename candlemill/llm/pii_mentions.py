@@ -27,6 +27,7 @@ CUES = {
     "residence": "address lives resides adresse wohnt habite dirección vive",
     "phone": "phone tel telephone mobile fax call telefon téléphone teléfono",
     "account": "account iban ssn passport konto reisepass compte passeport cuenta pasaporte dni",
+    "login": "password passphrase token passwort kennwort contraseña",
 }
 # After a full stop a cue announces nothing, unless it is one of these.
 ABBREVIATIONS = "mr mrs ms dr prof mme sra tel".split()
@@ -50,6 +51,7 @@ FEATURES = [
 
 # Numbers are alike if they end in the same digits, as a phone number does with and without its prefixes.
 TELLING_DIGITS = 7
+TELLING_LETTERS = 3
 
 
 def _flags(condition: pa.Array) -> np.ndarray:
@@ -119,9 +121,15 @@ class _Mentions:
         ]
         return np.array(rows, np.int64).reshape(-1, 2)
 
-    def chain_edges(self, cued: np.ndarray) -> np.ndarray:
-        """Neighbours that only a space parts. A word that is capitalised merely as it opens a sentence has none."""
-        left = np.flatnonzero(np.diff(self.places) == 1)
+    def chain_edges(self, cued: np.ndarray, patterned: np.ndarray) -> np.ndarray:
+        """Neighbours that only a space parts.
+
+        A pattern's span has its own borders, and a word may be capitalised merely because it opens a sentence, so
+        neither is chained.
+        """
+        open_ended = self.shapes != MAILBOX
+        open_ended[patterned] = False
+        left = np.flatnonzero((np.diff(self.places) == 1) & open_ended[:-1] & open_ended[1:])
         gaps = [self.text[end:start] for end, start in zip(self.ends[left].tolist(), self.starts[left + 1].tolist())]
         opening = _flags(pc.match_substring_regex(self.tokens.take(self.places[left] - 1), "[.!?]$"))
         spaced, bracketed = (np.array([gap == wanted for gap in gaps], bool) for wanted in (" ", ") "))
@@ -133,8 +141,8 @@ class _Mentions:
         """A number for each mention that like mentions of one text share, whatever their case, accents or prefix."""
         plain = pc.replace_substring_regex(pc.utf8_normalize(pc.utf8_lower(self.words), "NFD"), r"\pM", "")
         likeness = pc.if_else(self.shapes == LONG_NUMBER, pc.utf8_slice_codeunits(self.digits, -TELLING_DIGITS), plain)
-        slight = np.isin(self.shapes, [SHORT_NUMBER, DIGIT_GROUP]) | (self.ends - self.starts <= 2)
-        telling = ~slight & (_cues(self.words) < 0)
+        shortest = np.where(np.isin(self.shapes, [SHORT_NUMBER, DIGIT_GROUP]), TELLING_DIGITS - 1, TELLING_LETTERS)
+        telling = (self.ends - self.starts >= shortest) & (_cues(self.words) < 0)
         shared = self.owners * len(self.places) + likeness.dictionary_encode().indices.to_numpy()
         return np.where(telling, shared, -1 - np.arange(len(self.places)))
 
@@ -153,9 +161,10 @@ def mention_graph(texts: Sequence[str], patterned: Sequence[Sequence[Span]]) ->
     to_first = np.column_stack([firsts[things[to_previous[:, 1]]], to_previous[:, 1]])
     skips = np.concatenate([to_previous, to_first[to_first[:, 0] != to_previous[:, 0]]])
 
-    evidence = np.concatenate([*mentions.cue_features(), mentions.pattern_features(patterned)])
+    cued, matched = np.concatenate(list(mentions.cue_features())), mentions.pattern_features(patterned)
+    evidence = np.concatenate([cued, matched])
     features = np.concatenate([np.column_stack([np.arange(len(things)), mentions.shapes]), evidence])
     values = np.concatenate([1 / sizes[things], np.ones(len(evidence))])
-    graph = Graph(len(things), features, values, [mentions.chain_edges(evidence[:, 0]), skips])
+    graph = Graph(len(things), features, values, [mentions.chain_edges(cued[:, 0], matched[:, 0]), skips])
     origins = mentions.text_starts[mentions.owners]
     return graph, np.column_stack([mentions.owners, mentions.starts - origins, mentions.ends - origins])

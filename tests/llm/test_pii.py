@@ -44,11 +44,14 @@ MASKED = {
     "She lives at 12 Larkspur Street. Tel: (030) 1234567": "She lives at [ADDRESS]. Tel: ([PHONE]",
     "The account number is 123-45-6789, so quote 123456789.": "The account number is [ACCOUNT], so quote [ACCOUNT].",
     "😀 write to <renée.b@example.org> from 10.0.0.1": "😀 write to <[EMAIL]> from [IP]",
+    'set password="tulip42" and type tulip42': 'set password="[CREDENTIAL]" and type [CREDENTIAL]',
+    "see a@b.org Or +1 415 555 2671 Today": "see [EMAIL] Or [PHONE] Today",
     "Pay with 4111 1111 1111 1111, not 4111111111111112.": "Pay with [CARD], not 4111111111111112.",
 }
 HARMLESS = [
     "Yesterday Okafor flooded, and Okafor is a town.",
     "Nobody knew the name. Rivers rose in March 2021.",
+    "On 12/05/2020 at 10:30 they sold 1,250,000 units: 3 4 5 17 2345678.",
     "Chant Again " * 400,
     "BUY NOW!! " * 400,
     prose(3, 3000).title(),
