@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName, as_column
-from candlemill.sources.scratch import scratch_path
+from candlemill.sources.scratch import scratch_path, small_frame
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
+# The classes that a classifier can be asked to tell apart.
+MAX_LABELS = 256
+
 # Frequent English, German, French and Spanish words that open sentences without being names.
 FUNCTION_WORDS = frozenset(
     """
@@ -78,16 +81,19 @@ def uniform(*values: ColumnOrName) -> Column:
 
 
 def sample_per_label(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """A repeatable sample of at most ``max_rows`` distinct rows for each non-null label.
+    """A repeatable sample of at most ``max_rows`` distinct rows for each non-null label, each with its ``place``.
 
     Rows are thinned by their hash before the shuffle, so a label that holds most rows costs no more than another.
-    The labels must be few, because their counts are broadcast.
     """
-    rates = rows.groupBy(label).agg((1.25 * max_rows / F.count("*")).alias("_rate"))
+    counts = rows.groupBy(label).count()
+    sizes = counts.take(MAX_LABELS + 1)
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"The column {label} has more than {MAX_LABELS} labels.")
+    sized = rows.join(F.broadcast(small_frame(rows.sparkSession, sizes, counts.schema)), label)
     draw = uniform(*rows.columns)
-    thinned = rows.join(F.broadcast(rates), label).where(draw < F.col("_rate")).select(*rows.columns).distinct()
+    thinned = sized.where(draw * F.col("count") < 1.25 * max_rows).select(*rows.columns).distinct()
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    return thinned.withColumn("_place", place).where(F.col("_place") <= max_rows).drop("_place")
+    return thinned.withColumn("place", place).where(F.col("place") <= max_rows)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

@@ -41,9 +41,8 @@ FEATURES = 1 << FEATURE_BITS
 # The golden ratio in 32 bits, for multiplicative hashing.
 MIXER = np.uint32(0x9E3779B1)
 
-# The bounds of training: texts per language, texts on each side of one machine, and distinct labels.
+# The bound on the training texts of a language, and on those of either side of a machine.
 TEXTS_PER_LANGUAGE = 2000
-MAX_LANGUAGES = 256
 
 # The price of a margin violation, and when coordinate descent stops.
 COST = 1.0
@@ -52,6 +51,8 @@ TOLERANCE = 0.05
 
 TEXTS_AT_ONCE = 256
 
+EXAMPLES = "lang string, draw int, places binary, values binary"
+
 
 def features(text: str) -> np.ndarray:
     """The square roots of the shares of a text's hashed character 1- to 3-grams, which form a unit vector."""
@@ -139,8 +140,8 @@ def _sparse_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for row in map(features, batch["text"].to_pylist()):
             places.append(np.flatnonzero(row).astype(np.uint16).tobytes())
             values.append(row[row > 0].tobytes())
-        columns = [batch["lang"], pa.array(places, pa.binary()), pa.array(values, pa.binary())]
-        yield pa.record_batch(columns, names=["lang", "places", "values"])
+        sparse = [pa.array(column, pa.binary()) for column in (places, values)]
+        yield pa.record_batch([batch["lang"], batch["place"], *sparse], names=["lang", "draw", "places", "values"])
 
 
 def _fit_duel(key: tuple[pa.Scalar, ...], examples: pa.Table) -> pa.Table:
@@ -160,10 +161,8 @@ def fit_identifier(
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     sample = sample_per_label(usable, "lang", texts_per_language)
-    examples = stored(sample.mapInArrow(_sparse_features, "lang string, places binary, values binary"), "examples")
-    languages = sorted(row["lang"] for row in examples.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} language labels.")
+    examples = stored(sample.mapInArrow(_sparse_features, EXAMPLES), "examples")
+    languages = sorted(row["lang"] for row in examples.where("draw = 1").select("lang").collect())
 
     # The languages that stand for each class of each contest.
     entrants: dict[str | None, dict[str, list[str]]] = {}
@@ -173,14 +172,13 @@ def fit_identifier(
         entrants.setdefault(family, {})[language] = [language]
     duels = [(contest, sides) for contest, classes in entrants.items() for sides in combinations(classes.values(), 2)]
     roles = [
-        (language, machine, sign, len(side))
+        (language, machine, sign, max(1, texts_per_language // len(side)))
         for machine, (_, sides) in enumerate(duels)
         for sign, side in zip((1, -1), sides)
         for language in side
     ]
-    cast = small_frame(labelled.sparkSession, roles, "lang string, machine long, sign long, sharing long")
-    # The languages of one family share the bound of its side equally.
-    dealt = examples.join(F.broadcast(cast), "lang").where("pmod(xxhash64(values), sharing) = 0")
+    cast = small_frame(labelled.sparkSession, roles, "lang string, machine long, sign long, quota long")
+    dealt = examples.join(F.broadcast(cast), "lang").where("draw <= quota")
     spread = dealt.repartition(2 * len(duels) + 1, "machine")
     fitted = dict(spread.groupBy("machine").applyInArrow(_fit_duel, "machine long, weights binary").collect())
 

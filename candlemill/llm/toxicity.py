@@ -70,7 +70,9 @@ def _ballots(documents: DataFrame, known: DataFrame, mined: MinedTerms) -> tuple
 def _fit_linear(examples: DataFrame, vocabulary: list[str], documents: int) -> tuple[dict[str, float], float]:
     """Lasso logistic regression on soft labels: each example counts as both labels, weighted by its ``posterior``."""
     both_labels = "stack(2, 1D, count * posterior, 0D, count * (1 - posterior)) AS (label, weight)"
-    weighted = examples.selectExpr("terms", both_labels).coalesce(math.ceil(examples.count() / EXAMPLES_PER_TASK))
+    tasks = math.ceil(examples.count() / EXAMPLES_PER_TASK)
+    ordered = examples.coalesce(tasks).sortWithinPartitions("terms", "votes", "known")
+    weighted = ordered.selectExpr("terms", both_labels)
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True).transform(weighted)
     learner = LogisticRegression(
         weightCol="weight",

@@ -45,7 +45,7 @@ def found(spark, benchmark) -> list[tuple]:
     return tuples(report, "doc_id", "contaminated", "n_items", "item_id", "reparameterised")
 
 
-@pytest.mark.parametrize(("at", "case"), enumerate(CASES))
+@pytest.mark.parametrize(("at", "case"), list(enumerate(CASES)))
 def test_what_counts_as_a_leak(found, at, case):
     _, item, reparameterised = CASES[case]
     assert [row[1:] for row in found if row[0] == 100 + at] == [(bool(item), int(bool(item)), item, reparameterised)]

@@ -51,6 +51,12 @@ def test_fewer_than_two_languages(spark, rows, expected):
     assert tuples(identify_languages(documents(spark, [(1, "text")]), learned), "lang_pred", "score") == [expected]
 
 
+def test_one_text_of_each_language_is_enough_to_fit(spark):
+    rows = [(lang, prose(1, 200, lang)) for lang in SYLLABLES]
+    learned = fit_identifier(small_frame(spark, rows, LABELLED))
+    assert list(learned.predict([text for _, text in rows])[0]) == list(SYLLABLES)
+
+
 def test_a_machine_has_the_widest_margin():
     rows = [(np.array([0]), np.array([value])) for value in (2.0, 5.0, -2.0, -9.0)]
     weights = fit_machine(rows, np.array([1, 1, -1, -1]))
@@ -60,5 +66,5 @@ def test_a_machine_has_the_widest_margin():
 def test_a_sample_bounds_each_label_and_keeps_rare_ones_whole(spark):
     rows = spark.range(3000).selectExpr("if(id < 2990, 'common', 'rare') AS label", "id")
     sample = tuples(sample_per_label(rows, "label", 100))
-    assert [label for label, _ in sample] == ["common"] * 100 + ["rare"] * 10
+    assert [label for label, *_ in sample] == ["common"] * 100 + ["rare"] * 10
     assert tuples(sample_per_label(rows.repartition(3), "label", 100)) == sample
