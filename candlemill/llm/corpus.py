@@ -1,7 +1,9 @@
 """What the corpus operators share: row keys, folds, bounded samples and stored intermediate tables."""
 
 import os
+import pickle
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,21 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+class _WithItsCode:
+    """Turns back into the value that it wraps, also where this package isn't installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to each Python worker once, together with the code of its classes."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(as_column(text), F.lit(""))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import bound_batches, sample_per_label, stored
+from candlemill.llm.corpus import bound_batches, broadcast_model, sample_per_label, stored
 from candlemill.sources.scratch import small_frame
 
 UNDETERMINED = "und"
@@ -196,7 +196,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     Every input row gives one row, also where it is repeated or has a null id. Nothing is shuffled.
     """
     bound_batches(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(identifier)
+    shared = broadcast_model(documents.sparkSession, identifier)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

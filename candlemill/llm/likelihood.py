@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Words, bounded_runs
-from candlemill.llm.corpus import or_empty, stored
+from candlemill.llm.corpus import broadcast_model, or_empty, stored
 from candlemill.llm.lexicon import COMMON_WORDS, sum_over_words
 from candlemill.llm.unigram import Trie, Vocabulary, at_terminals
 
@@ -43,7 +43,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _scored_lexicon(texts: DataFrame, held_out: Column, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` with its ``uses``, its ``train_uses`` and the log10 ``marginal`` of its lattice."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(texts.sparkSession, vocabulary)
 
     def add_marginals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

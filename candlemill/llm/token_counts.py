@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Words, bounded_runs
-from candlemill.llm.corpus import bound_batches, or_empty
+from candlemill.llm.corpus import bound_batches, broadcast_model, or_empty
 from candlemill.llm.unigram import Trie, Vocabulary, at_terminals
 
 
@@ -32,7 +32,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Every input row gives one row, also where it is repeated or has a null id, so an empty table gives none.
     """
     bound_batches(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(documents.sparkSession, vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[run] for batch in batches for run in bounded_runs(batch["text"])):

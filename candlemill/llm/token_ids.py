@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from candlemill.llm.batches import Words, bounded_runs
-from candlemill.llm.corpus import or_empty
+from candlemill.llm.corpus import broadcast_model, or_empty
 
 # Ids are kept as a binary of little-endian unsigned 32-bit numbers, which a data loader can map as it is.
 ID = np.dtype("<u4")
@@ -137,7 +137,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id:
 
     The tokenizer file is read where the job is launched and sent to the executors from there.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
+    encoder = broadcast_model(documents.sparkSession, Encoder(tokenizer_path))
     end, schema = np.array([end_id], ID).tobytes(), to_arrow_schema(PIECES)
 
     def pieces_of(rows: pa.RecordBatch) -> Iterator[tuple]:
