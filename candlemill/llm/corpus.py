@@ -13,7 +13,7 @@ from candlemill.sources.scratch import scratch_path, small_frame
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 # The classes that a classifier can be asked to tell apart.
 MAX_LABELS = 256

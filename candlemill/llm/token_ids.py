@@ -25,10 +25,11 @@ PIECES = StructType(
     + [StructField("ids", BinaryType())]
 )
 
-# A worker remembers the ids of about this many bytes of the words that it meets first, which are the commoner ones.
-REMEMBERED_BYTES = 5 << 20
+# A worker remembers the ids of the words of its first runs of texts, which include the common ones.
+REMEMBERED_RUNS = 24
 
-# Bytes of text that go into the tokenizer at once.
+# Bytes of text that are split into words at once, and that go into the tokenizer at once.
+RUN_BYTES = 3 << 19
 CALL_BYTES = 4 << 10
 
 # A plain word is a run of Latin letters, its stem, and perhaps some punctuation.
@@ -54,16 +55,22 @@ class _Memory:
     """The ids of words, of which ``encode`` gets only those that are new."""
 
     def __init__(self, encode: Callable[[list[str]], pa.Array]):
-        self._encode, self._words, self._ids = encode, pa.array([""]), pa.array([b""])
+        self._encode, self._words, self._ids = encode, pa.chunked_array([[""]]), pa.chunked_array([[b""]])
 
     def ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each word."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, *_in_calls(self._encode, coded.dictionary[known:])])
-        kept = bounded_runs(coded.dictionary, REMEMBERED_BYTES)[0]
-        self._words, self._ids = coded.dictionary[kept], ids[kept]
-        return ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The memory is looked up in the batch and not the other way round, which keeps the hash table small.
+        places = pc.index_in(self._words, coded.dictionary)
+        known, recalled = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        unknown = np.flatnonzero(np.bincount(known, minlength=len(coded.dictionary)) == 0)
+        new_words = coded.dictionary.take(unknown)
+        new_ids = pa.concat_arrays(_in_calls(self._encode, new_words))
+        if len(unknown) and self._words.num_chunks < REMEMBERED_RUNS and new_words.nbytes <= RUN_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        row_of_code = np.argsort(np.concatenate([known, unknown]))
+        return pa.concat_arrays([*recalled.chunks, new_ids]).take(row_of_code[coded.indices.to_numpy()])
 
 
 class _StemEncoder:
@@ -148,7 +155,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id:
                 yield doc_id, start, len(piece), len(tokens), piece.tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[run] for batch in batches for run in bounded_runs(batch["text"])):
+        for rows in (batch[run] for batch in batches for run in bounded_runs(batch["text"], RUN_BYTES)):
             yield pa.record_batch(list(zip(*pieces_of(rows))), schema=schema)
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
