@@ -93,7 +93,9 @@ def mine_terms(labelled: DataFrame, max_terms: int) -> MinedTerms:
     words = F.arrow_udf(_words, "array<string>")(or_empty("text")).alias("words")
     texts = labelled.select("toxic", F.xxhash64("text").alias("source"), words)
     forms = f"if(length(word) < {STEM_LETTERS}, array(word), array(word, left(word, {STEM_LETTERS}) || '*'))"
-    uses = texts.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr("*", f"explode({forms}) AS term")
+    # Before a plain explode, Spark would filter out empty arrays by running the Python function a second time.
+    placed = texts.selectExpr("*", "posexplode_outer(words) AS (place, word)")
+    uses = placed.selectExpr("*", f"explode({forms}) AS term")
     contexts = ("source", "xxhash64(get(words, place - 1))", "xxhash64(get(words, place + 1))")
     varieties = [f"bit_count(bit_or(if(toxic = 1, shiftleft(1L, int({context} & 63)), 0)))" for context in contexts]
     evidence = F.least(*map(F.expr, varieties)).alias("evidence")
