@@ -107,7 +107,7 @@ def mine_terms(labelled: DataFrame, max_terms: int) -> MinedTerms:
         return MinedTerms(frozenset(), frozenset(), frozenset())
     base, share = toxic_uses / all_uses, F.col("toxic") / F.col("uses")
     divergence = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base) + 1e-300)
-    leaning = counts.where(share * (1 - base) >= MIN_LIFT * (1 - share) * base)
+    leaning = counts.where("evidence > 1").where(share * (1 - base) >= MIN_LIFT * (1 - share) * base)
     ranked = leaning.select("term", (F.col("evidence") / share * divergence).alias("surprise"))
     best = ranked.orderBy(F.desc("surprise"), "term").take(max_terms)
 
