@@ -82,6 +82,13 @@ def _visible_closes(loads: DataFrame) -> DataFrame:
     return timed.groupBy(*BAR_KEY, "load_day", "moments_passed").agg(*last).drop("load_day", "moments_passed")
 
 
+def _turning_points(closes: DataFrame) -> DataFrame:
+    """The versions with which a bar gets a close or loses it. They alone say which dates had one at any moment."""
+    priced = F.col("close").isNotNull()
+    priced_before = F.lag(priced, default=False).over(Window.partitionBy(*BAR_KEY).orderBy("loaded_at"))
+    return closes.withColumn("turns", priced != priced_before).where("turns").drop("turns")
+
+
 def _append_previous_close(bars: pa.Table, closes: pa.Table) -> pa.Table:
     """For one ticker's bars, find the latest earlier date that had a close at the bar's ``known_at``."""
     closes = closes.sort_by([("date", "ascending"), ("loaded_at", "ascending")])
@@ -103,15 +110,32 @@ def _append_previous_close(bars: pa.Table, closes: pa.Table) -> pa.Table:
     return bars.append_column("previous_date", previous["date"]).append_column("previous_close", previous["close"])
 
 
-def point_in_time_returns(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Each bar's return as it could be computed when its close first arrived, beside its final return."""
+def _with_previous_close(loads: DataFrame, closes: DataFrame) -> DataFrame:
+    """The bars of the loads, each with the date and close before it, as far as ``closes`` show them at ``known_at``."""
     bars = daily_return_pct(_first_known(loads)).select(
         *BAR_KEY, "known_at", "close_then", F.col("daily_return_pct").alias("return_final")
     )
-    ordinary, crowded = split_crowded(loads, ["ticker"], max_group_rows)
-    closes = _closes(ordinary) if crowded is None else _closes(ordinary).unionByName(_visible_closes(crowded))
-
     schema = schema_of(bars.schema.toNullable(), previous_date=DATE, previous_close=DOUBLE)
-    paired = bars.groupBy("ticker").cogroup(closes.groupBy("ticker")).applyInArrow(_append_previous_close, schema)
+    return bars.groupBy("ticker").cogroup(closes.groupBy("ticker")).applyInArrow(_append_previous_close, schema)
+
+
+def _with_previous_close_by_date(loads: DataFrame) -> DataFrame:
+    """The same for much-loaded tickers, of which one task gets only the turning points, to find the previous dates.
+
+    The closes of those dates are then joined bar by bar, so nightly reloads of a history add nothing to that task.
+    """
+    closes = materialize(_visible_closes(loads))
+    dated = _with_previous_close(loads, _turning_points(closes)).drop("previous_close")
+    versions = dated.join(closes.withColumnRenamed("date", "previous_date"), ["ticker", "previous_date"], "left")
+    seen_at = F.when(F.col("loaded_at") <= F.col("known_at"), F.col("loaded_at"))
+    return versions.groupBy(*dated.columns).agg(F.max_by("close", seen_at).alias("previous_close"))
+
+
+def point_in_time_returns(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Each bar's return as it could be computed when its close first arrived, beside its final return."""
+    ordinary, crowded = split_crowded(loads, ["ticker"], max_group_rows)
+    paired = _with_previous_close(ordinary, _closes(ordinary))
+    if crowded is not None:
+        paired = paired.unionByName(_with_previous_close_by_date(crowded))
     return_then = percent_change("close_then", "previous_close").alias("return_then")
     return paired.select(*BAR_KEY, "known_at", "close_then", "previous_date", return_then, "return_final")
