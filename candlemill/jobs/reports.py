@@ -64,7 +64,7 @@ def build_dashboard(warehouse: Warehouse, selections: DataFrame) -> None:
     store("return_vs_volatility", ["ticker"], dashboard.return_vs_volatility(warehouse.summary.read()))
 
     slices = dashboard.selection_slices(silver, selections)
-    kpis = store("kpis", ["selection_id"], dashboard.period_kpis(slices))
+    kpis = store("kpis", ["selection_id"], dashboard.selection_kpis(silver, selections))
     store("kpi_text", ["selection_id"], dashboard.format_kpis(kpis))
     store("price_trend", ["selection_id", "date"], dashboard.price_trend_series(slices))
     store("rsi_zones", ["selection_id", "date"], dashboard.rsi_zone_series(slices))

@@ -4,9 +4,9 @@ Panels take slices of finished silver, so that a date's values come from the tic
 is either one choice of tickers and dates (``slice_period``) or a table of them (``selection_slices``).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import named, stacked
@@ -16,7 +16,7 @@ from candlemill.functions.text import grouped_text, percent_text, price_text, sh
 from candlemill.operators.indicators import OVERBOUGHT, OVERSOLD, rsi_zone
 from candlemill.operators.ordering import with_position
 from candlemill.operators.silver import silver_prices
-from candlemill.operators.skew import join_requests
+from candlemill.operators.skew import as_lookup, join_requests
 from candlemill.schemas import BAR_KEY, BAR_VALUES, BARS
 
 
@@ -44,6 +44,25 @@ def slices_from_bars(bars: DataFrame, selections: DataFrame, columns: Sequence[s
     return selection_slices(silver_prices(selected, [*BAR_KEY, *columns]), selections)
 
 
+def _range_number() -> Column:
+    """One number for a selection's two dates, each in 32 bits. An open bound lies beyond every date."""
+    first = F.coalesce(F.unix_date("start_date"), F.lit(-(2**31))).cast("long")
+    last = F.coalesce(F.unix_date("end_date"), F.lit(2**31 - 1)).cast("long")
+    return F.shiftleft(first, 32) + (last + 2**31)
+
+
+def once_per_choice(selections: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``answer`` gives for the selections, worked out once for all that have the same ticker and dates.
+
+    It suits answers of a few rows per selection, led by ``selection_id`` and ``ticker``, such as ``period_kpis``.
+    """
+    numbered = selections.withColumn("range", _range_number())
+    choices = numbered.select(F.col("range").alias("selection_id"), "ticker", "start_date", "end_date").distinct()
+    answers = answer(choices)
+    shared = as_lookup(answers.withColumnRenamed("selection_id", "range"))
+    return numbered.select("selection_id", "ticker", "range").join(shared, ["ticker", "range"]).select(*answers.columns)
+
+
 def _selection(slices: DataFrame) -> list[str]:
     return ["selection_id"] if "selection_id" in slices.columns else []
 
@@ -87,6 +106,11 @@ def period_kpis(slices: DataFrame) -> DataFrame:
     )
 
 
+def selection_kpis(silver: DataFrame, selections: DataFrame) -> DataFrame:
+    """``period_kpis`` of every selection. A choice that many users make reads its bars once."""
+    return once_per_choice(selections, lambda choices: period_kpis(selection_slices(silver, choices)))
+
+
 def format_kpis(kpis: DataFrame) -> DataFrame:
     """The four headline figures as report text."""
     texts = named(

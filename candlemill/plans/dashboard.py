@@ -23,13 +23,17 @@ def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest price, return, volatility and mean volume of each selection, from stored silver."""
     silver = inputs.stored_silver(spark, data_dir).silver.read()
     selections = inputs.landed(spark, data_dir, "selections")
-    return dashboard.period_kpis(dashboard.selection_slices(silver, selections))
+    return dashboard.selection_kpis(silver, selections)
 
 
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's four headline figures as report text."""
-    slices = _slices(spark, data_dir, "close", "volume", "daily_return_pct")
-    return dashboard.format_kpis(dashboard.period_kpis(slices))
+    bars, selections = inputs.bars(spark, data_dir), inputs.landed(spark, data_dir, "selections")
+
+    def kpis(choices: DataFrame) -> DataFrame:
+        return dashboard.period_kpis(dashboard.slices_from_bars(bars, choices, ["close", "volume", "daily_return_pct"]))
+
+    return dashboard.format_kpis(dashboard.once_per_choice(selections, kpis))
 
 
 def period_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.operators import history, ordering, rolling, watchlists
+from candlemill.operators import dashboard, history, ordering, rolling, watchlists
 from candlemill.operators.quantiles import exact_medians, ranked_cells
 from candlemill.operators.skew import join_requests
 from candlemill.plans import analytics_sql, ingest_sql, inputs
@@ -84,6 +84,18 @@ def test_requests_for_one_ticker_are_spread_over_tasks(spark):
     assert max(Counter(task for *_, task in joined).values()) < len(joined) / 3
 
 
+def test_equal_selections_are_answered_once(spark):
+    choices = [("A", None, None), ("B", None, None), ("A", day(0), None), ("A", None, day(0)), ("A", day(0), day(0))]
+    rows = [(number, *choices[number % len(choices)]) for number in range(100)]
+    selections = small_frame(spark, rows, "selection_id long, ticker string, start_date date, end_date date")
+
+    def echo(asked):
+        assert asked.count() == len(choices)
+        return asked
+
+    assert tuples(dashboard.once_per_choice(selections, echo)) == rows
+
+
 def test_history_of_crowded_bars(spark, awkward_dir):
     versions = history.bar_version_history(inputs.landed(spark, awkward_dir, "price_bars"), max_group_rows=1)
     assert_same_rows(versions, run_sql(awkward_dir, ingest_sql.BAR_VERSION_HISTORY))
@@ -101,6 +113,19 @@ def test_point_in_time_returns_of_crowded_tickers(spark, awkward_dir):
     assert_same_rows(returns, run_sql(awkward_dir, ingest_sql.POINT_IN_TIME_RETURNS))
 
 
+@pytest.mark.parametrize("max_group_rows", [1, 1000])
+def test_point_in_time_returns_of_a_history_that_is_reloaded_nightly(spark, max_group_rows):
+    def close(date, night):
+        return None if (date, night) == (3, 4) else 100.0 + date + night / 4
+
+    loads = [load("A", date, close(date, night), 24 * night) for night in range(8) for date in range(night + 1)]
+    returns = by_date(history.point_in_time_returns(loads_frame(spark, loads), max_group_rows))
+    previous = dict(enumerate([0, 1, 2, 2, 4, 5, 6], 1))
+    assert returns["previous_date"] == [None, *map(day, previous.values())]
+    expected = [100 * (close(date, date) / close(before, date) - 1) for date, before in previous.items()]
+    assert returns["return_then"][1:] == pytest.approx(expected)
+
+
 def test_long_watchlists_are_worked_on_in_parts(spark, awkward_dir):
     returns, lists = inputs.returns(spark, awkward_dir), inputs.landed(spark, awkward_dir, "watchlists")
     correlations = watchlists.watchlist_correlations(returns, lists, part_size=3, block_size=3)
