@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import ColumnOrName
 from candlemill.llm.corpus import bound_batches, or_empty, sample_per_label, stored
 from candlemill.llm.label_model import UNKNOWN, LabelModel
-from candlemill.llm.toxicity_voters import FIXED_TERMS, MinedTerms, mine_terms, terms_in, voters
+from candlemill.llm.toxicity_voters import MinedTerms, mine_terms, terms_in, voters
 from candlemill.sources.scratch import small_frame
 
 THRESHOLD = 0.5
@@ -35,18 +35,20 @@ EXAMPLES_PER_TASK = 200_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the terms that a text has, with the label model and the voters that taught it."""
+    """A logistic model over the terms and marks of a text, with the label model and the voters that taught it."""
 
     weights: dict[str, float]
     intercept: float
+    abusive: frozenset[str]
     label_model: LabelModel
     voter_names: list[str]
 
     def score(self, text: ColumnOrName) -> Column:
         """The chance that a text is toxic. A null or empty text scores like one without any known term."""
         weight_of = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
-        terms = terms_in(text, self.weights)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + weight_of[term])))
+        terms = terms_in(text, self.weights, self.abusive)
+        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + F.zeroifnull(weight_of[term]))
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def _known_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def _known_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def _ballots(documents: DataFrame, known: DataFrame, mined: MinedTerms) -> tuple[DataFrame, list[str]]:
     """The ``count`` of all documents by their ``terms``, ``votes`` as bits and ``known`` label; and the voters."""
     texts = documents.select("doc_id", or_empty("text").alias("text"))
-    read = texts.withColumn("terms", terms_in("text", FIXED_TERMS | mined.candidates))
+    read = texts.withColumn("terms", terms_in("text", mined.vocabulary, mined.abusive))
     conditions = voters(mined, F.col("text"), F.col("terms"))
     votes = sum(F.shiftleft(fires.cast("int"), bit) for bit, fires in enumerate(conditions.values()))
     voted = read.select("doc_id", "terms", votes.alias("votes")).join(known, "doc_id", "left")
@@ -109,13 +111,15 @@ def fit_toxicity(
     votes = patterns[:, None] >> np.arange(len(names)) & 1
     label_model = LabelModel.fit(votes, counts, known_labels, first_guess=1 - 0.4 ** votes.sum(axis=1))
     if not patterns.any():
-        return ToxicityModel({}, math.log(label_model.prior / (1 - label_model.prior)), label_model, names)
-
-    chances = dict(zip(patterns.tolist(), label_model.posterior(votes).clip(1e-6, 1 - 1e-6).tolist()))
-    posteriors = small_frame(documents.sparkSession, list(chances.items()), "votes int, posterior double")
-    examples = ballots.join(F.broadcast(posteriors), "votes")
-    weights, intercept = _fit_linear(examples, sorted(FIXED_TERMS | mined.candidates), int(counts.sum()))
-    return ToxicityModel(weights, intercept, label_model, names)
+        log_odds = math.log(label_model.prior / (1 - label_model.prior))
+        return ToxicityModel({}, log_odds, mined.abusive, label_model, names)
+
+    chances = np.where(known_labels == UNKNOWN, label_model.posterior(votes), known_labels).clip(1e-6, 1 - 1e-6)
+    rows = list(zip(patterns.tolist(), known_labels.tolist(), chances.tolist()))
+    posteriors = small_frame(documents.sparkSession, rows, "votes int, known int, posterior double")
+    examples = ballots.join(F.broadcast(posteriors), ["votes", "known"])
+    weights, intercept = _fit_linear(examples, mined.vocabulary, int(counts.sum()))
+    return ToxicityModel(weights, intercept, mined.abusive, label_model, names)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

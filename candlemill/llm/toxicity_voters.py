@@ -1,6 +1,7 @@
 """The lexicons and patterns that vote on whether a text is toxic: fixed ones, and ones mined from labelled texts.
 
-A *term* is a word in lower case, or the *stem* of a longer word: its first letters and a star.
+A *term* is a word in lower case, or the *stem* of a longer word: its first letters and a star. Beside its terms,
+a text has *marks* that say how much of it is abuse, since one stray word in a long text differs from a tirade.
 """
 
 import math
@@ -45,6 +46,10 @@ PATTERNS = {
 
 FIXED_TERMS = frozenset().union(*LEXICONS.values(), *(words for words, _ in PATTERNS.values()))
 
+# A text has one abusive word, has several, or has them as less than one in SPARSE_WORDS of its words.
+MARKS = ONCE, REPEATED, SPARSE = "<once>", "<repeated>", "<sparse>"
+SPARSE_WORDS = 200
+
 # A mined term must be this many times more frequent in toxic texts than in the others.
 MIN_LIFT = 10
 
@@ -56,24 +61,45 @@ class MinedTerms(NamedTuple):
     likely: frozenset[str]
     candidates: frozenset[str]
 
+    @property
+    def abusive(self) -> frozenset[str]:
+        """The terms whose uses the marks count: the fixed lexicons, the sure terms and the likely words."""
+        return self.sure.union(self.likely - _stems_of(self.likely), *LEXICONS.values())
+
+    @property
+    def vocabulary(self) -> list[str]:
+        """Every term and mark that a voter or the classifier may look at."""
+        return sorted(self.candidates.union(self.abusive, FIXED_TERMS, MARKS))
+
+
+def _stems_of(terms: frozenset[str]) -> set[str]:
+    return {term for term in terms if term.endswith("*")}
+
 
 def _words(texts: pa.Array) -> pa.Array:
     """The runs of letters of each text, in lower case."""
     return pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " "))
 
 
-def terms_in(text: ColumnOrName, terms: Collection[str]) -> Column:
-    """Those of the terms that the whole text has, each once and in order; none for a null text."""
-    ordered = sorted(terms)
+def terms_in(text: ColumnOrName, terms: Collection[str], abusive: Collection[str]) -> Column:
+    """The given and the ``abusive`` terms of the whole text, and its marks, each once and in order; none for null."""
+    ordered = sorted({*terms, *abusive, *MARKS})
     stems = [term[:-1] if term.endswith("*") else None for term in ordered]
+    # The last entry answers for the words that are no term.
+    counts_as_abuse = np.array([*(term in abusive for term in ordered), False])
 
     def of_run(texts: pa.Array) -> pa.Array:
         lists = _words(texts)
         words, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-        found = []
+        found, is_abuse = [], np.zeros(len(words), bool)
         for forms, known in ((words, ordered), (pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), stems)):
             places = pc.index_in(forms, pa.array(known, texts.type)).fill_null(-1).to_numpy()
             found.append(np.column_stack([owners[places >= 0], places[places >= 0]]))
+            is_abuse |= counts_as_abuse[places]
+        uses = np.bincount(owners[is_abuse], minlength=len(texts))
+        sparse = (uses > 0) & (uses * SPARSE_WORDS < lists.value_lengths().to_numpy())
+        for mark, holds in ((ONCE, uses == 1), (REPEATED, uses > 1), (SPARSE, sparse)):
+            found.append(np.column_stack([np.flatnonzero(holds), np.full(holds.sum(), ordered.index(mark))]))
         owner, place = np.unique(np.concatenate(found), axis=0).T
         offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, pa.array(ordered, pa.string()).take(place))
@@ -119,22 +145,21 @@ def mine_terms(labelled: DataFrame, max_terms: int) -> MinedTerms:
 
 
 def voters(mined: MinedTerms, text: Column, terms: Column) -> dict[str, Column]:
-    """Each voter's condition for calling a text toxic, by name. ``terms`` are the fixed and mined ones that it has."""
+    """Each voter's condition for calling a text toxic, by name. ``terms`` are its terms and marks."""
 
     def hits(lexicon: Collection[str]) -> Column:
         return F.size(F.filter(terms, lambda term: F.array_contains(F.split(F.lit(" ".join(lexicon)), " "), term)))
 
-    def stems_of(lexicon: frozenset[str]) -> set[str]:
-        return {term for term in lexicon if term.endswith("*")}
-
-    sure_words = mined.sure - stems_of(mined.sure)
+    sure_words, repeated = mined.sure - _stems_of(mined.sure), F.array_contains(terms, REPEATED)
     return {
         **{name: hits(words) > 0 for name, words in LEXICONS.items()},
         "sure_word": hits(sure_words) > 0,
-        "sure_stem": hits(stems_of(mined.sure)) > 0,
-        "likely_word": hits(mined.likely - stems_of(mined.likely)) > 0,
-        "likely_stem": hits(stems_of(mined.likely)) > 0,
+        "sure_stem": hits(_stems_of(mined.sure)) > 0,
+        "likely_word": hits(mined.likely - _stems_of(mined.likely)) > 0,
+        "likely_stem": hits(_stems_of(mined.likely)) > 0,
         "piling_on": hits(sure_words.union(*LEXICONS.values())) > 1,
+        "repeated": repeated,
+        "sustained": repeated & ~F.array_contains(terms, SPARSE),
         **{name: (hits(words) > 0) & text.rlike(pattern) for name, (words, pattern) in PATTERNS.items()},
         "masked_word": text.contains("*") & text.rlike(r"(?i)\b(?:f\*{1,2}c?k|sh\*t|s\*\*t|b\*tch|a\*\*hole)"),
     }

@@ -7,6 +7,7 @@ import pytest
 
 from candlemill.llm.label_model import UNKNOWN, LabelModel
 from candlemill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from candlemill.llm.toxicity_voters import ONCE, REPEATED, SPARSE, terms_in
 from candlemill.sources.scratch import small_frame
 from tests.helpers import tuples
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, in_order, prose
@@ -67,6 +68,14 @@ def test_odd_rows_stay_and_abuse_at_the_end_of_a_long_text_is_found(spark, model
     assert tuples(kept, "doc_id", "text") == in_order(ODD_ROWS)
 
 
+def test_marks_count_each_abusive_word_once_and_against_the_length(spark):
+    texts = [None, "you there", "Grobnak!", "zurl zurl", f"zurl {prose(1, 500)} grobnaks"]
+    terms = terms_in("text", ["you"], ["zurl", "grobnak", "grobn*"]).alias("terms")
+    found = dict(documents(spark, enumerate(texts)).select("doc_id", terms).collect())
+    expected = [[], ["you"], [ONCE, "grobn*", "grobnak"], [REPEATED, "zurl"], [REPEATED, SPARSE, "grobn*", "zurl"]]
+    assert found == dict(enumerate(expected))
+
+
 def test_the_fixed_voters_teach_without_any_label(spark):
     corpus = documents(spark, CORPUS)
     scored = tuples(score_toxicity(corpus, fit_toxicity(corpus, small_frame(spark, [], LABELS))))
