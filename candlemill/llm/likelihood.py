@@ -2,6 +2,10 @@
 
 No piece spans white space, so a document's lattice is a chain of word lattices, and its marginal probability is the
 product of theirs. Each distinct word's lattice is therefore summed only once for the whole corpus.
+
+The model is learned from the training documents. A word that occurs in them is also a piece of its own, which is one
+more way through its lattice. The vocabulary's pieces, which spell all other words, are weighted by
+expectation-maximisation.
 """
 
 import math
@@ -16,10 +20,15 @@ from pyspark.sql import functions as F
 from candlemill.llm.batches import Words, bounded_runs
 from candlemill.llm.corpus import broadcast_model, or_empty, stored
 from candlemill.llm.lexicon import COMMON_WORDS, sum_over_words
-from candlemill.llm.unigram import Trie, Vocabulary, at_terminals
+from candlemill.llm.unigram import TRIE_BYTES, Trie, Vocabulary, at_terminals
 
 WORD_COUNTS = "word string, uses long, train_uses long"
 
+# What each training word gives up of its count, for words that are spelled in pieces (Ney, Essen and Kneser, 1994).
+DISCOUNT = 0.75
+
+FITTING_PASSES = 2
+
 
 def log_marginals(trie: Trie, vocabulary: Vocabulary) -> np.ndarray:
     """The forward recursion in log space: for each prefix, the summed probability of all its segmentations."""
@@ -29,6 +38,34 @@ def log_marginals(trie: Trie, vocabulary: Vocabulary) -> np.ndarray:
     return forward
 
 
+def expected_uses(trie: Trie, vocabulary: Vocabulary) -> np.ndarray:
+    """How often the trie's words use each piece, and last the byte tokens, with segmentations weighted by chance."""
+    forward, uses = log_marginals(trie, vocabulary), np.zeros(vocabulary.piece_states.max(initial=0) + 1)
+    passing = np.bincount(trie.terminals, minlength=trie.size).astype(float)
+    for level in reversed(list(trie.lattice(vocabulary))):
+        shares = passing[level.targets] * np.exp(forward[level.sources] + level.scores - forward[level.targets])
+        np.add.at(passing, level.sources, shares)
+        np.add.at(uses, level.states, shares * level.tokens)
+    return uses[np.append(vocabulary.piece_states, 0)]
+
+
+def fit_pieces(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
+    """The same pieces after one pass of expectation-maximisation over every ``word``."""
+    shared = broadcast_model(words.sparkSession, vocabulary)
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(len(shared.value.scores) + 1)
+        for ordered in (batch["word"].sort() for batch in batches):
+            for run in bounded_runs(ordered, TRIE_BYTES):
+                uses += expected_uses(Trie(ordered[run]), shared.value)
+        yield pa.record_batch([np.flatnonzero(uses), uses[uses > 0]], names=["piece", "uses"])
+
+    totals = words.select("word").mapInArrow(count_pieces, "piece long, uses double").groupBy("piece").sum("uses")
+    uses = dict(zip(*totals.toArrow().to_pydict().values()))
+    counts = {piece: uses.get(number, 0) for number, piece in enumerate(vocabulary.scores)}
+    return Vocabulary.from_counts(counts, uses.get(len(counts), 0))
+
+
 def _lowered_words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
@@ -42,7 +79,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _scored_lexicon(texts: DataFrame, held_out: Column, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` with its ``uses``, its ``train_uses`` and the log10 ``marginal`` of its lattice."""
+    """Each distinct ``word`` with its ``uses``, its ``train_uses`` and the log10 ``marginal`` of its lattice.
+
+    The pieces are fitted on each training word once, because unseen words resemble rare words more than common ones.
+    """
+    partial = texts.select("text", (~held_out).alias("trains")).mapInArrow(_count_words, WORD_COUNTS)
+    counts = partial.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("train_uses").alias("train_uses"))
+    in_order = stored(counts.sortWithinPartitions("word"), "word-counts")
+    for _ in range(FITTING_PASSES):
+        vocabulary = fit_pieces(in_order.where("train_uses > 0"), vocabulary)
     shared = broadcast_model(texts.sparkSession, vocabulary)
 
     def add_marginals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,22 +95,28 @@ def _scored_lexicon(texts: DataFrame, held_out: Column, vocabulary: Vocabulary)
             marginals = at_terminals(batch["word"], lambda trie: log_marginals(trie, shared.value))
             yield batch.append_column("marginal", pa.array(marginals / math.log(10)))
 
-    partial = texts.select("text", (~held_out).alias("trains")).mapInArrow(_count_words, WORD_COUNTS)
-    counts = partial.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("train_uses").alias("train_uses"))
-    in_order = counts.sortWithinPartitions("word")
     return stored(in_order.mapInArrow(add_marginals, f"{WORD_COUNTS}, marginal double"), "lexicon")
 
 
+def _word_score(train_words: int, distinct_words: int) -> Column:
+    """The log10 probability of a word of the lexicon: as one piece, if it is a training word, or spelled out."""
+    if not train_words:
+        return F.col("marginal")
+    spelled = F.col("marginal") + math.log10(DISCOUNT * distinct_words / train_words)
+    whole = (F.col("train_uses") - DISCOUNT) / train_words
+    return F.when(whole > 0, F.log10(whole + F.pow(10.0, spelled))).otherwise(spelled)
+
+
 def score_documents(
     documents: DataFrame, vocabulary: Vocabulary, held_out: Column, common_words: int = COMMON_WORDS
 ) -> DataFrame:
     """Each document's log10 probability as ``score``, beside that of a word-count model as ``base_score``.
 
-    A text's tokens are its words, with A to Z in lower case, and then one end. For ``score``, the vocabulary's own
-    scores weight all segmentations of the words, and the training documents give the chance that a text ends at
-    any token. ``base_score`` uses the add-one frequencies of whole tokens in the training documents, which are
-    those for which the condition ``held_out`` on ``doc_id`` is false. The other columns are ``doc_id``, ``held_out``,
-    ``n_tokens``, ``n_known`` (tokens seen in training) and ``train_tokens``.
+    A text's tokens are its words, with A to Z in lower case, and then one end. ``score`` sums over all segmentations
+    of the words. The chances of the pieces, of whole words and of the end are learned from the training documents,
+    which are those for which the condition ``held_out`` on ``doc_id`` is false. ``base_score`` uses their add-one
+    frequencies of whole tokens; to it all unseen words are one token, which it doesn't have to spell. The other
+    columns are ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training) and ``train_tokens``.
 
     A null or empty text is its end alone. Sums are in log space, so no text is too long. Every input row gives one
     row and counts in training, also where it is repeated or has a null id; an empty table gives none.
@@ -77,7 +128,8 @@ def score_documents(
     train_tokens, distinct_tokens = train_words + ends, distinct_words + (ends > 0)
     stop = (ends + 1) / (train_tokens + 2)
 
-    figures = {"words": F.lit(1), "known": seen > 0, "log_count": F.log10(seen + 1), "marginal": F.col("marginal")}
+    marginal = _word_score(train_words, distinct_words)
+    figures = {"words": F.lit(1), "known": seen > 0, "log_count": F.log10(seen + 1), "marginal": marginal}
     sums = sum_over_words(texts, _lowered_words, lexicon.withColumns(figures), list(figures), common_words)
     n_tokens = F.col("words").cast("long") + 1
     base_score = F.col("log_count") + math.log10(ends + 1) - n_tokens * math.log10(train_tokens + distinct_tokens + 1)

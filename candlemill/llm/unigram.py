@@ -23,6 +23,9 @@ CODE_POINT_BITS = 21
 # Alphabetically adjacent words of about this many bytes share one trie.
 TRIE_BYTES = 1 << 18
 
+# Added to the count of every piece. It keeps unused ones possible, and is small because most of a vocabulary is unused.
+ADDED_USES = 0.01
+
 
 class Vocabulary:
     """Pieces with natural-log probabilities. A character that is no piece is spelled in byte tokens."""
@@ -35,6 +38,7 @@ class Vocabulary:
         moves = sorted((state[ending[1:]] << CODE_POINT_BITS | ord(ending[0]), state[ending]) for ending in endings[1:])
         self._moves, self._targets = np.array([*moves, (np.iinfo(np.int64).max, 0)]).T.copy()
         self._state_scores = np.array([scores.get(ending, -np.inf) for ending in endings])
+        self.piece_states = np.array([state[piece] for piece in scores], np.int64)
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "Vocabulary":
@@ -56,6 +60,13 @@ class Vocabulary:
         log_total = math.log(sum(map(math.exp, scores.values())) + 256 * math.exp(lowest))
         return cls({piece: score - log_total for piece, score in scores.items()}, lowest - log_total)
 
+    @classmethod
+    def from_counts(cls, counts: Mapping[str, float], bytes_used: float = 0) -> "Vocabulary":
+        """The pieces and the 256 byte tokens by their smoothed frequencies. The bytes share their count evenly."""
+        total = sum(counts.values()) + bytes_used + ADDED_USES * (len(counts) + 256)
+        scores = {piece: math.log((count + ADDED_USES) / total) for piece, count in counts.items()}
+        return cls(scores, math.log((bytes_used / 256 + ADDED_USES) / total))
+
     def read_back(self, states: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put a character before each ending. Gives the new states, 0 where no piece ends so, and their scores."""
         wanted = states << CODE_POINT_BITS | characters
@@ -65,7 +76,10 @@ class Vocabulary:
 
 
 class Level(NamedTuple):
-    """The ``nodes`` of one depth and the pieces that end there, ordered by node; each node's begin at ``firsts``."""
+    """The ``nodes`` of one depth and the pieces that end there, ordered by node; each node's begin at ``firsts``.
+
+    ``states`` name the pieces as the vocabulary's automaton does, with 0 for a character that is spelled in bytes.
+    """
 
     nodes: slice
     firsts: np.ndarray
@@ -73,6 +87,7 @@ class Level(NamedTuple):
     targets: np.ndarray
     scores: np.ndarray
     tokens: np.ndarray
+    states: np.ndarray
 
 
 class Trie:
@@ -99,15 +114,15 @@ class Trie:
         self._level_starts = np.cumsum(np.append(1, np.bincount(depths[made]))).tolist()
 
     def _pieces(self, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
-        """Every piece on a path of the trie as its source node, target node, score and tokens, shortest first."""
+        """Every piece on a path of the trie as its source, target, score, tokens and state, shortest first."""
         targets = sources = np.arange(1, self.size)
         states, scores = vocabulary.read_back(np.zeros_like(targets), self._characters[targets])
         unknown = targets[scores == -np.inf]
         sizes = 1 + np.searchsorted([0x80, 0x800, 0x10000], self._characters[unknown], "right")
-        yield self._parents[unknown], unknown, sizes * vocabulary.byte_score, sizes
+        yield self._parents[unknown], unknown, sizes * vocabulary.byte_score, sizes, np.zeros_like(sizes)
         while len(targets):
             sources, whole = self._parents[sources], np.flatnonzero(scores > -np.inf)
-            yield sources[whole], targets[whole], scores[whole], np.ones_like(whole)
+            yield sources[whole], targets[whole], scores[whole], np.ones_like(whole), states[whole]
             longer = np.flatnonzero((states > 0) & (sources > 0))
             sources, targets = sources[longer], targets[longer]
             states, scores = vocabulary.read_back(states[longer], self._characters[sources])
@@ -116,12 +131,12 @@ class Trie:
         """The levels from the root down, so that every piece starts at a node of an earlier level."""
         columns = [np.concatenate(parts) for parts in zip(*self._pieces(vocabulary))]
         by_target = np.argsort(columns[1], kind="stable")
-        sources, targets, scores, tokens = (column[by_target] for column in columns)
-        firsts = np.cumsum(np.append(0, np.bincount(targets, minlength=self.size)))
+        columns = [column[by_target] for column in columns]
+        firsts = np.cumsum(np.append(0, np.bincount(columns[1], minlength=self.size)))
         for start, stop in zip(self._level_starts, self._level_starts[1:]):
             own = slice(firsts[start], firsts[stop])
             nodes = slice(start, stop)
-            yield Level(nodes, firsts[nodes] - own.start, sources[own], targets[own], scores[own], tokens[own])
+            yield Level(nodes, firsts[nodes] - own.start, *(column[own] for column in columns))
 
 
 def at_terminals(words: pa.Array, forward: Callable[[Trie], np.ndarray]) -> np.ndarray:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import tokenizer_file
-from candlemill.llm.likelihood import log_marginals, score_documents
+from candlemill.llm.likelihood import DISCOUNT, FITTING_PASSES, log_marginals, score_documents
 from candlemill.llm.queries import SUBWORD_VOCABULARY
 from candlemill.llm.token_counts import count_tokens, likeliest_token_counts
 from candlemill.llm.unigram import WORD_START, Trie, Vocabulary, at_terminals
@@ -52,6 +52,25 @@ def from_the_end(word: str, vocabulary: Vocabulary) -> tuple[int, float]:
     return best[0][1], total[0]
 
 
+def refitted(words: set[str], vocabulary: Vocabulary) -> Vocabulary:
+    """One pass of expectation-maximisation, word by word and without a trie."""
+    uses, bytes_used = dict.fromkeys(vocabulary.scores, 0.0), 0.0
+    for text in (WORD_START + word for word in words):
+        begun = [first_pieces(text[at : at + 16], vocabulary) for at in range(len(text))]
+        rest, reached = {len(text): 0.0}, Counter({0: 1.0})
+        for at in reversed(range(len(text))):
+            rest[at] = np.logaddexp.reduce([score + rest[at + end] for end, score, _ in begun[at]])
+        for at, pieces in enumerate(begun):
+            for end, score, tokens in pieces:
+                share = reached[at] * math.exp(score + rest[at + end] - rest[at])
+                reached[at + end] += share
+                if text[at : at + end] in uses:
+                    uses[text[at : at + end]] += share
+                else:
+                    bytes_used += share * tokens
+    return Vocabulary.from_counts(uses, bytes_used)
+
+
 def words_of(text: bytes) -> list[str]:
     return [word.decode() for word in text.split()]
 
@@ -92,7 +111,16 @@ def test_scores_are_the_same_whether_words_are_broadcast_or_joined(spark, vocabu
     rows = [*ODD_ROWS, (9, f"UNSEEN {prose(5, 30).upper()} ünï")]
     split = [(doc_id, words_of((text or "").encode().lower())) for doc_id, text in rows]
     counts = Counter(token for doc_id, words in split if doc_id != 9 for token in [*words, None])
-    marginals = {word: from_the_end(word, vocabulary)[1] for word in {word for _, words in split for word in words}}
+    fitted, known, train_words = vocabulary, set(counts) - {None}, counts.total() - counts[None]
+    for _ in range(FITTING_PASSES):
+        fitted = refitted(known, fitted)
+
+    def marginal(word: str) -> float:
+        spelled = math.log(DISCOUNT * len(known)) + from_the_end(word, fitted)[1]
+        whole = math.log(counts[word] - DISCOUNT) if word in known else -math.inf
+        return np.logaddexp(whole, spelled) - math.log(train_words)
+
+    marginals = {word: marginal(word) for word in {word for _, words in split for word in words}}
     total, stop = counts.total(), (counts[None] + 1) / (counts.total() + 2)
 
     def figures(words: list[str]) -> tuple:
@@ -106,6 +134,13 @@ def test_scores_are_the_same_whether_words_are_broadcast_or_joined(spark, vocabu
     assert tuples(scored) == [pytest.approx(row, abs=1e-6) for row in expected]
 
 
+def test_held_out_texts_score_about_as_well_as_by_word_counts(spark, vocabulary):
+    rows = [(doc_id, prose(doc_id, 400)) for doc_id in range(70)]
+    scored = score_documents(documents(spark, rows), vocabulary, F.col("doc_id") % 7 == 2).where("held_out")
+    score, base_score = scored.agg(F.sum("score"), F.sum("base_score")).first()
+    assert 1.1 * base_score < score < 0
+
+
 def test_scores_without_anything_to_learn_from(spark):
     assert tuples(score_documents(documents(spark, [(1, None)]), TINY, F.lit(True))) == [
         (1, True, 1, 0, 0, 0, math.log10(0.5))
