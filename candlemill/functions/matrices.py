@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from candlemill.functions.packed import points_of
+
 # Matrix cells that are worked on at once when pairs are computed one by one; small enough for the CPU cache.
 CELLS_AT_ONCE = 2**15
 
@@ -17,13 +19,12 @@ SKETCH_ERROR = 1.01 * 2**-8
 
 
 def to_matrix(series: pa.Array | pa.ChunkedArray, days: np.ndarray | None = None) -> np.ndarray:
-    """Lists of (day, value) as a matrix with a column for each of the ``days``, or each that occurs."""
-    points = pc.list_flatten(series)
-    day = pc.struct_field(points, "day")
+    """Series, packed or not, as a matrix with a column for each of the ``days``, or each that occurs."""
+    lengths, day, values = points_of(series)
+    day = pa.array(day)
     columns = pc.unique(day).sort() if days is None else pa.array(days, day.type)
-    owner = np.repeat(np.arange(len(series)), pc.list_value_length(series).to_numpy())
     matrix = np.full((len(series), len(columns)), np.nan)
-    matrix[owner, pc.index_in(day, columns).to_numpy()] = pc.struct_field(points, "value").to_numpy()
+    matrix[np.repeat(np.arange(len(series)), lengths), pc.index_in(day, columns).to_numpy()] = values
     return matrix
 
 

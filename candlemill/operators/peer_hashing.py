@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.matrices import to_matrix
+from candlemill.functions.packed import packed
 from candlemill.sources.scratch import materialize
 
 PERIOD_DAYS = 182
@@ -57,14 +58,15 @@ def _bucket_codes(returns: pa.Array, tables: int, planes: int, seed: int) -> pa.
 
 
 def _hashed(points: DataFrame, tables: int, planes: int, seed: int) -> DataFrame:
-    """Each ticker's ``returns`` in each ``frame``, once per hash ``table``, with their bucket ``code`` there."""
+    """Each ticker's packed ``returns`` in each ``frame``, once per hash ``table``, with their bucket ``code`` there."""
 
     @F.arrow_udf("array<bigint>")
     def codes(returns: pa.Array) -> pa.Array:
         return _bucket_codes(returns, tables, planes, seed)
 
     returns = F.expr("collect_list(named_struct('day', slot, 'value', value)) AS returns")
-    hashed = materialize(points.groupBy("ticker", "frame").agg(returns).withColumn("codes", codes("returns")))
+    framed = points.groupBy("ticker", "frame").agg(returns)
+    hashed = materialize(framed.withColumns({"codes": codes("returns"), "returns": packed("returns")}))
     return hashed.selectExpr("ticker", "frame", "returns", "posexplode(codes) AS (table, code)")
 
 

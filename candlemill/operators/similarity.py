@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.matrices import pair_correlations, to_matrix
+from candlemill.functions.packed import packed
 from candlemill.operators.components import connected_components
+from candlemill.operators.ordering import with_position
 from candlemill.operators.peer_hashing import BUCKET, BUCKET_SIZE, hashed_returns
 from candlemill.operators.screening import SCREENING_BLOCK_SIZE, screened_tiles
 from candlemill.operators.tiles import BLOCK_SIZE, MIN_COMMON_DAYS, TILE, return_series, tile_links, tiled
@@ -16,6 +18,9 @@ from candlemill.sources.scratch import materialize
 NOMINATION_SLACK = 0.05
 NOMINATION_DAYS = 8
 
+# Whole series meet in blocks that are this many times as large as those of a bucket, so that they are copied less.
+SERIES_BLOCK_FACTOR = 4
+
 LINK_SUMMARY = "ticker string, reaches string, links bigint"
 PEERS = "ticker string, peer string, common_days bigint, correlation double"
 
@@ -70,6 +75,20 @@ def _best_peers(tile: pa.Table, threshold: float, min_days: int, peers: int) ->
     return pa.table(columns, names=["ticker", "peer", "common_days", "correlation"])
 
 
+def neighbourhood_tiles(neighbours: DataFrame, block_size: int) -> DataFrame:
+    """Per ``TILE``, each ``ticker`` that shares a neighbourhood with one of the other block, and its own ``block``.
+
+    A ticker is in a neighbourhood for nearly every frame and hash table, and they overlap. It goes to a tile once,
+    however many of them it shares there. Tickers with the same first neighbourhood are put into the same blocks.
+    """
+    homes = neighbours.groupBy("ticker").agg(F.min("reaches").alias("home"))
+    blocks = with_position(homes, ["home", "ticker"]).selectExpr("ticker", f"(position - 1) div {block_size} AS block")
+    members = neighbours.join(blocks, "ticker")
+    partners = members.selectExpr("reaches", "block AS partner").distinct()
+    tile = ["least(block, partner) AS low_block", "greatest(block, partner) AS high_block"]
+    return members.join(partners, "reaches").selectExpr(*tile, "block", "ticker").distinct()
+
+
 def similar_tickers(
     silver: DataFrame,
     peers: int = 5,
@@ -82,8 +101,8 @@ def similar_tickers(
     """Up to ``peers`` tickers that correlate most with each ticker, at ``threshold`` or more.
 
     Tickers that share a hash bucket and correlate there join the neighbourhood of the first among them. Whole
-    series are then compared within each neighbourhood, so the reported figures are exact, though a few pairs can be
-    missed. Candidates are neither capped nor listed as pairs: every step gives a few rows per ticker.
+    series are then compared in the tiles that neighbourhoods span, so the reported figures are exact, though a few
+    pairs can be missed. Candidates are neither capped nor listed as pairs, and no two series are compared twice.
     """
     series = materialize(return_series(silver).where(F.size("returns") >= min_days))
 
@@ -92,10 +111,10 @@ def similar_tickers(
 
     buckets = tiled(hashed_returns(series, threshold, bucket_size, seed), BUCKET, block_size)
     neighbours = materialize(buckets.applyInArrow(nominate, LINK_SUMMARY).select("ticker", "reaches").distinct())
-    neighbourhoods = tiled(neighbours.join(series, "ticker"), ["reaches"], block_size)
-    found = neighbourhoods.applyInArrow(lambda tile: _best_peers(tile, threshold, min_days, peers), PEERS)
+    tiles = neighbourhood_tiles(neighbours, SERIES_BLOCK_FACTOR * block_size)
+    sent = tiles.join(series.withColumn("returns", packed("returns")).hint("merge"), "ticker")
+    pairs = sent.groupBy(*TILE).applyInArrow(lambda tile: _best_peers(tile, threshold, min_days, peers), PEERS)
 
-    pairs = found.groupBy("ticker", "peer", "common_days").agg(F.max("correlation").alias("correlation"))
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
     ranked = pairs.select("ticker", "peer", place.alias("place"), "common_days", "correlation")
     return ranked.where(F.col("place") <= peers)

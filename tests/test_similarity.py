@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from candlemill.functions.packed import pack, unpack
 from candlemill.models.factor import market_factor_loadings
 from candlemill.operators.components import connected_components
 from candlemill.operators.peer_hashing import BUCKET_SIZE, hash_shape
 from candlemill.operators.screening import screened_tiles
-from candlemill.operators.similarity import correlation_groups, similar_tickers
+from candlemill.operators.similarity import correlation_groups, neighbourhood_tiles, similar_tickers
 from candlemill.operators.tiles import return_series
 from candlemill.plans import analytics, analytics_sql
 from candlemill.sources.scratch import small_frame
@@ -104,6 +105,22 @@ def test_a_large_market_at_the_default_settings(spark):
     assert recall_of(similar_tickers(returns_frame(spark, returns)), returns) >= 0.95
 
 
+def test_a_series_goes_to_a_tile_once_however_many_neighbourhoods_it_is_in(spark):
+    rows = [(f"{group}{at}", f"{group}{other}") for group in "AB" for at in range(10) for other in range(10)]
+    sent = tuples(neighbourhood_tiles(small_frame(spark, rows, "ticker string, reaches string"), block_size=5))
+    assert {row[:2] for row in sent} == {(0, 0), (0, 1), (1, 1), (2, 2), (2, 3), (3, 3)}
+    assert len(sent) == 2 * 20
+
+
+@pytest.mark.parametrize(("odd", "bytes_a_day"), [(-99.9999, 3), (1 / 3, 9), (1e300, 9), (np.inf, 9), (np.nan, 9)])
+def test_packed_series_are_small_and_exact(odd, bytes_a_day):
+    days = np.arange(-700, 2100)[np.arange(2800) % 7 < 5]
+    values = np.append(np.random.default_rng(5).normal(0, 2, len(days) - 1).round(4), odd)
+    series = pack(days[::-1], values[::-1])
+    np.testing.assert_equal(unpack(series), (days, values))
+    assert len(series) < bytes_a_day * len(days)
+
+
 def test_hashing_work_grows_more_slowly_than_the_number_of_pairs():
     (few_tables, _), (many_tables, planes) = hash_shape(10_000, 2000, 0.7), hash_shape(1_000_000, 2000, 0.7)
     assert many_tables < 10 * few_tables
