@@ -4,7 +4,6 @@ Tickers are hashed into blocks of bounded size, and a tile is a pair of blocks.
 of one tile once, however many of its pairs it looks at, so no row per pair and day is ever shuffled.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -66,15 +65,13 @@ def _correlate_listed(pairs: pa.Table, series: pa.Table) -> pa.Table:
     return found.append_column("correlation", pa.array(correlation, from_pandas=True))
 
 
-def correlate_pairs(pairs: DataFrame, series: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def correlate_pairs(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """``common_days`` and ``correlation`` of distinct pairs ``ticker_a``, ``ticker_b`` that both have a series.
 
-    The correlation is null if either side is constant. A series goes only to the tiles that need it, and a
-    ticker that is in most pairs is spread over all tiles of its block. Both inputs are read twice.
+    The correlation is null if either side is constant. The pairs of one ``batch`` are computed together, and a
+    series goes once to each batch that needs it. ``pairs`` is read twice.
     """
-    blocks = F.lit(max(1, math.ceil(series.count() / block_size)))
-    placed = pairs.withColumns(_tile(_block("ticker_a", blocks), _block("ticker_b", blocks)))
-    needed = placed.select(*TILE, F.explode(F.array("ticker_a", "ticker_b"))).toDF(*TILE, "ticker")
-    sent = needed.distinct().join(series, "ticker")
+    needed = pairs.select("batch", F.explode(F.array("ticker_a", "ticker_b"))).toDF("batch", "ticker")
+    sent = needed.distinct().join(series.hint("merge"), "ticker")
     schema = "ticker_a string, ticker_b string, common_days bigint, correlation double"
-    return placed.groupBy(*TILE).cogroup(sent.groupBy(*TILE)).applyInArrow(_correlate_listed, schema)
+    return pairs.groupBy("batch").cogroup(sent.groupBy("batch")).applyInArrow(_correlate_listed, schema)

@@ -1,8 +1,11 @@
 """Watchlists: how their members move against each other, and how they do when held together."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.packed import packed
 from candlemill.operators.rolling import with_trailing_greatest
 from candlemill.operators.silver import rows_with_return
 from candlemill.operators.skew import join_requests
@@ -25,6 +28,12 @@ def watchlist_members(watchlists: DataFrame, part_size: int = PART_SIZE) -> Data
     return members.withColumn("part", F.pmod(F.xxhash64("ticker"), "parts"))
 
 
+def _packed_series(silver: DataFrame, min_days: int = 1) -> DataFrame:
+    """Each ticker that has at least that many returns, with all of them as one packed value."""
+    long_enough = return_series(silver).where(F.size("returns") >= min_days)
+    return materialize(long_enough.withColumn("returns", packed("returns")))
+
+
 def watchlist_correlations(
     silver: DataFrame,
     watchlists: DataFrame,
@@ -35,18 +44,22 @@ def watchlist_correlations(
     """The correlation of every two members of each list that share ``min_days`` returns.
 
     The pairs are the result. They are formed from names alone, part against part, and a pair that many
-    lists hold is computed once.
+    lists hold is computed once, with the first of them. Lists are dealt into batches of about ``block_size`` members,
+    so a series is sent no more often than it is listed, however large the market is.
     """
-    series = materialize(return_series(silver).where(F.size("returns") >= min_days))
-    members = watchlist_members(watchlists, part_size).join(series, "ticker", "left_semi")
+    series = _packed_series(silver, min_days)
+    members = materialize(watchlist_members(watchlists, part_size).join(series, "ticker", "left_semi"))
+    batches = math.ceil((members.agg(F.sum("parts")).first()[0] or 1) / block_size)
     every_part = "explode(sequence(0, parts - 1))"
     first = members.selectExpr("watchlist_id", "ticker AS ticker_a", "part AS part_a", f"{every_part} AS part_b")
     second = members.selectExpr("watchlist_id", "ticker AS ticker_b", "part AS part_b", f"{every_part} AS part_a")
     pair = ["ticker_a", "ticker_b"]
     met = first.join(second.hint("merge"), ["watchlist_id", "part_a", "part_b"]).where("ticker_a < ticker_b")
-    wanted = materialize(met.select("watchlist_id", *pair))
+    batch = F.pmod(F.xxhash64("watchlist_id", F.least("part_a", "part_b"), F.greatest("part_a", "part_b")), batches)
+    wanted = met.select("watchlist_id", *pair, batch.alias("batch"))
 
-    found = correlate_pairs(wanted.select(*pair).distinct(), series, block_size)
+    distinct = materialize(wanted.groupBy(*pair).agg(F.min_by("batch", "watchlist_id").alias("batch")))
+    found = correlate_pairs(distinct, series)
     matched = wanted.join(found.where(F.col("common_days") >= min_days), pair)
     return matched.select("watchlist_id", *pair, "common_days", "correlation")
 

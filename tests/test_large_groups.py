@@ -13,11 +13,15 @@ from candlemill.operators import dashboard, history, ordering, rolling, watchlis
 from candlemill.operators.quantiles import exact_medians, ranked_cells
 from candlemill.operators.skew import join_requests
 from candlemill.plans import analytics_sql, ingest_sql, inputs
-from candlemill.sources.scratch import small_frame
+from candlemill.sources.scratch import materialize, small_frame
 from tests.helpers import assert_same_rows, bars_frame, by_date, day, load, loads_frame, run_sql, series, tuples
+from tests.markets import returns_frame, sector_returns
+from tests.traffic import shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+WATCHLIST = "watchlist_id bigint, tickers array<string>"
+
 
 @pytest.fixture(scope="module")
 def groups() -> dict[str, list[float]]:
@@ -134,6 +138,13 @@ def test_long_watchlists_are_worked_on_in_parts(spark, awkward_dir):
     assert_same_rows(performance, run_sql(awkward_dir, analytics_sql.WATCHLIST_PERFORMANCE))
 
 
+def test_a_series_is_sent_no_more_often_than_it_is_listed(spark):
+    rng, returns = random.Random(6), materialize(returns_frame(spark, sector_returns(200, 1000)))
+    names = [f"T{at:04d}" for at in range(200)]
+    lists = small_frame(spark, [(at, rng.sample(names, 20)) for at in range(20)], WATCHLIST)
+    assert shuffled_bytes(spark, lambda: watchlists.watchlist_correlations(returns, lists, block_size=8)) < 8e6
+
+
 def test_trailing_statistics_forget_an_outlier(spark):
     rng = random.Random(5)
     closes = [rng.choice([None, rng.random(), rng.random()]) for _ in range(90)] + [0.1] * 30
