@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import ColumnOrName, as_column, named, series_order
 from candlemill.functions.numeric import round_even
 from candlemill.functions.smoothing import DECIMALS, Periods, exponential_mean, indicator_levels, span_alpha
+from candlemill.operators.partitions import by_ticker
 from candlemill.schemas import DOUBLE, LEVELS, schema_of
 
 INDICATORS = ["rsi_14", "macd", "macd_signal", "macd_hist"]
@@ -35,7 +36,7 @@ Smoother = Callable[[pd.DataFrame], dict[str, pd.Series]]
 
 def number_bars(bars: DataFrame) -> DataFrame:
     """Add ``bar_no``, each bar's place from 1 in its ticker's series."""
-    return bars.withColumn(BAR_NO, F.row_number().over(series_order()))
+    return by_ticker(bars).withColumn(BAR_NO, F.row_number().over(series_order()))
 
 
 def _own_columns(bars: DataFrame) -> list[str]:
@@ -84,7 +85,7 @@ def _with_smoothed(bars: DataFrame, names: Sequence[str], smooth: Smoother) -> D
     schema = schema_of([bars.schema[name] for name in kept], **dict.fromkeys(names, DOUBLE)).toNullable()
     numbered = bars if BAR_NO in bars.columns else number_bars(bars)
     # The windows before this leave the rows arranged in this way, so Spark drops the shuffle and the sort.
-    return numbered.repartition("ticker").sortWithinPartitions("ticker").mapInArrow(append, schema)
+    return by_ticker(numbered).sortWithinPartitions("ticker").mapInArrow(append, schema)
 
 
 def with_levels(bars: DataFrame, periods: Periods = Periods()) -> DataFrame:

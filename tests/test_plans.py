@@ -7,7 +7,7 @@ import pytest
 from candlemill.jobs import incremental
 from candlemill.jobs.layers import build_silver, ingest_loads
 from candlemill.jobs.tails import from_resume_points
-from candlemill.operators import dashboard
+from candlemill.operators import dashboard, partitions
 from candlemill.operators.silver import silver_prices
 from candlemill.plans import analytics, ingest, inputs, layers, modelling, steps
 from candlemill.sources.files import load_prices
@@ -54,6 +54,16 @@ def test_loads_are_collapsed_before_one_shuffle_by_ticker(spark, plan_of, query)
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(plan)
 
 
+@pytest.mark.parametrize("query", [analytics.rolling_volatility, modelling.training_rows])
+def test_tasks_that_sort_whole_series_grow_in_number_with_the_input(spark, plan_of, monkeypatch, query):
+    monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", 1000)
+    widths = []
+    for scale in ("sf0.001", "sf0.01"):
+        (width,) = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", plan_of(query(spark, sample_dir(scale))))
+        widths.append(int(width))
+    assert widths[1] > 2 * widths[0]
+
+
 def test_unused_measures_cost_neither_columns_nor_python(spark, plan_of):
     plan = plan_of(steps.daily_return_pct(spark, sample_dir("sf0.001")))
     assert "ReadSchema: struct<date:date,ticker:string,close:double,loaded_at:timestamp_ntz>" in plan
