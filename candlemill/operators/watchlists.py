@@ -2,12 +2,13 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.packed import packed
+from candlemill.functions.packed import packed, points_of
 from candlemill.operators.rolling import with_trailing_greatest
-from candlemill.operators.silver import rows_with_return
 from candlemill.operators.skew import join_requests
 from candlemill.operators.tiles import BLOCK_SIZE, MIN_COMMON_DAYS, correlate_pairs, return_series
 from candlemill.sources.scratch import materialize
@@ -15,6 +16,11 @@ from candlemill.sources.scratch import materialize
 # A longer list is cut into parts of about this many members, which go to different tasks.
 PART_SIZE = 128
 
+# The members whose series one task adds up, which bounds the daily rows that it then has to sort.
+MEMBERS_PER_TASK = 2048
+
+DAILY_TOTALS = "date array<date>, total array<double>, held array<int>, members array<int>"
+
 # A loss must exceed the limit by more than this, so that rounding noise is no breach.
 BREACH_TOLERANCE = 1e-9
 
@@ -64,23 +70,47 @@ def watchlist_correlations(
     return matched.select("watchlist_id", *pair, "common_days", "correlation")
 
 
+def _add_up(series: pa.Array) -> pa.StructArray:
+    """The ``DAILY_TOTALS`` of packed series. Each counts among the ``members`` on its first date of every year."""
+    lengths, days, values = points_of(series)
+    places = days - days.min()
+    dates = np.arange(days.min(), days.max() + 1).astype("datetime64[D]")
+    years = dates.astype("datetime64[Y]").astype(np.int32)[places]
+    opens_year = np.append(True, years[1:] != years[:-1])
+    opens_year[lengths.cumsum() - lengths] = True
+    held, members = (np.bincount(own, minlength=len(dates)).astype(np.int32) for own in (places, places[opens_year]))
+    columns = {"date": dates, "total": np.bincount(places, values), "held": held, "members": members}
+    return pa.StructArray.from_arrays([pa.array(column[held > 0]) for column in columns.values()], list(columns))
+
+
 def _daily_returns(silver: DataFrame, watchlists: DataFrame, part_size: int) -> DataFrame:
-    """Per list and date, the ``return_pct`` of holding its members in equal shares.
+    """Per list and date, the ``return_pct`` of holding its members in equal shares, partitioned by list.
 
-    A member's year travels as one row, and is unpacked only in the task that adds up its part of the list. It
-    counts among the ``members`` on one of its dates.
+    A member's series travels as one packed value, and is unpacked only in the task that adds up its part of the
+    list. The totals of a part travel as one row too.
     """
-    years = (
-        rows_with_return(silver)
-        .groupBy("ticker", F.year("date").alias("year"))
-        .agg(F.collect_list(F.struct("date", "daily_return_pct")).alias("returns"))
-    )
-    held = join_requests(years, watchlist_members(watchlists, part_size), "watchlist_id")
+    members = watchlist_members(watchlists, part_size)
+    held = join_requests(_packed_series(silver), members, "watchlist_id")
+    tasks = max(1, math.ceil(members.count() / MEMBERS_PER_TASK))
+
+    @F.arrow_udf(DAILY_TOTALS)
+    def add_up(parts: pa.Array) -> pa.Array:
+        totals = [_add_up(part.values) for part in parts]
+        offsets, days = np.cumsum([0, *map(len, totals)], dtype=np.int32), pa.concat_arrays(totals)
+        lists = [pa.ListArray.from_arrays(offsets, column) for column in days.flatten()]
+        return pa.StructArray.from_arrays(lists, [field.name for field in days.type])
+
     return (
-        held.repartition("watchlist_id", "year", "part")
-        .selectExpr("watchlist_id", "year", "posexplode(returns) AS (place, bar)")
-        .groupBy("watchlist_id", "year", "bar.date")
-        .agg(F.avg("bar.daily_return_pct").alias("return_pct"), F.expr("count_if(place = 0) AS members"))
+        held.repartition(tasks, "watchlist_id", "part")
+        .groupBy("watchlist_id", "part")
+        .agg(F.sort_array(F.collect_list("returns")).alias("series"))
+        .select("watchlist_id", add_up("series").alias("days"))
+        .select("watchlist_id", "days.*")
+        .repartition(tasks, "watchlist_id")
+        .selectExpr("watchlist_id", "inline(arrays_zip(date, total, held, members))")
+        .groupBy("watchlist_id", "date")
+        .agg(F.expr("sum(total) / sum(held) AS return_pct"), F.sum("members").alias("members"))
+        .withColumn("year", F.year("date"))
     )
 
 

@@ -145,6 +145,15 @@ def test_a_series_is_sent_no_more_often_than_it_is_listed(spark):
     assert shuffled_bytes(spark, lambda: watchlists.watchlist_correlations(returns, lists, block_size=8)) < 8e6
 
 
+def test_a_return_reaches_each_of_its_watchlists_in_a_few_bytes(spark):
+    returns = materialize(returns_frame(spark, np.random.default_rng(7).normal(0, 2, (40, 1000)).round(4)))
+    rng, names = random.Random(7), [f"T{at:04d}" for at in range(40)]
+    lists = small_frame(spark, [(at, rng.sample(names, 20)) for at in range(60)], WATCHLIST)
+    assert shuffled_bytes(spark, lambda: watchlists.watchlist_value_at_risk(returns, lists)) < 5 * 60 * 20 * 1000
+    in_parts = watchlists.watchlist_value_at_risk(returns, lists.limit(5), part_size=1)
+    assert_same_rows(watchlists.watchlist_value_at_risk(returns, lists.limit(5)), in_parts)
+
+
 def test_trailing_statistics_forget_an_outlier(spark):
     rng = random.Random(5)
     closes = [rng.choice([None, rng.random(), rng.random()]) for _ in range(90)] + [0.1] * 30
