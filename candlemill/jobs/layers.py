@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.concurrency import side_by_side
 from candlemill.operators.bars import latest_bars
 from candlemill.operators.features import gold_ml_features
+from candlemill.operators.partitions import by_ticker
 from candlemill.operators.sheets import bronze_prices
 from candlemill.operators.silver import silver_prices
 from candlemill.operators.summary import gold_ticker_summary
@@ -54,7 +55,7 @@ def build_summary(warehouse: Warehouse) -> DataFrame:
 def build_features(warehouse: Warehouse) -> DataFrame:
     """Replace the gold features from stored silver."""
     source = warehouse.silver.state()
-    return replace_and_report(warehouse.features, gold_ml_features(warehouse.silver.read()), source)
+    return replace_and_report(warehouse.features, gold_ml_features(by_ticker(warehouse.silver.read())), source)
 
 
 def build_gold(warehouse: Warehouse) -> None:

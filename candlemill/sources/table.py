@@ -4,9 +4,9 @@ import datetime as dt
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from candlemill.operators.changes import DELETED, INSERTED, apply_changes, newer_rows, unseen_rows
 from candlemill.schemas import DATE, schema_of
@@ -21,11 +21,19 @@ DEFAULT_PERIOD = "year"
 # New keys are added to a period as a further folder, until it has this many and is written as one again.
 MAX_FOLDERS_PER_PERIOD = 16
 
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
+
 
 def _period_of(folder: str) -> str:
     return folder.partition("/period=")[2]
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of compact files. Prices and measures seldom repeat, so they compress better without a dictionary."""
+    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
+    return rows.write.options(**COMPRESSION, **{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
+
+
 class Table:
     """The Parquet folders that the newest version under ``path`` lists.
 
@@ -86,7 +94,7 @@ class Table:
         reader = self.spark.read.schema(changes.schema)
 
         def write(path: str) -> dict:
-            changes.write.parquet(f"{path}-changes")
+            _writer(changes).parquet(f"{path}-changes")
             return before.facts | {"folders": self._apply(reader.parquet(f"{path}-changes"), before, path)}
 
         return reader.parquet(f"{self._versions.publish(write, source).path}-changes")
@@ -147,10 +155,10 @@ class Table:
         """Write rows in key order, which lets a scan for a few tickers skip most row groups, and name the folders."""
         name = path.rsplit("/", 1)[-1]
         if not self._dated:
-            rows.sortWithinPartitions(*self.key).write.parquet(path)
+            _writer(rows.sortWithinPartitions(*self.key)).parquet(path)
             return [name]
         ordered = rows.withColumn("period", F.trunc("date", period)).sortWithinPartitions("period", *self.key)
-        ordered.write.partitionBy("period").parquet(path)
+        _writer(ordered).partitionBy("period").parquet(path)
         return self._period_folders(name)
 
     def _write_all(self, rows: DataFrame, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -143,3 +144,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.conf.get.return_value = "hdfs:///shared"
     checkpoint_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_tables_and_their_changes_are_stored_compactly(spark, warehouse, tmp_path):
+    table = warehouse.table("closes", ["id"])
+    table.replace(spark.range(0, 500, 1, 1).selectExpr("id", "id % 50 / 7 AS close"))
+    table.upsert(spark.range(0, 100, 1, 1).selectExpr("id", "9D AS close"), ["close"])
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    closes = [file.row_group(0).column(1) for file in files if file.num_rows]
+    assert {(column.compression, column.has_dictionary_page) for column in closes} == {("ZSTD", False)}
