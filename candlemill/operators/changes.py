@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName
-from candlemill.operators.skew import broadcast_if_small
+from candlemill.operators.skew import MAX_BROADCAST_ROWS
+from candlemill.sources.scratch import materialize
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -21,6 +22,20 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return winners.select(*[name if name in key else f"_winner.{name}" for name in rows.columns])
 
 
+def _split_by_reach(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that can't, told apart without a shuffle.
+
+    Keys that are too many to broadcast still have few tickers, and most of a history lies outside their dates.
+    """
+    if {"ticker", "date"} <= set(keys.columns):
+        reach = materialize(keys.groupBy("ticker").agg(F.min("date").alias("_from"), F.max("date").alias("_to")))
+        if reach.count() <= MAX_BROADCAST_ROWS:
+            compared = rows.join(F.broadcast(reach), "ticker", "left")
+            inside = F.expr("(date BETWEEN _from AND _to) IS TRUE")
+            return compared.where(inside).select(*rows.columns), compared.where(~inside).select(*rows.columns)
+    return rows, rows.limit(0)
+
+
 def matching_rows(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """The stored rows whose key is among the incoming ones.
 
@@ -64,9 +79,13 @@ def diff_rows(
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: list[str], size: int | None = None) -> DataFrame:
-    """The rows after a change set. If its ``size`` is known to be small, the rows aren't shuffled."""
-    keys = changes.select(*key) if size is None else broadcast_if_small(changes.select(*key), size)
-    untouched = rows.join(keys, key, "left_anti").select(*rows.columns)
+    """The rows after a change set. Only those within its reach are shuffled, and none if its ``size`` is small."""
+    keys = changes.select(*key)
+    if size is not None and size <= MAX_BROADCAST_ROWS:
+        untouched = rows.join(F.broadcast(keys), key, "left_anti").select(*rows.columns)
+    else:
+        near, far = _split_by_reach(rows, keys)
+        untouched = far.unionByName(near.join(keys, key, "left_anti"))
     return untouched.unionByName(changes.where(F.col("change") != DELETED).select(*rows.columns))
 
 

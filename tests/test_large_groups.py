@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.operators import dashboard, history, ordering, rolling, watchlists
+from candlemill.operators import changes, dashboard, history, ordering, rolling, watchlists
 from candlemill.operators.quantiles import exact_medians, ranked_cells
 from candlemill.operators.skew import join_requests
 from candlemill.plans import analytics_sql, ingest_sql, inputs
@@ -175,3 +175,22 @@ def test_trailing_statistics_forget_an_outlier(spark):
     assert spreads["count"] == [len(span) for span in spans]
     assert_close(spreads["spread"], [statistics.stdev(span) if span[1:] else None for span in spans])
     assert spreads["spread"][-1] == 0
+
+
+@pytest.fixture
+def history_and_updates(spark):
+    """Ten tickers of 3,000 days, and updates of every second one of their last days and of the days that follow."""
+    bars = spark.range(30_100).selectExpr(
+        "string(id % 10) AS ticker", "date_from_unix_date(int(id div 10)) AS date", "rand(1) AS close"
+    )
+    updates = bars.where("unix_date(date) >= 2980 AND unix_date(date) % 2 = 0").withColumn("close", F.lit(2.0))
+    change = F.expr("if(unix_date(date) < 3000, 'updated', 'inserted')")
+    return materialize(bars.where("unix_date(date) < 3000")), materialize(updates.withColumn("change", change))
+
+
+def test_a_large_merge_leaves_the_history_before_it_unshuffled(spark, history_and_updates):
+    def merged():
+        return changes.apply_changes(*history_and_updates, ["ticker", "date"], size=10**7)
+
+    assert shuffled_bytes(spark, merged) < 50_000
+    assert tuples(merged().groupBy(F.col("close") == 2).count().toDF("new", "rows")) == [(False, 29_900), (True, 150)]
