@@ -91,5 +91,6 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: list[str], size: int
 
 def mark_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """Add what a change set did to each row; 'kept' if it did nothing."""
-    marked = rows.join(changes.select(*key, "change"), key, "left")
+    near, far = _split_by_reach(rows, changes.select(*key))
+    marked = near.join(changes.select(*key, "change"), key, "left").unionByName(far, allowMissingColumns=True)
     return marked.select(*rows.columns, F.coalesce("change", F.lit(KEPT)).alias("change"))

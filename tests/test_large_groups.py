@@ -194,3 +194,11 @@ def test_a_large_merge_leaves_the_history_before_it_unshuffled(spark, history_an
 
     assert shuffled_bytes(spark, merged) < 50_000
     assert tuples(merged().groupBy(F.col("close") == 2).count().toDF("new", "rows")) == [(False, 29_900), (True, 150)]
+
+
+def test_marking_changes_leaves_the_history_before_them_unshuffled(spark, history_and_updates):
+    def marked():
+        return changes.mark_changes(*history_and_updates, ["ticker", "date"])
+
+    assert shuffled_bytes(spark, marked) < 50_000
+    assert tuples(marked().groupBy("change").count()) == [("kept", 29_900), ("updated", 100)]
