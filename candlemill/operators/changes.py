@@ -40,8 +40,9 @@ def matching_rows(stored: DataFrame, incoming: DataFrame, key: list[str]) -> Dat
     """The stored rows whose key is among the incoming ones.
 
     A small batch filters the table while it is scanned. One that is too large to broadcast still has few dates,
-    since the calendar bounds them, and only the stored rows of those dates are shuffled.
+    since the calendar bounds them, and only the stored rows of those dates and within its reach are shuffled.
     """
+    stored, _ = _split_by_reach(stored, incoming.select(*key))
     if "date" in key:
         stored = stored.join(F.broadcast(incoming.select("date").distinct()), "date", "left_semi")
     return stored.join(incoming.select(*key).distinct(), key, "left_semi")

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -202,3 +203,15 @@ def test_marking_changes_leaves_the_history_before_them_unshuffled(spark, histor
 
     assert shuffled_bytes(spark, marked) < 50_000
     assert tuples(marked().groupBy("change").count()) == [("kept", 29_900), ("updated", 100)]
+
+
+def test_one_restated_history_does_not_get_all_others_shuffled(spark, history_and_updates):
+    stored, updates = history_and_updates
+    incoming = stored.where("ticker = '0'").union(updates.where("ticker != '0'").drop("change"))
+    market = materialize(stored.withColumn("ticker", F.expr("explode(array(ticker, ticker || 'A', ticker || 'B'))")))
+    assert changes.matching_rows(market, incoming, ["ticker", "date"]).count() == 3000 + 9 * 10
+    few, many = (
+        shuffled_bytes(spark, partial(changes.matching_rows, rows, incoming, ["ticker", "date"]))
+        for rows in (stored, market)
+    )
+    assert many < 1.1 * few
