@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from candlemill.jobs import training
-from candlemill.models import baselines, dataset, drift, metrics, portfolio, studies
+from candlemill.models import baselines, boosting, dataset, drift, metrics, portfolio, studies
 from candlemill.models.boosting import Boosting, first_trees, predict_direction, task_count, train_classifier
 from candlemill.models.clusters import risk_return_clusters
 from candlemill.models.dataset import FEATURES, ClassBalance
@@ -129,6 +130,29 @@ def test_the_fit_depends_on_features_and_labels_alone(model, split, rows):
     assert_same_rows(predict_direction(train_classifier(anonymous, SHORT), rows), predict_direction(model, rows))
 
 
+def test_a_large_fit_gives_the_trees_of_spark_ml_without_a_shuffle_per_level(spark, monkeypatch, warehouse):
+    monkeypatch.setattr(boosting, "MAX_ROW_WISE_ROWS", 10_000)
+    noise = [f"round(randn({seed}), {seed % 4}) AS {name}" for seed, name in enumerate(FEATURES, 100)]
+    distinct = spark.range(0, 15_000, 1, 1).selectExpr(*noise, f"int(rsi_14 * macd + randn(7) > -0.3) AS {LABEL}")
+    train, context = distinct.union(distinct.where("macd > 1")), spark.sparkContext
+    balance, tracker = dataset.class_balance(train), context.statusTracker()
+
+    earlier = set(tracker.getJobIdsForGroup())
+    model = train_classifier(train, Boosting(trees=12), balance)
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(bool(stage and stage.numCompletedTasks) for stage in stages) < 2 * 12 * 4
+
+    examples = dataset.assemble_features(boosting._examples(train, balance.rows, balance.ratio))
+    learner = GBTClassifier(labelCol=LABEL, weightCol="weight", maxIter=12, maxDepth=4, stepSize=0.05, seed=42)
+    expected = learner.fit(examples)
+    assert training.publish_model(warehouse, model).count() == expected.totalNumNodes
+    fitted = boosting.ensemble_of(training.load_model(warehouse))
+    assert fitted.evaluateEachIteration(examples) == pytest.approx(expected.evaluateEachIteration(examples), rel=1e-9)
+    assert fitted.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray())
+    assert metrics.log_loss(predict_direction(first_trees(spark, model, 6), train)).first().log_loss < math.log(2)
+
+
 def test_a_shorter_model_is_the_start_of_a_longer_one(spark, model, split, rows):
     shorter = train_classifier(dataset.split_sides(split)[0], Boosting(trees=2))
     assert_same_rows(predict_direction(first_trees(spark, model, 2), rows), predict_direction(shorter, rows))
