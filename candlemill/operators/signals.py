@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import series_order, stacked
 from candlemill.functions.numeric import flag, percent_change
 from candlemill.operators.indicators import rsi_zone
+from candlemill.operators.partitions import by_ticker
 from candlemill.operators.quantiles import exact_medians
 from candlemill.operators.silver import moving_averages, sma
 from candlemill.schemas import BAR_KEY, RSI_ALERTS
@@ -84,7 +85,7 @@ def _with_zone_entries(silver: DataFrame) -> DataFrame:
 
 def rsi_alerts(silver: DataFrame) -> DataFrame:
     """The bars that take a ticker into the overbought or the oversold zone."""
-    return _with_zone_entries(silver).where("enters").select(*RSI_ALERTS.names)
+    return _with_zone_entries(by_ticker(silver)).where("enters").select(*RSI_ALERTS.names)
 
 
 def rsi_episodes(silver: DataFrame) -> DataFrame:

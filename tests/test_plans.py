@@ -7,7 +7,7 @@ import pytest
 from candlemill.jobs import incremental
 from candlemill.jobs.layers import build_silver, ingest_loads
 from candlemill.jobs.tails import from_resume_points
-from candlemill.operators import dashboard, partitions
+from candlemill.operators import dashboard, partitions, signals
 from candlemill.operators.silver import silver_prices
 from candlemill.plans import analytics, ingest, inputs, layers, modelling, steps
 from candlemill.sources.files import load_prices
@@ -64,6 +64,13 @@ def test_tasks_that_sort_whole_series_grow_in_number_with_the_input(spark, plan_
     assert widths[1] > 2 * widths[0]
 
 
+def test_alerts_sort_a_large_silver_table_in_many_tasks(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", 1000)
+    silver = inputs.landed(spark, sample_dir("sf0.01"), "price_bars").withColumnRenamed("open", "rsi_14")
+    (width,) = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", plan_of(signals.rsi_alerts(silver)))
+    assert int(width) > 100
+
+
 def test_unused_measures_cost_neither_columns_nor_python(spark, plan_of):
     plan = plan_of(steps.daily_return_pct(spark, sample_dir("sf0.001")))
     assert "ReadSchema: struct<date:date,ticker:string,close:double,loaded_at:timestamp_ntz>" in plan
