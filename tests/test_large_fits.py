@@ -3,7 +3,7 @@
 import pytest
 from pyspark import RDD
 
-from candlemill.models import boosting, dataset, trees
+from candlemill.models import boosting, dataset, studies, trees
 from candlemill.models.boosting import Boosting, predict_direction, train_classifier
 from candlemill.models.dataset import FEATURES
 from candlemill.operators.features import LABEL
@@ -44,9 +44,31 @@ def column_wise_passes(monkeypatch):
     return count
 
 
+@pytest.fixture(scope="module")
+def split(rows):
+    return dataset.holdout_split(rows)
+
+
+@pytest.fixture
+def stored_examples(monkeypatch) -> list:
+    """The sets of examples that have been merged, sorted and stored for fits."""
+    stored = []
+    monkeypatch.setattr(boosting, "materialize", lambda examples: stored.append(examples) or materialize(examples))
+    return stored
+
+
 def test_a_sample_that_gives_a_further_bin_is_fitted(spark, column_wise_passes):
     train = planted(spark, 15_000)
     examples = boosting._examples(train, 15_000, 1.0)
     seed = next(seed for seed in range(20) if len(trees._bin_edges(examples, 15_000, 15_000, seed)[0]) == trees.BINS)
     settings = SHORT._replace(seed=seed)
     assert column_wise_passes(lambda: predict_direction(train_classifier(train, settings, weighted=False), train))
+
+
+def test_both_weightings_are_fitted_on_one_set_of_examples(split, column_wise_passes, stored_examples):
+    def compare():
+        stored_examples.clear()
+        return studies.class_weight_comparison(split, SHORT)
+
+    assert column_wise_passes(compare) < 2 * LEVELS
+    assert len(stored_examples) == 1
