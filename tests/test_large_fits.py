@@ -72,3 +72,12 @@ def test_both_weightings_are_fitted_on_one_set_of_examples(split, column_wise_pa
 
     assert column_wise_passes(compare) < 2 * LEVELS
     assert len(stored_examples) == 1
+
+
+def test_all_depths_are_fitted_on_one_set_of_examples(split, column_wise_passes, stored_examples):
+    def tune():
+        stored_examples.clear()
+        return studies.model_tuning(split, depths=(1, 2), tree_counts=(2, SHORT.trees))
+
+    assert column_wise_passes(tune) < (1 + 2) * SHORT.trees
+    assert len(stored_examples) == 1
