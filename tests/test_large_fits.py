@@ -1,14 +1,17 @@
 """The column-wise fit that large training sets take, on made-up rows with a planted signal."""
 
+import numpy as np
 import pytest
 from pyspark import RDD
 
+from candlemill.jobs.layers import build_silver
 from candlemill.models import boosting, dataset, studies, trees
 from candlemill.models.boosting import Boosting, predict_direction, train_classifier
 from candlemill.models.dataset import FEATURES
+from candlemill.operators import partitions
 from candlemill.operators.features import LABEL
 from candlemill.sources.scratch import materialize
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, load, loads_frame
 
 SHORT = Boosting(trees=5, depth=2)
 LEVELS = SHORT.trees * SHORT.depth
@@ -23,6 +26,12 @@ def planted(spark, size: int):
     return materialize(spark.range(0, size, 1, 1).selectExpr(*keys, *noise, label, *ahead))
 
 
+@pytest.fixture(scope="module")
+def bars(spark):
+    closes = 100 + np.random.default_rng(0).normal(size=(8, 300)).cumsum(axis=1)
+    return loads_frame(spark, [load(f"T{no}", at, float(close), 1) for (no, at), close in np.ndenumerate(closes)])
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     return planted(spark, 5000)
@@ -81,3 +90,11 @@ def test_all_depths_are_fitted_on_one_set_of_examples(split, column_wise_passes,
 
     assert column_wise_passes(tune) < (1 + 2) * SHORT.trees
     assert len(stored_examples) == 1
+
+
+def test_a_large_silver_table_is_labelled_in_many_tasks(spark, bars, warehouse, monkeypatch):
+    silver = build_silver(warehouse, bars)
+    monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", 50_000 // spark.sparkContext.defaultParallelism)
+    labelled = dataset.training_rows_from_silver(silver)
+    assert labelled.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert_same_rows(labelled, dataset.training_rows_from_bars(bars))
