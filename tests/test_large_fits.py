@@ -98,3 +98,7 @@ def test_a_large_silver_table_is_labelled_in_many_tasks(spark, bars, warehouse,
     labelled = dataset.training_rows_from_silver(silver)
     assert labelled.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
     assert_same_rows(labelled, dataset.training_rows_from_bars(bars))
+
+
+def test_folds_take_fewer_passes_than_their_trees_have_levels(rows, column_wise_passes):
+    assert column_wise_passes(lambda: studies.walk_forward_evaluation(rows, settings=SHORT)) < 3 * LEVELS
