@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from candlemill.jobs.layers import build_silver
+from candlemill.jobs import training
+from candlemill.jobs.layers import build_features, build_silver
 from candlemill.models import boosting, dataset, studies, trees
 from candlemill.models.boosting import Boosting, predict_direction, train_classifier
 from candlemill.models.dataset import FEATURES
@@ -102,3 +103,9 @@ def test_a_large_silver_table_is_labelled_in_many_tasks(spark, bars, warehouse,
 
 def test_folds_take_fewer_passes_than_their_trees_have_levels(rows, column_wise_passes):
     assert column_wise_passes(lambda: studies.walk_forward_evaluation(rows, settings=SHORT)) < 3 * LEVELS
+
+
+def test_the_report_takes_fewer_passes_than_its_trees_have_levels(bars, warehouse, column_wise_passes):
+    build_silver(warehouse, bars)
+    build_features(warehouse)
+    assert column_wise_passes(lambda: training.train_and_report(warehouse, SHORT)[1]) < LEVELS
