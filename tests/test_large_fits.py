@@ -109,3 +109,7 @@ def test_the_report_takes_fewer_passes_than_its_trees_have_levels(bars, warehous
     build_silver(warehouse, bars)
     build_features(warehouse)
     assert column_wise_passes(lambda: training.train_and_report(warehouse, SHORT)[1]) < LEVELS
+
+
+def test_the_forecast_takes_fewer_passes_than_its_trees_have_levels(rows, warehouse, column_wise_passes):
+    assert column_wise_passes(lambda: training.forecast_next_day(rows, warehouse, SHORT)) < LEVELS
