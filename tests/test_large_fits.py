@@ -6,7 +6,7 @@ from pyspark import RDD
 
 from candlemill.jobs import training
 from candlemill.jobs.layers import build_features, build_silver
-from candlemill.models import boosting, dataset, studies, trees
+from candlemill.models import boosting, dataset, portfolio, studies, trees
 from candlemill.models.boosting import Boosting, predict_direction, train_classifier
 from candlemill.models.dataset import FEATURES
 from candlemill.operators import partitions
@@ -113,3 +113,7 @@ def test_the_report_takes_fewer_passes_than_its_trees_have_levels(bars, warehous
 
 def test_the_forecast_takes_fewer_passes_than_its_trees_have_levels(rows, warehouse, column_wise_passes):
     assert column_wise_passes(lambda: training.forecast_next_day(rows, warehouse, SHORT)) < LEVELS
+
+
+def test_the_portfolio_takes_fewer_passes_than_its_trees_have_levels(rows, column_wise_passes):
+    assert column_wise_passes(lambda: portfolio.direction_model_portfolio(rows, rows.limit(0), SHORT)) < LEVELS
