@@ -117,3 +117,13 @@ def test_the_forecast_takes_fewer_passes_than_its_trees_have_levels(rows, wareho
 
 def test_the_portfolio_takes_fewer_passes_than_its_trees_have_levels(rows, column_wise_passes):
     assert column_wise_passes(lambda: portfolio.direction_model_portfolio(rows, rows.limit(0), SHORT)) < LEVELS
+
+
+def test_probabilities_do_not_depend_on_which_splits_were_thought_likely(rows, column_wise_passes, monkeypatch):
+    def predict():
+        return predict_direction(train_classifier(rows, SHORT), rows)
+
+    assert column_wise_passes(predict) < LEVELS
+    expected = predict()
+    monkeypatch.setattr(trees, "LIKELY_SPLITS", 0)
+    assert_same_rows(predict(), expected)
