@@ -127,3 +127,7 @@ def test_probabilities_do_not_depend_on_which_splits_were_thought_likely(rows, c
     expected = predict()
     monkeypatch.setattr(trees, "LIKELY_SPLITS", 0)
     assert_same_rows(predict(), expected)
+
+
+def test_importances_take_fewer_passes_than_their_trees_have_levels(split, column_wise_passes):
+    assert column_wise_passes(lambda: studies.feature_importance(split, SHORT)) < LEVELS
