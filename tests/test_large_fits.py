@@ -6,7 +6,7 @@ from pyspark import RDD
 
 from candlemill.jobs import training
 from candlemill.jobs.layers import build_features, build_silver
-from candlemill.models import boosting, dataset, portfolio, studies, trees
+from candlemill.models import boosting, dataset, outlook, portfolio, studies, trees
 from candlemill.models.boosting import Boosting, predict_direction, train_classifier
 from candlemill.models.dataset import FEATURES
 from candlemill.operators import partitions
@@ -131,3 +131,20 @@ def test_probabilities_do_not_depend_on_which_splits_were_thought_likely(rows, c
 
 def test_importances_take_fewer_passes_than_their_trees_have_levels(split, column_wise_passes):
     assert column_wise_passes(lambda: studies.feature_importance(split, SHORT)) < LEVELS
+
+
+def test_most_deep_trees_of_a_fold_take_one_pass(spark, column_wise_passes):
+    rows, deep = planted(spark, 20_000), Boosting(trees=8, leaf_share=0.02)
+    assert column_wise_passes(lambda: studies.walk_forward_evaluation(rows, 2, deep)) < 2 * deep.trees
+
+
+@pytest.mark.parametrize("depth", [0, 3, 5])
+def test_wrong_guesses_leave_every_tree_as_it_is(rows, monkeypatch, depth):
+    flagged = rows.withColumn("above_sma20", (rows["dist_sma20_pct"] > 0).cast("double"))
+    examples, settings = boosting._examples(flagged, 5000, 0.7), Boosting(trees=4, depth=depth, rate=0.8)._asdict()
+    monkeypatch.setattr(outlook, "SAMPLE_ROWS", 20)
+    monkeypatch.setattr(trees, "RENEWAL_INTERVAL", 6)
+    guessed = trees.boost(examples, **settings)
+    monkeypatch.setattr(trees, "LIKELY_SPLITS", 0)
+    assert guessed == trees.boost(examples, **settings)
+    assert [sum(node.examples for node in tree.nodes.values() if node.gain is None) for tree in guessed] == [5000] * 4
