@@ -17,7 +17,7 @@ from candlemill.operators.ordering import bar_at, with_position
 from candlemill.operators.partitions import by_ticker
 from candlemill.operators.silver import select_columns, trend_rows
 from candlemill.schemas import BAR_KEY
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import materialize, materialize_columns
 
 # The inputs of the direction model, in the order of its feature vector.
 FEATURES = [
@@ -94,7 +94,7 @@ def holdout_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     So it holds out the last tickers, not the last dates. The rows aren't sorted or shuffled: each is compared
     with the first test row.
     """
-    rows = materialize(rows)
+    rows = materialize_columns(rows)
     count = rows.count()
     is_test = F.lit(False)
     if test_rows := held_out(count, test_share):

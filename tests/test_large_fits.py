@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from candlemill.jobs import training
 from candlemill.jobs.layers import build_features, build_silver
@@ -13,6 +14,7 @@ from candlemill.operators import partitions
 from candlemill.operators.features import LABEL
 from candlemill.sources.scratch import materialize
 from tests.helpers import assert_same_rows, load, loads_frame
+from tests.traffic import read_bytes
 
 SHORT = Boosting(trees=5, depth=2)
 LEVELS = SHORT.trees * SHORT.depth
@@ -148,3 +150,16 @@ def test_wrong_guesses_leave_every_tree_as_it_is(rows, monkeypatch, depth):
     monkeypatch.setattr(trees, "LIKELY_SPLITS", 0)
     assert guessed == trees.boost(examples, **settings)
     assert [sum(node.examples for node in tree.nodes.values() if node.gain is None) for tree in guessed] == [5000] * 4
+
+
+@pytest.fixture
+def reads_of_an_unused_column(spark, rows):
+    """About how often a job reads a long, random column that it has no use for."""
+    length = 400
+    unused = F.expr(f"transform(sequence(1, {length}), n -> xxhash64(n, macd))")
+    wide = rows.withColumn("unused", unused)
+    return lambda job: read_bytes(spark, lambda: job(wide).collect()) / (8 * length * rows.count())
+
+
+def test_importances_read_only_the_columns_that_they_use(reads_of_an_unused_column):
+    assert reads_of_an_unused_column(lambda wide: studies.feature_importance(dataset.holdout_split(wide), SHORT)) < 1

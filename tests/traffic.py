@@ -16,3 +16,14 @@ def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
     before = so_far()
     build().write.format("noop").mode("overwrite").save()
     return so_far() - before
+
+
+def read_bytes(spark: SparkSession, run: Callable[[], object]) -> int:
+    """The bytes that a local session's JVM reads from files, its checkpoints among them, during a computation."""
+
+    def so_far() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = so_far()
+    run()
+    return so_far() - before
