@@ -14,7 +14,7 @@ from candlemill.functions.columns import named
 from candlemill.operators.features import LABEL, with_features
 from candlemill.operators.indicators import INDICATORS
 from candlemill.operators.ordering import bar_at, with_position
-from candlemill.operators.partitions import by_ticker
+from candlemill.operators.partitions import by_ticker, left_join_by_hash
 from candlemill.operators.silver import select_columns, trend_rows
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize, materialize_columns
@@ -47,7 +47,7 @@ def labelled_rows(features: DataFrame) -> DataFrame:
 
 def join_indicators(features: DataFrame, silver: DataFrame) -> DataFrame:
     """Add RSI and the MACD columns to the gold features; null where silver lacks the bar."""
-    return features.join(silver.select(*BAR_KEY, *INDICATORS), ["date", "ticker"], "left")
+    return left_join_by_hash(features, silver.select(*BAR_KEY, *INDICATORS), ["date", "ticker"])
 
 
 def complete_cases(rows: DataFrame, features: Sequence[str] = tuple(FEATURES)) -> DataFrame:

@@ -1,6 +1,7 @@
 """Shuffles whose width follows the size of their input, so that a task's sorts fit in memory at any scale."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,3 +28,11 @@ def by_ticker(rows: DataFrame) -> DataFrame:
     if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition("ticker")
     return rows.repartition(tasks, "ticker")
+
+
+def left_join_by_hash(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join two tables with about one row per ``key``. Large ones aren't sorted, but cut to fit hash tables."""
+    tasks = math.ceil(_input_bytes(right) / FILE_BYTES_PER_TASK)
+    if tasks > left.sparkSession.sparkContext.defaultParallelism:
+        left, right = left.repartition(tasks, *key), right.repartition(tasks, *key).hint("shuffle_hash")
+    return left.join(right, list(key), "left")

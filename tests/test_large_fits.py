@@ -163,3 +163,14 @@ def reads_of_an_unused_column(spark, rows):
 
 def test_importances_read_only_the_columns_that_they_use(reads_of_an_unused_column):
     assert reads_of_an_unused_column(lambda wide: studies.feature_importance(dataset.holdout_split(wide), SHORT)) < 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_large_gold_and_silver_tables_are_joined_without_a_sort(spark, bars, warehouse, monkeypatch, capsys):
+    silver, features = build_silver(warehouse, bars), build_features(warehouse)
+    monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", 50_000 // spark.sparkContext.defaultParallelism)
+    joined = dataset.training_rows(features, silver)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("ShuffledHashJoin", "Exchange", "Sort")] == [1, 2, 0]
+    assert_same_rows(joined, dataset.training_rows_from_bars(bars))
