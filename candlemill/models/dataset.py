@@ -17,7 +17,7 @@ from candlemill.operators.ordering import bar_at, with_position
 from candlemill.operators.partitions import by_ticker, left_join_by_hash
 from candlemill.operators.silver import select_columns, trend_rows
 from candlemill.schemas import BAR_KEY
-from candlemill.sources.scratch import materialize, materialize_columns
+from candlemill.sources.scratch import materialize_columns
 
 # The inputs of the direction model, in the order of its feature vector.
 FEATURES = [
@@ -126,7 +126,7 @@ def date_holdout_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataF
 
     A row whose label is unknown is 'unlabelled', and one whose label looks past ``cut_date`` is 'purged'.
     """
-    dated = materialize(rows.withColumnRenamed("next_date", "label_date"))
+    dated = materialize_columns(rows.withColumnRenamed("next_date", "label_date"))
     dates = distinct_dates(dated)
     cut = F.lit(dates[-held_out(len(dates), test_share)] if dates else None).cast("date")
     split = (

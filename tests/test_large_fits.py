@@ -174,3 +174,7 @@ def test_large_gold_and_silver_tables_are_joined_without_a_sort(spark, bars, war
     plan = capsys.readouterr().out
     assert [plan.count(step) for step in ("ShuffledHashJoin", "Exchange", "Sort")] == [1, 2, 0]
     assert_same_rows(joined, dataset.training_rows_from_bars(bars))
+
+
+def test_the_portfolio_reads_only_the_columns_that_it_uses(reads_of_an_unused_column):
+    assert reads_of_an_unused_column(lambda wide: portfolio.direction_model_portfolio(wide, wide.limit(0), SHORT)) < 1
