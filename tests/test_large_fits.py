@@ -178,3 +178,7 @@ def test_large_gold_and_silver_tables_are_joined_without_a_sort(spark, bars, war
 
 def test_the_portfolio_reads_only_the_columns_that_it_uses(reads_of_an_unused_column):
     assert reads_of_an_unused_column(lambda wide: portfolio.direction_model_portfolio(wide, wide.limit(0), SHORT)) < 1
+
+
+def test_the_forecast_reads_only_the_columns_that_it_uses(reads_of_an_unused_column, warehouse):
+    assert reads_of_an_unused_column(lambda wide: training.forecast_next_day(wide, warehouse, SHORT)) < 1
