@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.errors import PythonException
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from candlemill.jobs import training
@@ -152,6 +154,22 @@ def test_wrong_guesses_leave_every_tree_as_it_is(rows, monkeypatch, depth):
     assert [sum(node.examples for node in tree.nodes.values() if node.gain is None) for tree in guessed] == [5000] * 4
 
 
+def test_rows_are_scored_by_column_once_with_the_probabilities_of_spark_ml(spark, rows, capsys):
+    model = train_classifier(rows.withColumns({name: F.round(name) for name in FEATURES}), Boosting(trees=4))
+    # Halves lie exactly on the thresholds between whole numbers.
+    halves = {name: F.round(F.col(name) * 2) / 2 for name in FEATURES}
+    unseen = planted(spark, 75_000).withColumns(halves | {"macd": F.expr("if(macd > 2, double('inf'), macd)")})
+    scored = predict_direction(model, unseen).select("ticker", "date", "prob_up", "prediction")
+    expected = [vector_to_array("probability")[1].alias("prob_up"), F.col("prediction").cast("int")]
+    assert_same_rows(scored, model.transform(unseen).select("ticker", "date", *expected))
+
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), plan.count("summed_trees("), plan.count("UDF(")) == (1, 1, 0)
+    with pytest.raises(PythonException, match="null or NaN feature"):
+        predict_direction(model, rows.withColumn("macd", F.lit(None))).collect()
+
+
 @pytest.fixture
 def reads_of_an_unused_column(spark, rows):
     """About how often a job reads a long, random column that it has no use for."""
